@@ -36,10 +36,9 @@ def is_quoted(text: Column, quote: str = "'") -> Column:
 
 
 def unquoted(text: Column, quote: str = "'") -> Column:
-    """Drop one leading and one trailing quote, independently of each other, and then trim."""
-    leading = text.startswith(quote).cast("int")
-    quotes = leading + text.endswith(quote).cast("int")
-    return F.trim(F.when(quotes > 0, F.substr(text, leading + 1, F.length(text) - quotes)).otherwise(text))
+    """Drop one leading and one trailing quote character, independently of each other, and then trim."""
+    leading, trailing = (test(text, F.lit(quote)).cast("int") for test in (F.startswith, F.endswith))
+    return F.trim(F.substr(text, leading + 1, F.length(text) - leading - trailing))
 
 
 def parsed(text: Column, data_type: str) -> Column:
@@ -56,10 +55,9 @@ def as_boolean(
     text: Column, true_words: Sequence[str] = TRUE_WORDS, false_words: Sequence[str] = FALSE_WORDS
 ) -> Column:
     """True or false for the listed words, in any case but untrimmed; null for everything else."""
-    word = F.lower(text)
-    return F.when(word.isin(*map(str.lower, false_words)), False).when(
-        word.isin(*map(str.lower, true_words)), True
-    )
+    meanings = {word.lower(): word in true_words for word in (*false_words, *true_words)}
+    vocabulary = F.map_from_arrays(F.lit(list(meanings)), F.lit(list(meanings.values())))
+    return F.try_element_at(vocabulary, F.lower(text))
 
 
 def csv_fields(line: Column) -> Column:

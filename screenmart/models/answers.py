@@ -51,7 +51,9 @@ def item_difficulty(silver: DataFrame) -> DataFrame:
     The ten multiply to 1, and are null where no unique estimate exists. Rows with all answers alike say nothing
     about the questions and are left out.
     """
-    patterns, counts = _pattern_counts(silver.where(f"item_sum BETWEEN 1 AND {_ITEMS - 1}"))
+    patterns, counts = _pattern_counts(silver)
+    mixed = patterns.any(axis=1) & ~patterns.all(axis=1)
+    patterns, counts = patterns[mixed], counts[mixed]
     easiness = _fit_easiness(patterns, counts) if _items_are_comparable(patterns) else [None] * _ITEMS
     items = [(number, counts.sum(), yes, ease) for number, yes, ease in zip(ITEM_NUMBERS, counts @ patterns, easiness)]
     return summary_table(silver.sparkSession, items, "item_no int, n bigint, n_yes bigint, easiness double")

@@ -1,108 +1,77 @@
-"""Classifiers that learn from the rows before a cut-off time, and are scored and judged on the rows after it.
-
-Both are logistic regressions in Spark ML. Categories are hashed, so there is no vocabulary to collect, however
-many spellings there are, and a value that was never seen simply has next to no effect.
-"""
+"""Classifiers that learn from the rows before a cut-off time, and are scored and judged on the rows after it."""
 
 import logging
-from collections.abc import Mapping
 from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher, SQLTransformer
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from screenmart.execution import pinned
+from screenmart.execution import map_concurrently, pinned
 from screenmart.functions.dates import instant
-from screenmart.functions.reshape import rows_of
 from screenmart.models.evaluation import area_under_roc, log_loss
+from screenmart.models.logistic import Features, score, train
 from screenmart.plans.follow_up import assessment_links
 from screenmart.screening import ANSWERS, CLEAN_COLUMNS, OUTCOME
 from screenmart.sources.warehouse import Release, Warehouse
 
 log = logging.getLogger(__name__)
 
+Metrics = dict[str, float | None]
+
 PROFILE_MODEL = "models.profile_scores"
 DIAGNOSIS_MODEL = "models.diagnosis_scores"
 
-PROFILE = ("age", "gender", "ethnicity", "country", "born_with_jaundice", "family_history", "respondent", "used_app_before")
-
-_HASH_BUCKETS = 2**16
-# The ridge penalty on the summed loss. It pulls rare categories towards no effect and leaves common ones alone.
-_PENALTY = 4.0
-_DIGITS = 6
-
-
-def _letters(name: str) -> str:
-    """A category reduced to its lower-case letters, so that stray quotes and spaces don't split it."""
-    return rf"coalesce(regexp_replace(lower({name}), r'\P{{L}}', ''), '')"
-
+PROFILE = (
+    "age",
+    "gender",
+    "ethnicity",
+    "country",
+    "born_with_jaundice",
+    "family_history",
+    "respondent",
+    "used_app_before",
+)
 
 _YES_ANSWERS = " + ".join(f"int({answer} <=> 1)" for answer in ANSWERS)
-_PERSON_FEATURES = {
+_PERSON = {
     "age_decades": "coalesce((age - 30) / 10, 0)",
     "no_age": "int(age IS NULL)",
-    "gender_letters": _letters("gender"),
-    "respondent_letters": _letters("respondent"),
-    **{f"has_{name}": f"int({name} IS TRUE)" for name in ("born_with_jaundice", "family_history", "used_app_before")},
-}
-PROFILE_FEATURES = {**_PERSON_FEATURES, "ethnicity_letters": _letters("ethnicity"), "country_letters": _letters("country")}
-DIAGNOSIS_FEATURES = {
-    **_PERSON_FEATURES,
-    "yes_answers": _YES_ANSWERS,
-    "unanswered": " + ".join(f"int({answer} IS NULL)" for answer in ANSWERS),
-    **{f"{answer}_yes": f"int({answer} <=> 1)" for answer in ANSWERS},
+    "had_jaundice": "int(born_with_jaundice IS TRUE)",
+    "has_history": "int(family_history IS TRUE)",
+    "used_app": "int(used_app_before IS TRUE)",
 }
+PROFILE_FEATURES = Features(_PERSON, categories=("gender", "respondent", "ethnicity", "country"))
+DIAGNOSIS_FEATURES = Features(
+    {
+        **_PERSON,
+        **{f"{answer}_yes": f"int({answer} <=> 1)" for answer in ANSWERS},
+        "yes_answers": _YES_ANSWERS,
+        "unanswered": " + ".join(f"int({answer} IS NULL)" for answer in ANSWERS),
+    },
+    categories=("gender", "respondent"),
+)
 
 
 class Evaluated(NamedTuple):
     """The later rows with their ``probability``, and how the model did on them against its baselines."""
 
     scored: DataFrame
-    metrics: dict[str, float | None]
-
-
-def _train(outcomes: DataFrame, features: Mapping[str, str]) -> tuple[PipelineModel, float]:
-    """Fit to rows that count their ``positives`` and ``negatives``. Returns the model and the positive rate.
-
-    Half an outcome of each kind is added as a prior, so that one-sided or empty data gives a finite model too.
-    """
-    prior = outcomes.sparkSession.sql("SELECT 0.5D AS positives, 0.5D AS negatives")
-    definitions = ", ".join(f"{definition} AS {name}" for name, definition in features.items())
-    describe = SQLTransformer(statement=f"SELECT *, {definitions} FROM __THIS__")
-    hasher = FeatureHasher(numFeatures=_HASH_BUCKETS, inputCols=list(features), outputCol="features")
-
-    labels = rows_of([{"label": 1.0, "weight": F.col("positives")}, {"label": 0.0, "weight": F.col("negatives")}])
-    described = describe.transform(outcomes.unionByName(prior, allowMissingColumns=True))
-    cases = described.select(*features, labels).where("weight > 0").groupBy(*features, "label")
-    examples = pinned(cases.agg(F.sum("weight").alias("weight")).sortWithinPartitions(*features, "label"))
-    n, positives = examples.selectExpr("sum(weight)", "sum(weight * label)").first()
-    learner = LogisticRegression(weightCol="weight", regParam=_PENALTY / n, standardization=False, probabilityCol="chances")
-    return PipelineModel([describe, hasher, learner.fit(hasher.transform(examples))]), positives / n
-
-
-def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    """Add the predicted ``probability``, which lies strictly between 0 and 1."""
-    chance, margin = F.round(vector_to_array(F.col("chances"))[1], _DIGITS), 10.0**-_DIGITS
-    probability = F.greatest(F.lit(margin), F.least(F.lit(1 - margin), chance))
-    return model.transform(rows).select(*rows.columns, probability.alias("probability"))
+    metrics: Metrics
 
 
 def load_model(warehouse: Warehouse, name: str) -> PipelineModel:
-    """The latest stored model of that name, ready for ``score``."""
+    """The latest stored model of that name, ready for ``logistic.score``."""
     return PipelineModel.load(warehouse.open(name).notes["model"])
 
 
-def _log_losses(scored: DataFrame, training_rate: float) -> dict[str, float | None]:
-    losses = log_loss(F.col("probability")).alias("log_loss"), log_loss(F.lit(training_rate)).alias("baseline_log_loss")
-    return scored.agg(*losses).first().asDict()
+def _log_losses(scored: DataFrame, training_rate: float) -> Metrics:
+    model, baseline = log_loss(F.col("probability")), log_loss(F.lit(training_rate))
+    return scored.agg(model.alias("log_loss"), baseline.alias("baseline_log_loss")).first().asDict()
 
 
-def _publish(release: Release, model: PipelineModel, metrics: dict[str, float | None]) -> None:
+def _publish(release: Release, model: PipelineModel, metrics: Metrics) -> None:
     folder = release.new_folder(f"{release.group}_model").path
     model.save(folder)
     release.publish(model=folder, metrics=metrics)
@@ -112,8 +81,9 @@ def _publish(release: Release, model: PipelineModel, metrics: dict[str, float |
 def profile_classifier(warehouse: Warehouse, silver: DataFrame, cutoff: datetime) -> Evaluated:
     """Learn the chance of a positive screening from the profile alone, and score each profile ingested later."""
     profiles = silver.groupBy((F.col("ingested_at") >= instant(cutoff)).alias("later"), *PROFILE)
-    outcomes = pinned(profiles.agg(F.count_if(OUTCOME).alias("positives"), F.count_if(~F.col(OUTCOME)).alias("negatives")))
-    model, training_rate = _train(outcomes.where("NOT later"), PROFILE_FEATURES)
+    counts = F.count_if(OUTCOME).alias("positives"), F.count_if(~F.col(OUTCOME)).alias("negatives")
+    outcomes = pinned(profiles.agg(*counts))
+    model, training_rate = train(outcomes.where("NOT later"), PROFILE_FEATURES)
 
     release = warehouse.open(PROFILE_MODEL)
     scored = release.replace(release.group, score(model, outcomes.where("later").drop("later")))
@@ -122,20 +92,23 @@ def profile_classifier(warehouse: Warehouse, silver: DataFrame, cutoff: datetime
     return Evaluated(scored, metrics)
 
 
-def diagnosis_classifier(warehouse: Warehouse, current: DataFrame, assessments: DataFrame, cutoff: datetime) -> Evaluated:
+def diagnosis_classifier(
+    warehouse: Warehouse, current: DataFrame, assessments: DataFrame, cutoff: datetime
+) -> Evaluated:
     """Learn whether a clinic confirms the condition from the linked screening, and score later assessments.
 
     Besides the training rate, its baseline is the ranking that simply counting the yes answers gives.
     """
     links = assessment_links(current, assessments, CLEAN_COLUMNS).where("submission_id IS NOT NULL")
-    outcomes = pinned(links.selectExpr("*", "int(confirmed IS TRUE) AS positives", "int(confirmed IS FALSE) AS negatives"))
+    counts = "int(confirmed IS TRUE) AS positives", "int(confirmed IS FALSE) AS negatives"
+    outcomes = pinned(links.selectExpr("*", *counts))
     later = F.col("assessed_at") >= instant(cutoff)
-    model, training_rate = _train(outcomes.where(~later), DIAGNOSIS_FEATURES)
+    model, training_rate = train(outcomes.where(~later), DIAGNOSIS_FEATURES)
 
     release = warehouse.open(DIAGNOSIS_MODEL)
     scored = release.replace(release.group, score(model, outcomes.where(later)))
-    metrics = _log_losses(scored, training_rate)
-    metrics["roc_area"] = area_under_roc(scored, F.col("probability"))
-    metrics["baseline_roc_area"] = area_under_roc(scored, F.expr(_YES_ANSWERS))
+    rankings = {"roc_area": F.col("probability"), "baseline_roc_area": F.expr(_YES_ANSWERS)}
+    areas = map_concurrently(warehouse.spark, lambda ranking: area_under_roc(scored, ranking), rankings.values())
+    metrics = _log_losses(scored, training_rate) | dict(zip(rankings, areas))
     _publish(release, model, metrics)
     return Evaluated(scored.select("assessment_id", "submission_id", "confirmed", "probability"), metrics)

@@ -1,15 +1,19 @@
 """Row-by-row cleaning steps, and a declarative spec that runs them in the order in which they belong.
 
 Only ``deduplicate`` shuffles. All other steps are projections or filters and work on streams too.
+
+Spark fuses the steps into one generated method, and the JVM won't compile a method of over 8,000 bytes. The
+expressions are chosen to keep a form's whole cleaning well below that.
 """
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from screenmart.functions.dates import instant
 from screenmart.functions.names import column, columns, escaped, safe_name
@@ -25,9 +29,13 @@ from screenmart.functions.text import (
 )
 
 
+def _as_text(df: DataFrame, name: str) -> Column:
+    """Inference makes a CSV column numeric or boolean when it happens to hold no dirt, but rules need text."""
+    return column(name) if isinstance(df.schema[name].dataType, StringType) else column(name).cast("string")
+
+
 def _rewrite_text(df: DataFrame, cols: Iterable[str], rule: Callable[[Column], Column]) -> DataFrame:
-    """Apply a text rule. Inference makes a CSV column numeric or boolean when it happens to hold no dirt."""
-    return df.withColumns({name: rule(column(name).cast("string")) for name in cols})
+    return df.withColumns({name: rule(_as_text(df, name)) for name in cols})
 
 
 def sanitize_names(df: DataFrame) -> DataFrame:
@@ -79,7 +87,7 @@ def lowercase(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 def try_cast_columns(df: DataFrame, types: Mapping[str, str], trim: bool = True) -> DataFrame:
     """Convert text to the given types; malformed text becomes null."""
-    texts = {name: F.trim(column(name)) if trim else column(name).cast("string") for name in types}
+    texts = {name: F.trim(column(name)) if trim else _as_text(df, name) for name in types}
     return df.withColumns({name: parsed(texts[name], data_type) for name, data_type in types.items()})
 
 
@@ -166,9 +174,12 @@ class SumCheck:
 
 @dataclass(frozen=True)
 class CleaningSpec:
-    """Which rule applies to which columns. ``sum_check`` uses the new names, all else the raw ones."""
+    """Which rule applies to which columns. ``sum_check`` uses the new names, all else the raw ones.
+
+    ``marked`` columns may hold one of the ``sentinels``. Booleans needn't be listed, as any unknown word is null.
+    """
 
-    text: Sequence[str] = ()
+    marked: Sequence[str] = ()
     quoted: Sequence[str] = ()
     spellings: Mapping[str, Mapping[str, str]] = field(default_factory=dict)
     lowercased: Sequence[str] = ()
@@ -181,23 +192,24 @@ class CleaningSpec:
 
 
 def clean_values(df: DataFrame, spec: CleaningSpec, strict: bool = False) -> DataFrame:
-    """Apply a spec's rules to every row. With ``strict``, malformed numbers fail instead of becoming null.
+    """Apply a spec's rules for values. With ``strict``, malformed numbers fail instead of becoming null.
 
     The order is part of the meaning: markers go before quotes, so a marker in quotes stays a category.
     """
-    steps = [
-        partial(nullify_sentinels, sentinels=spec.sentinels, cols=spec.text),
-        partial(strip_quotes, cols=spec.quoted),
-        *[partial(canonicalize, col=col, mapping=mapping) for col, mapping in spec.spellings.items()],
-        partial(lowercase, cols=spec.lowercased),
-        partial(cast_columns if strict else try_cast_columns, types=spec.types),
-        *[partial(null_outside_range, col=col, lo=lo, hi=hi) for col, (lo, hi) in spec.ranges.items()],
-        partial(to_boolean, cols=spec.booleans),
-        partial(rename_columns, mapping=spec.renames),
-    ]
-    if check := spec.sum_check:
-        steps.append(partial(row_sum, cols=check.terms, out=check.sum_name))
-        steps.append(partial(flag_mismatch, left=check.sum_name, right=check.reported, out=check.flag_name))
-    for step in steps:
-        df = step(df)
-    return df
+    df = nullify_sentinels(df, spec.sentinels, spec.marked)
+    df = strip_quotes(df, spec.quoted)
+    for col, mapping in spec.spellings.items():
+        df = canonicalize(df, col, mapping)
+    df = lowercase(df, spec.lowercased)
+    df = cast_columns(df, spec.types) if strict else try_cast_columns(df, spec.types)
+    for col, (lo, hi) in spec.ranges.items():
+        df = null_outside_range(df, col, lo, hi)
+    df = to_boolean(df, spec.booleans)
+    return rename_columns(df, spec.renames)
+
+
+def check_sum(df: DataFrame, spec: CleaningSpec) -> DataFrame:
+    """Add the sum and the mismatch flag of the spec's sum check, if it has one, to rows with clean values."""
+    if (check := spec.sum_check) is None:
+        return df
+    return flag_mismatch(row_sum(df, check.terms, check.sum_name), check.sum_name, check.reported, check.flag_name)

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from screenmart.execution import pinned
 from screenmart.functions.names import column, columns
@@ -29,7 +30,8 @@ def _values(df: DataFrame, col: str, by: Sequence[str]) -> DataFrame:
 
 
 def _histogram(df: DataFrame, col: str, by: Sequence[str]) -> DataFrame:
-    return pinned(_values(df, col, by).groupBy(*columns(by), "_value").agg(F.count("*").alias("_rows")))
+    counts = pinned(df.groupBy(columns([*by, col])).agg(F.count("*").alias("_rows")))
+    return _values(counts, col, [*by, "_rows"])
 
 
 def _named_quartiles(quantiles: Column) -> list[Column]:
@@ -90,7 +92,8 @@ def box_stats(
 def box_outliers(df: DataFrame, col: str, k: float = 1.5) -> DataFrame:
     """The rows whose value lies strictly outside the fences of the whole table."""
     lower, upper = _with_fences(_quartiles(_histogram(df, col, ()), (), FEW_VALUES), k).select(*_FENCES).first()
-    return df.where(~finite(column(col)).between(F.lit(lower), F.lit(upper)))
+    value = column(col) if isinstance(df.schema[col].dataType, IntegralType) else finite(column(col))
+    return df.where(~value.between(F.lit(lower), F.lit(upper)))
 
 
 def approx_box_stats(

@@ -1,6 +1,8 @@
 """Measuring the completeness, consistency, uniqueness and accuracy of any flat table."""
 
+import operator
 from collections.abc import Collection, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -63,7 +65,7 @@ def distinct_values(layers: Mapping[str, DataFrame], col: str) -> DataFrame:
 def domain_violations(df: DataFrame, domains: Mapping[str, Collection]) -> DataFrame:
     """The values outside their column's domain, with their counts. Null is never a violation."""
     outside = {name: ~column(name).isin(list(domain)) for name, domain in domains.items()}
-    faulty = df.where(F.array_contains(F.array(*outside.values()), True))
+    faulty = df.where(reduce(operator.or_, outside.values()))
     faults = faulty.select([F.when(is_outside, column(name)).alias(name) for name, is_outside in outside.items()])
     return value_counts(faults, list(domains)).dropna().withColumnRenamed("value", "bad_value")
 

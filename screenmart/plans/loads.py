@@ -4,19 +4,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from screenmart.execution import pinned
-from screenmart.operators.cleaning import clean_values, row_sum
+from screenmart.operators.cleaning import row_sum
 from screenmart.operators.joins import with_summary
 from screenmart.operators.matching import repeated_groups
 from screenmart.operators.ordering import in_order
 from screenmart.operators.profiling import dedup_audit
-from screenmart.screening import CLEANING, LOAD, RAW_COLUMNS, SCORES
+from screenmart.screening import LOAD, RAW_COLUMNS, SCORES, clean_forms
 
 
 def load_scorecard(bronze: DataFrame) -> DataFrame:
     """Per load, its raw and clean rows, and how many of the clean ones have a gap or a wrong score."""
     checks = {f"missing_{name}": F.isnull(name) for name in ("age", "ethnicity", "respondent")}
     checks["score_mismatches"] = F.col("score_mismatch")
-    audit = dedup_audit(clean_values(bronze, CLEANING), ["source_file", "ingested_at"], checks)
+    audit = dedup_audit(clean_forms(bronze), ["source_file", "ingested_at"], checks)
     return audit.withColumnsRenamed({"rows_before": "raw_rows", "rows_after": "clean_rows"})
 
 

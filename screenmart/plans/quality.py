@@ -13,7 +13,7 @@ from screenmart.operators.cleaning import clean_values, flagged_rows, rename_col
 from screenmart.operators.joins import stack
 from screenmart.operators.outliers import box_stats
 from screenmart.plans.questions import scores_and_rates
-from screenmart.screening import CLEAN_NAMES, CLEANING, LOAD, PLAUSIBLE_AGES, RAW_TEXT
+from screenmart.screening import CLEAN_NAMES, CLEANING, LOAD, PLAUSIBLE_AGES, RAW_CATEGORIES, RAW_TEXT
 
 # The raw columns in which forms are known to use the marker for a missing value.
 MARKED_COLUMNS = ("age", "ethnicity", "relation")
@@ -52,7 +52,7 @@ def quality_report(bronze: DataFrame, silver: DataFrame) -> DataFrame:
 
     Each layer is reduced to the value counts of the checked columns, so a rule runs once per distinct value.
     """
-    value, categories = F.col("value"), CLEANING.quoted
+    value, categories = F.col("value"), RAW_CATEGORIES
     implausible = ~parsed(F.trim(value), "bigint").between(*PLAUSIBLE_AGES)
     raw_checks = [
         *[("completeness", "sentinels", col, _rows_with(col, is_sentinel(value))) for col in MARKED_COLUMNS],
@@ -116,7 +116,7 @@ def cleaning_change_audit(bronze: DataFrame) -> DataFrame:
     def fate(name: str) -> Column:
         raw, clean = F.col(f"raw.{name}"), F.col(CLEAN_NAMES[name])
         outcome = F.when(raw.isNull(), null).when(is_sentinel(raw), sentinel).when(clean.isNull(), invalid)
-        if name in CLEANING.quoted:
+        if name in RAW_CATEGORIES:
             outcome = outcome.when(clean != raw, rewritten)
         return outcome.otherwise(kept).alias(name)
 

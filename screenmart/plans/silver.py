@@ -6,7 +6,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from screenmart.operators.cleaning import CleaningSpec, add_processed_at, clean_values, deduplicate
+from screenmart.operators.cleaning import CleaningSpec, add_processed_at, check_sum, clean_values, deduplicate
 from screenmart.plans.bronze import BRONZE
 from screenmart.screening import CLEANING
 from screenmart.sources.warehouse import Warehouse
@@ -26,9 +26,10 @@ class SilverCounts(NamedTuple):
 def to_silver(bronze: DataFrame, spec: CleaningSpec = CLEANING, strict: bool = False) -> DataFrame:
     """Clean the values, then merge the rows that are now equal.
 
-    The audit columns take part in the comparison, so copies in different loads stay.
+    The audit columns take part in the comparison, so copies in different loads stay. The score check follows
+    from the values, so it is added afterwards and isn't shuffled.
     """
-    return deduplicate(clean_values(bronze, spec, strict))
+    return check_sum(deduplicate(clean_values(bronze, spec, strict)), spec)
 
 
 def build_silver(warehouse: Warehouse, at: datetime | None = None) -> SilverCounts:

@@ -9,12 +9,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from screenmart.functions.dates import MICROS_PER_SECOND, instant, micros_between, utc_month
-from screenmart.operators.cleaning import clean_values, drop_missing
+from screenmart.operators.cleaning import drop_missing
 from screenmart.operators.history import changes, latest, validity_periods
 from screenmart.operators.outliers import approx_box_stats
 from screenmart.operators.sampling import stratified_sample
 from screenmart.plans.incremental import upsert
-from screenmart.screening import CHECK_COLUMNS, CLEAN_COLUMNS, CLEANING, OUTCOME, with_age_band
+from screenmart.screening import CHECK_COLUMNS, CLEAN_COLUMNS, OUTCOME, clean_forms, with_age_band
 from screenmart.sources.warehouse import Warehouse
 
 SUBMISSIONS = "silver.submissions"
@@ -33,7 +33,7 @@ def is_standing() -> Column:
 def current_submissions(messages: DataFrame) -> DataFrame:
     """One cleaned row per submission that isn't withdrawn. A malformed age becomes null."""
     standing = latest(messages, ["submission_id"], VERSION).where(is_standing())
-    return clean_values(standing, CLEANING).select(*CURRENT_COLUMNS)
+    return clean_forms(standing).select(*CURRENT_COLUMNS)
 
 
 def merge_messages(warehouse: Warehouse, messages: DataFrame) -> None:
@@ -42,7 +42,7 @@ def merge_messages(warehouse: Warehouse, messages: DataFrame) -> None:
     A withdrawal erases the form and leaves only its version behind, so that a late older message can't revive it.
     """
     form = F.when(is_standing(), F.struct(*CONTENT, *CHECK_COLUMNS)).alias("form")
-    incoming = clean_values(messages, CLEANING).select("submission_id", *VERSION, "withdrawn", form)
+    incoming = clean_forms(messages).select("submission_id", *VERSION, "withdrawn", form)
     release = warehouse.open(SUBMISSIONS)
     upsert(release, release.group, incoming.select("*", "form.*").drop("form"), "submission_id", VERSION)
     release.publish()

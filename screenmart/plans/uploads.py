@@ -5,6 +5,7 @@ aggregate and joined to its lines, so no file has to fit in one task, and one jo
 """
 
 import logging
+from collections.abc import Sequence
 from datetime import datetime
 from typing import NamedTuple
 
@@ -82,30 +83,41 @@ def infer_schemas(lines: DataFrame) -> DataFrame:
     )
 
 
+def _places(names: Sequence[str]) -> Column:
+    """Where a file's header has each of the names, counted from 0; -1 where it lacks one."""
+    return F.transform(F.lit(list(names)), lambda name: F.array_position("safe_names", name).cast("int") - 1)
+
+
+def _is_malformed(text: Column) -> Column:
+    return ~text.isin("", *SENTINELS) & F.isnull(parsed(text, "int"))
+
+
 def check_lines(lines: DataFrame) -> DataFrame:
     """Every data line with the form's columns as text, matched by name, and the first ``reason`` to reject it."""
-    clash = (F.size(F.array_distinct("safe_names")) < F.size("safe_names")).alias("clash")
-    places = F.transform(F.lit(list(RAW_COLUMNS)), lambda name: F.array_position("safe_names", name).cast("int") - 1)
-    body = _data_lines(lines, _headers(lines), clash, places.alias("places"))
-    fields = [F.get("fields", F.get("places", index)).alias(name) for index, name in enumerate(RAW_COLUMNS)]
-    matched = body.select("file_name", "line_no", "line_text", "clash", "flaw", *fields)
-
-    def if_malformed(name: str) -> Column:
-        text = F.trim(name)
-        return F.when(~text.isin("", *SENTINELS) & F.isnull(parsed(text, "int")), name)
-
-    bad_column = F.coalesce(*map(if_malformed, NUMBER_COLUMNS))
-    reason = F.coalesce(F.when(F.col("clash"), "header_clash"), "flaw", F.when(F.isnotnull("bad_column"), "bad_number"))
-    return (
-        matched.withColumn("bad_column", F.when(F.expr("NOT clash AND flaw IS NULL"), bad_column))
-        .withColumn("reason", reason)
-        .drop("clash", "flaw")
+    body = _data_lines(
+        lines,
+        _headers(lines),
+        (F.size(F.array_distinct("safe_names")) < F.size("safe_names")).alias("clash"),
+        _places(RAW_COLUMNS).alias("places"),
+        _places(NUMBER_COLUMNS).alias("number_places"),
+    )
+    numbers = F.transform("number_places", lambda place: F.trim(F.get("fields", place)))
+    first_malformed = F.array_position(F.transform(numbers, _is_malformed), True).cast("int") - 1
+    bad_column = F.get(F.lit(list(NUMBER_COLUMNS)), first_malformed)
+    bad_shape = F.when(F.col("clash"), "header_clash").otherwise(F.col("flaw"))
+    return body.select(
+        "file_name",
+        "line_no",
+        F.coalesce(bad_shape, F.when(bad_column.isNotNull(), "bad_number")).alias("reason"),
+        F.when(bad_shape.isNull(), bad_column).alias("bad_column"),
+        "line_text",
+        *[F.get("fields", F.get("places", index)).alias(name) for index, name in enumerate(RAW_COLUMNS)],
     )
 
 
 def rejected_lines(checked: DataFrame) -> DataFrame:
     """The lines of ``check_lines`` that would break a strict load, unchanged and with their reason."""
-    return checked.where("reason IS NOT NULL").select("file_name", "line_no", "reason", "bad_column", "line_text")
+    return checked.where("reason IS NOT NULL").drop(*RAW_COLUMNS)
 
 
 def accepted_rows(checked: DataFrame) -> DataFrame:

@@ -5,7 +5,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from screenmart.operators.ordering import row_id
-from screenmart.operators.star import Dimension, build_dimension
+from screenmart.operators.star import Dimension, build_dimension, key_faults
+from screenmart.plans.data_catalog import data_catalog
 from screenmart.plans.gold import GOLD, KEY_ORDER, WIDE_EXPORT, build_gold, export_wide, read_star
 from screenmart.plans.incremental import LATEST_FILES, PROFILE_KEYS, extend_key_map, replace_files
 from screenmart.plans.silver import read_silver
@@ -79,6 +80,16 @@ def fact_ordered_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return row_id(clean_screenings(spark, data_dir), "screening_id", order_by=KEY_ORDER)
 
 
+def star_key_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per dimension of the stored star, its rows, its broken keys and the fact rows that it lacks."""
+    return key_faults(read_star(gold_warehouse(spark, data_dir).open(GOLD)))
+
+
+def gold_data_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every column of the stored star with its meaning, its raw source and its profile."""
+    return data_catalog(read_star(gold_warehouse(spark, data_dir).open(GOLD)))
+
+
 def star_flat_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored star, checked and exported as one wide table."""
     warehouse = gold_warehouse(spark, data_dir)

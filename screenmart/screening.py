@@ -7,7 +7,7 @@ outcome is an input like the rest. It is never derived from the score, and it is
 from pyspark.sql import DataFrame
 
 from screenmart.functions.names import safe_name
-from screenmart.operators.cleaning import CleaningSpec, SumCheck, band
+from screenmart.operators.cleaning import CleaningSpec, SumCheck, band, check_sum, clean_values
 from screenmart.operators.star import Dimension, StarSpec
 
 ITEM_NUMBERS = range(1, 11)
@@ -34,6 +34,7 @@ EXPORT_HEADER = (
 RAW_COLUMNS = tuple(safe_name(name) for name in EXPORT_HEADER)
 RAW_INTEGERS = (*RAW_ANSWERS, "result")
 RAW_TEXT = tuple(name for name in RAW_COLUMNS if name not in RAW_INTEGERS)
+RAW_CATEGORIES = ("gender", "ethnicity", "contry_of_res", "age_desc", "relation")
 RAW_TYPES = {name: "int" if name in RAW_INTEGERS else "string" for name in RAW_COLUMNS}
 
 # The audit columns. Together they name a load: one delivery of one file.
@@ -42,8 +43,8 @@ LOAD = ("ingested_at", "source_file")
 PLAUSIBLE_AGES = (15, 100)
 
 CLEANING = CleaningSpec(
-    text=RAW_TEXT,
-    quoted=("gender", "ethnicity", "contry_of_res", "age_desc", "relation"),
+    marked=("age", *RAW_CATEGORIES),
+    quoted=RAW_CATEGORIES,
     spellings={"ethnicity": {"others": "Others"}},
     lowercased=("gender",),
     types={"age": "int"},
@@ -91,6 +92,11 @@ FACTORS = (
 )
 
 
+def clean_forms(df: DataFrame) -> DataFrame:
+    """Clean the form's columns and check its score. A malformed age becomes null, and duplicates stay."""
+    return check_sum(clean_values(df, CLEANING), CLEANING)
+
+
 def with_age_band(df: DataFrame) -> DataFrame:
     """Add the ``age_band`` of each row's age."""
     return band(df, "age", AGE_EDGES, AGE_BANDS, NO_AGE_BAND, "age_band")

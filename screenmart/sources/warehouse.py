@@ -72,6 +72,14 @@ class Warehouse:
             release.register()
         return catalog.run_sql(self.spark, statement, self.namespace(layer))
 
+    def compact(self, name: str) -> None:
+        """Rewrite each unpartitioned table of a group into one folder. Its rows stay as they are."""
+        release = self.open(name)
+        for table, files in list(release.tables.items()):
+            if len(files.folders) > 1 and set(files.folders.values()) == {None}:
+                release.replace(table, release.read(table))
+        release.publish(**release.notes)
+
     def stale_folders(self) -> list[str]:
         """Table folders that no latest release uses. Expire them only when no job or reader is active."""
         layers = self.root.names()

@@ -10,12 +10,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from screenmart.functions.dates import MICROS_PER_HOUR, micros_between, utc_date
 from screenmart.functions.text import as_boolean
-from screenmart.operators.cleaning import clean_values
 from screenmart.operators.joins import stack
 from screenmart.operators.rates import merge_tallies, tally, with_rate
 from screenmart.plans.incremental import upsert
 from screenmart.plans.submissions import VERSION, is_standing
-from screenmart.screening import CLEANING, OUTCOME, with_age_band
+from screenmart.screening import OUTCOME, clean_forms, with_age_band
 from screenmart.sources.warehouse import Release, Warehouse
 from screenmart.streaming.sinks import start_merging
 
@@ -54,7 +53,7 @@ def start_current_rates(warehouse: Warehouse, messages: DataFrame, every: str |
     move by the difference between their new and old rows.
     """
     groups = ["age_band", "gender"]
-    versions = with_age_band(clean_values(messages, CLEANING)).select("submission_id", *VERSION, "withdrawn", *groups, OUTCOME)
+    versions = with_age_band(clean_forms(messages)).select("submission_id", *VERSION, "withdrawn", *groups, OUTCOME)
 
     def merge(release: Release, batch: DataFrame) -> None:
         rewrite = upsert(release, COUNTED, batch, "submission_id", VERSION)
@@ -70,7 +69,7 @@ def start_quality_alerts(
     warehouse: Warehouse, messages: DataFrame, every: str | None = None, max_faulty_share: float = 0.1
 ) -> StreamingQuery:
     """Count faulty forms in the seven days from each UTC midnight, and alert where their share is too high."""
-    faults = clean_values(messages.where(is_standing()), CLEANING).select(
+    faults = clean_forms(messages.where(is_standing())).select(
         "message_id", "received_at", F.isnull("age").alias("no_age"), "score_mismatch"
     )
     weeks = faults.dropDuplicates(["message_id"]).groupBy(F.window("received_at", "7 days", "1 day")).agg(
