@@ -63,7 +63,8 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     elif args.job == "bronze":
         query = layers.start_bronze(warehouse, args.input, args.every, **options)
     else:
-        rows = stream_input(spark, args.input, "screening_raw" if args.job in LAYER_STREAMS else "submissions", **options)
+        table = "screening_raw" if args.job in LAYER_STREAMS else "submissions"
+        rows = stream_input(spark, args.input, table, **options)
         query = (LAYER_STREAMS | MONITOR_STREAMS)[args.job](warehouse, rows, args.every)
     query.awaitTermination()
 

@@ -45,6 +45,11 @@ def pinned(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def partition_count(df: DataFrame) -> int:
+    """The number of partitions of a pinned table. Adaptive execution leaves a small one in just one."""
+    return df.rdd.getNumPartitions()
+
+
 def collect_summary(df: DataFrame, max_rows: int) -> list[Row]:
     """Fetch an aggregate that is known to be small. If it isn't, fail rather than cut it short."""
     rows = df.coalesce(1).limit(max_rows + 1).collect()

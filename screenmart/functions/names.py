@@ -16,7 +16,7 @@ def escaped(name: str) -> str:
 
 def column(name: str | Column) -> Column:
     """The column with exactly this name. Expressions pass through unchanged."""
-    return F.col(escaped(name)) if isinstance(name, str) else name
+    return F.expr(escaped(name)) if isinstance(name, str) else name
 
 
 def columns(names: Iterable[str | Column]) -> list[Column]:

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from screenmart.functions.names import column, escaped
+
 # How the forms write a missing value, yes and no.
 SENTINELS = ("?",)
 TRUE_WORDS = ("yes", "y", "1")
@@ -25,20 +27,32 @@ _NUMBER_SYNTAX = {
 _CSV_FIELD = r',((?:[^",]++|"[^"]*+"?)*+)'
 
 
-def is_sentinel(text: Column, sentinels: Sequence[str] = SENTINELS) -> Column:
-    """Whether the trimmed text is a marker for a missing value."""
-    return F.trim(text).isin(*sentinels)
+def _literal(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def is_sentinel(col: str, sentinels: Sequence[str] = SENTINELS) -> Column:
+    """Whether the column's trimmed text is a marker for a missing value."""
+    return F.expr(f"trim({escaped(col)}) IN ({', '.join(map(_literal, sentinels))})") if sentinels else F.lit(False)
 
 
-def is_quoted(text: Column, quote: str = "'") -> Column:
-    """Whether the very first or the very last character is the quote."""
-    return text.startswith(quote) | text.endswith(quote)
+def is_quoted(col: str, quote: str = "'") -> Column:
+    """Whether the very first or the very last character of the column's text is the quote."""
+    return column(col).startswith(quote) | column(col).endswith(quote)
 
 
-def unquoted(text: Column, quote: str = "'") -> Column:
-    """Drop one leading and one trailing quote character, independently of each other, and then trim."""
-    leading, trailing = (test(text, F.lit(quote)).cast("int") for test in (F.startswith, F.endswith))
-    return F.trim(F.substr(text, leading + 1, F.length(text) - leading - trailing))
+def unquoted(col: str, quote: str = "'") -> Column:
+    """The column's text without one leading and one trailing quote character, and then trimmed."""
+    text, mark = escaped(col), _literal(quote)
+    leading, trailing = f"int(startswith({text}, {mark}))", f"int(endswith({text}, {mark}))"
+    return F.expr(f"trim(substr({text}, 1 + {leading}, length({text}) - {leading} - {trailing}))")
+
+
+def as_boolean(col: str, true_words: Sequence[str] = TRUE_WORDS, false_words: Sequence[str] = FALSE_WORDS) -> Column:
+    """True or false where the column holds one of the words, in any case but untrimmed; null everywhere else."""
+    meanings = {word.lower(): word in true_words for word in (*false_words, *true_words)}
+    entries = ", ".join(f"{_literal(word)}, {meaning}" for word, meaning in meanings.items())
+    return F.expr(f"try_element_at(map({entries}), lower({escaped(col)}))")
 
 
 def parsed(text: Column, data_type: str) -> Column:
@@ -51,15 +65,6 @@ def parsed(text: Column, data_type: str) -> Column:
     return F.when(text.rlike(syntax), value) if syntax else value
 
 
-def as_boolean(
-    text: Column, true_words: Sequence[str] = TRUE_WORDS, false_words: Sequence[str] = FALSE_WORDS
-) -> Column:
-    """True or false for the listed words, in any case but untrimmed; null for everything else."""
-    meanings = {word.lower(): word in true_words for word in (*false_words, *true_words)}
-    vocabulary = F.map_from_arrays(F.lit(list(meanings)), F.lit(list(meanings.values())))
-    return F.try_element_at(vocabulary, F.lower(text))
-
-
 def csv_fields(line: Column) -> Column:
     """Split one CSV line of any width. Double quotes may enclose a field and are doubled inside it.
 

@@ -28,7 +28,8 @@ def _fit_weights(cells: Sequence[Row], tolerance: float, max_passes: int) -> np.
     for _ in range(max_passes):
         for category, targets in margins:
             weights *= (targets / np.bincount(category, weights * totals))[category]
-        if all(np.allclose(np.bincount(category, weights * totals), targets, tolerance, 0) for category, targets in margins):
+        errors = [np.abs(np.bincount(category, weights * totals) / targets - 1).max() for category, targets in margins]
+        if max(errors) <= tolerance:
             break
     return weights
 

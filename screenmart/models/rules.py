@@ -41,7 +41,8 @@ class Rule:
 
     def applies(self) -> Column:
         """Whether a row meets all conditions."""
-        return reduce(operator.and_, (F.col(name).eqNullSafe(value) for name, value in self.conditions.items()), F.lit(True))
+        tests = [F.col(name).eqNullSafe(value) for name, value in self.conditions.items()]
+        return reduce(operator.and_, tests, F.lit(True))
 
 
 def learn_rules(
@@ -68,10 +69,12 @@ def learn_rules(
         rate = positives / rows
         z = (F.col("positives") - F.col("total") * rate) / F.sqrt(F.col("total") * rate * (1 - rate))
         candidates = common_subgroups(profiles, factors, math.ceil(min_share * all_rows), max_conditions)
-        best = candidates.where(z >= min_z).withColumn("text", described(factors)).orderBy(z.desc(), "n_conditions", "text").first()
+        standing_out = candidates.where(z >= min_z).withColumn("text", described(factors))
+        best = standing_out.orderBy(z.desc(), "n_conditions", "text").first()
         if best is None:
             break
-        rules.append(rule({name: best[name] for name in factors if best[name] is not None}, best.text, best.total, best.positives))
+        conditions = {name: best[name] for name in factors if best[name] is not None}
+        rules.append(rule(conditions, best.text, best.total, best.positives))
         profiles, rows, positives = profiles.where(~rules[-1].applies()), rows - best.total, positives - best.positives
     return [*rules, rule({}, "everyone else", rows, positives)]
 

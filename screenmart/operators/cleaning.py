@@ -6,7 +6,7 @@ Spark fuses the steps into one generated method, and the JVM won't compile a met
 expressions are chosen to keep a form's whole cleaning well below that.
 """
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
 from functools import reduce
@@ -29,13 +29,12 @@ from screenmart.functions.text import (
 )
 
 
-def _as_text(df: DataFrame, name: str) -> Column:
-    """Inference makes a CSV column numeric or boolean when it happens to hold no dirt, but rules need text."""
-    return column(name) if isinstance(df.schema[name].dataType, StringType) else column(name).cast("string")
-
-
-def _rewrite_text(df: DataFrame, cols: Iterable[str], rule: Callable[[Column], Column]) -> DataFrame:
-    return df.withColumns({name: rule(_as_text(df, name)) for name in cols})
+def _rewrite_text(df: DataFrame, cols: Collection[str], rule: Callable[[str], Column]) -> DataFrame:
+    """Apply a rule for text. Inference makes a CSV column numeric or boolean if it happens to hold no dirt."""
+    typed = [name for name in cols if not isinstance(df.schema[name].dataType, StringType)]
+    if typed:
+        df = df.withColumns({name: column(name).cast("string") for name in typed})
+    return df.withColumns({name: rule(name) for name in cols})
 
 
 def sanitize_names(df: DataFrame) -> DataFrame:
@@ -63,43 +62,39 @@ def nullify_sentinels(
     """Turn missing-value markers into null, by default in every text column. Other values stay untrimmed."""
     if cols is None:
         cols = [name for name, data_type in df.dtypes if data_type == "string"]
-    return _rewrite_text(df, cols, lambda text: F.when(~is_sentinel(text, sentinels), text))
+    return _rewrite_text(df, cols, lambda name: F.when(~is_sentinel(name, sentinels), column(name)))
 
 
 def strip_quotes(df: DataFrame, cols: Sequence[str], quote: str = "'") -> DataFrame:
     """Remove one leading and one trailing quote, then trim. A space outside a quote protects it."""
-    return _rewrite_text(df, cols, lambda text: unquoted(text, quote))
+    return _rewrite_text(df, cols, lambda name: unquoted(name, quote))
 
 
 def canonicalize(df: DataFrame, col: str, mapping: Mapping[str, str]) -> DataFrame:
     """Replace the listed spellings, in any case, with their standard form. Other values keep their case."""
-
-    def standard(text: Column) -> Column:
-        return F.coalesce(*[F.when(F.lower(text) == key.lower(), label) for key, label in mapping.items()], text)
-
-    return _rewrite_text(df, [col], standard)
+    standards = [F.when(F.lower(column(col)) == spelling.lower(), label) for spelling, label in mapping.items()]
+    return _rewrite_text(df, [col], lambda name: F.coalesce(*standards, column(name)))
 
 
 def lowercase(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Lower-case categories."""
-    return _rewrite_text(df, cols, F.lower)
+    return _rewrite_text(df, cols, lambda name: F.lower(column(name)))
 
 
 def try_cast_columns(df: DataFrame, types: Mapping[str, str], trim: bool = True) -> DataFrame:
     """Convert text to the given types; malformed text becomes null."""
-    texts = {name: F.trim(column(name)) if trim else _as_text(df, name) for name in types}
-    return df.withColumns({name: parsed(texts[name], data_type) for name, data_type in types.items()})
+    return _rewrite_text(df, types, lambda name: parsed(F.trim(column(name)) if trim else column(name), types[name]))
 
 
 def cast_columns(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """Convert trimmed text to the given types; malformed text fails the job, with or without ANSI mode."""
 
-    def strictly(name: str, data_type: str) -> Column:
+    def strictly(name: str) -> Column:
         text = F.trim(column(name))
-        failure = F.raise_error(F.concat(F.lit(f"Malformed {data_type} in column {name}: "), text))
-        return F.when(text.isNotNull(), F.coalesce(parsed(text, data_type), failure))
+        failure = F.raise_error(F.concat(F.lit(f"Malformed {types[name]} in column {name}: "), text))
+        return F.when(F.isnotnull(text), F.coalesce(parsed(text, types[name]), failure))
 
-    return df.withColumns({name: strictly(name, data_type) for name, data_type in types.items()})
+    return _rewrite_text(df, types, strictly)
 
 
 def null_outside_range(df: DataFrame, col: str, lo: float, hi: float) -> DataFrame:
@@ -114,7 +109,7 @@ def to_boolean(
     false_values: Sequence[str] = FALSE_WORDS,
 ) -> DataFrame:
     """Read words for yes and no, in any case but untrimmed. All other values become null."""
-    return _rewrite_text(df, cols, lambda text: as_boolean(text, true_values, false_values))
+    return _rewrite_text(df, cols, lambda name: as_boolean(name, true_values, false_values))
 
 
 def rename_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:

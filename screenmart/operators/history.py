@@ -25,13 +25,13 @@ def changes(old: DataFrame, new: DataFrame, key: str, compared: Sequence[str]) -
 
     ``changed_columns`` lists what a revision changed. ``old`` and ``new`` hold the compared columns.
     """
-    sides = [df.select(column(key), F.struct(columns(compared)).alias(name)) for name, df in (("old", old), ("new", new))]
+    values = F.struct(columns(compared))
     before, after = F.col("old"), F.col("new")
     change_type = F.when(before.isNull(), "added").when(after.isNull(), "removed").otherwise("revised")
     differing = names_where({name: ~before[name].eqNullSafe(after[name]) for name in sorted(compared)})
     return (
-        sides[0]
-        .join(sides[1], key, "full")
+        old.select(column(key), values.alias("old"))
+        .join(new.select(column(key), values.alias("new")), key, "full")
         .where(~before.eqNullSafe(after))
         .withColumn("change_type", change_type)
         .withColumn("changed_columns", F.when(F.col("change_type") == "revised", differing))
@@ -82,13 +82,10 @@ def asof_join(
     """
 
     def timeline(df: DataFrame, order: tuple[str, str], side: str, cols: Sequence[str]) -> DataFrame:
-        time, row_id = columns(order)
-        is_left = F.lit(side == "_left").alias("_is_left")
-        return df.select(column(on), time.alias("_time"), is_left, row_id.alias("_id"), F.struct(columns(cols)).alias(side))
+        events = df.select(*columns([on, *order]), F.lit(side == "_left"), F.struct(columns(cols)))
+        return events.toDF("_key", "_time", "_id", "_is_left", side)
 
-    offered = [name for name in right.columns if name != on]
-    events = timeline(left, left_order, "_left", left.columns).unionByName(
-        timeline(drop_missing(right, [on, right_order[0]]), right_order, "_right", offered), allowMissingColumns=True
-    )
-    matched = in_order(events, ["_time", "_is_left", "_id"], [on]).last_before("_match", F.col("_right")).rows
-    return matched.where("_is_left").select("_left.*", "_match.*")
+    asking = timeline(left, left_order, "_left", left.columns)
+    offering = timeline(drop_missing(right, [on, right_order[0]]), right_order, "_right", right.drop(on).columns)
+    merged = in_order(asking.unionByName(offering, allowMissingColumns=True), ["_time", "_is_left", "_id"], ["_key"])
+    return merged.last_before("_match", F.col("_right")).rows.where("_is_left").select("_left.*", "_match.*")

@@ -1,7 +1,7 @@
 """Joins in which null matches null, and in which one very common key doesn't end up in one task."""
 
 import operator
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -44,37 +44,39 @@ def fits_broadcast(table: DataFrame) -> bool:
     return table.agg(size).first()[0] <= limit
 
 
-def _lookup_step(df: DataFrame, table: DataFrame, on: Sequence[str], hot_keys: int) -> Callable[[DataFrame], DataFrame]:
-    if fits_broadcast(table):
-        return lambda rows: null_safe_join(rows, F.broadcast(table), on, "left")
-
+def _hot_entries(df: DataFrame, table: DataFrame, on: Sequence[str], hot_keys: int) -> DataFrame:
     frequencies = df.groupBy(columns(on)).agg(F.count("*").alias("_rows"))
     hottest = frequencies.orderBy(F.desc("_rows"), *columns(on)).limit(hot_keys).drop("_rows")
     entries = pinned(null_safe_join(hottest, table, on, "left"))
-    if fits_broadcast(entries):
-        entries = F.broadcast(entries)
-
-    def split_join(rows: DataFrame) -> DataFrame:
-        cold = null_safe_join(rows, entries, on, "left_anti")
-        return null_safe_join(rows, entries, on).unionByName(null_safe_join(cold, table, on, "left"))
+    return F.broadcast(entries) if fits_broadcast(entries) else entries
 
-    return split_join
 
+def lookup_each(
+    df: DataFrame, lookups: Sequence[tuple[DataFrame, Sequence[str]]], hot_keys: int = HOT_KEYS
+) -> DataFrame:
+    """Add to every row the other columns of some tables, each given with the key that is unique in it.
 
-def lookup(df: DataFrame, table: DataFrame, on: Sequence[str], hot_keys: int = HOT_KEYS) -> DataFrame:
-    """Add the other columns of ``table``, which has one row per key, to every row of ``df``.
-
-    Nulls match, and rows without an entry get nulls. ``table`` is measured first, so store or pin it. If it fits,
-    it is broadcast. Of a larger one only the entries for the most frequent keys are: their rows stay where they
+    Nulls match, and rows without an entry get nulls. The tables are measured first, so store or pin them. One that
+    fits is broadcast. Of a larger one only the entries for the most frequent keys are: their rows stay where they
     are, and the remaining rows shuffle evenly.
     """
-    return _lookup_step(df, table, on, hot_keys)(df)
+    fitting = map_concurrently(df.sparkSession, fits_broadcast, [table for table, _ in lookups])
+    rows, is_split = df, False
+    for (table, on), fits in zip(lookups, fitting):
+        if fits:
+            rows = null_safe_join(rows, F.broadcast(table), on, "left")
+            continue
+        # A split reads its input twice, so splits on top of each other would double the work each time.
+        rows, is_split = pinned(rows) if is_split else rows, True
+        entries = _hot_entries(rows, table, on, hot_keys)
+        cold = null_safe_join(rows, entries, on, "left_anti")
+        rows = null_safe_join(rows, entries, on).unionByName(null_safe_join(cold, table, on, "left"))
+    return rows
 
 
-def lookup_each(df: DataFrame, lookups: Sequence[tuple[DataFrame, Sequence[str]]]) -> DataFrame:
-    """``lookup`` in several tables, each given with its key columns. They are measured side by side."""
-    steps = map_concurrently(df.sparkSession, lambda each: _lookup_step(df, *each, HOT_KEYS), lookups)
-    return reduce(lambda rows, step: step(rows), steps, df)
+def lookup(df: DataFrame, table: DataFrame, on: Sequence[str], hot_keys: int = HOT_KEYS) -> DataFrame:
+    """``lookup_each`` in a single table."""
+    return lookup_each(df, [(table, on)], hot_keys)
 
 
 def with_summary(df: DataFrame, summary: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -10,7 +10,7 @@ from screenmart.execution import pinned
 from screenmart.functions.names import column, columns
 from screenmart.functions.numbers import exact, row_hash
 from screenmart.functions.reshape import rows_of
-from screenmart.operators.joins import lookup
+from screenmart.operators.joins import lookup, with_summary
 
 
 def _segment(text: str, length: Column, segments: int, shift: Column | int = 0) -> Column:
@@ -28,9 +28,11 @@ def nearest_spelling(df: DataFrame, col: str, names: DataFrame, max_distance: in
     almost in place (Li, Deng, Wang and Feng 2011), so an equi-join on segments finds every candidate.
     """
     k, segments = max_distance, max_distance + 1
-    index = names.toDF("suggestion").select("*", F.lower("suggestion").alias("_name"))
-    index = index.select("*", F.length("_name").alias("_length"), rows_of({"_segment_no": no} for no in range(segments)))
-    index = index.select("*", _segment("_name", F.col("_length"), segments))
+    index = (
+        names.toDF("suggestion")
+        .select("*", F.lower("suggestion").alias("_name"), rows_of({"_segment_no": no} for no in range(segments)))
+        .select("*", F.length("_name").alias("_length"), _segment("_name", F.length("_name"), segments))
+    )
 
     # It is enough to look for segment i behind at most i edits and ahead of at most k - i.
     places = [
@@ -64,8 +66,9 @@ def repeated_groups(df: DataFrame, by: Sequence[str], content: Sequence[str]) ->
         kinds = groups.groupBy("n_rows", "_digest").agg(
             F.min(F.struct(columns(by))).alias("original"), F.count("*").alias("_members")
         )
-        suspects = pinned(lookup(groups, pinned(kinds.where("_members > 1")), ["n_rows", "_digest"]).where("_members > 1"))
-        if _hold_equal_rows(lookup(df, suspects, by).where("_members > 1"), by, content):
+        shared = F.col("_members") > 1
+        suspects = pinned(with_summary(groups, kinds.where(shared), ["n_rows", "_digest"]).where(shared))
+        if _hold_equal_rows(lookup(df, suspects, by).where(shared), by, content):
             return suspects.where(F.struct(columns(by)) != F.col("original")).drop("_digest", "_members")
 
 

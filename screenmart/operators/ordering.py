@@ -12,7 +12,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from screenmart.execution import pinned
+from screenmart.execution import partition_count, pinned
 from screenmart.functions.names import column, columns
 from screenmart.operators.joins import null_safe_join
 
@@ -22,17 +22,17 @@ Order = Sequence[str | Column]
 _INDEX_BITS = 33
 
 
-def _per_slice(values: Sequence[int]) -> Column:
-    return F.expr(f"array({', '.join(f'{value}L' for value in values)})[_slice]")
+def _pick(values: Sequence[int], index: str | Column) -> Column:
+    return F.get(F.expr(f"array({', '.join(f'{value}L' for value in values)})"), index)
 
 
 @dataclass(frozen=True)
 class OrderedRows:
-    """Rows sorted by group and order and pinned in slices. ``sizes`` counts the rows of each slice."""
+    """Rows sorted by group and order and pinned in slices. ``starts`` counts the rows ahead of each slice."""
 
     sliced: DataFrame
     by: Sequence[str]
-    sizes: Sequence[int]
+    starts: Sequence[int]
 
     @property
     def rows(self) -> DataFrame:
@@ -44,8 +44,7 @@ class OrderedRows:
         if self.by:
             counted = self.sum_before({"_before": F.lit(1)}).sliced
         else:
-            offsets = list(accumulate(self.sizes, initial=0))
-            counted = self.sliced.withColumn("_before", _per_slice(offsets) + F.col("_index"))
+            counted = self.sliced.withColumn("_before", self._place())
         return replace(self, sliced=counted.withColumn(key, F.col("_before") + start).drop("_before"))
 
     def sum_before(self, values: Mapping[str, Column]) -> "OrderedRows":
@@ -59,6 +58,9 @@ class OrderedRows:
         found = self._aggregate_before({name: placed}, F.max, lambda here, earlier: F.coalesce(here, earlier)["value"])
         return replace(self, sliced=found)
 
+    def _place(self) -> Column:
+        return _pick(self.starts, "_slice") + F.col("_index")
+
     def _aggregate_before(
         self,
         values: Mapping[str, Column],
@@ -69,7 +71,7 @@ class OrderedRows:
         within_slice = Window.partitionBy("_slice", *columns(self.by)).orderBy("_index")
         before = within_slice.rowsBetween(Window.unboundedPreceding, -1)
         rows = self.sliced.withColumns({name: aggregate(value).over(before) for name, value in values.items()})
-        if len(self.sizes) == 1:
+        if len(self.starts) == 1:
             return rows.withColumns({name: combine(column(name), F.lit(None)) for name in values})
 
         carried = {f"_carried_{index}": value for index, value in enumerate(values.values())}
@@ -81,7 +83,8 @@ class OrderedRows:
     def _carry(self, values: Mapping[str, Column], aggregate: Callable[[Column], Column]) -> DataFrame:
         """What each slice inherits. Only the last group of a slice can go on in the next one."""
         group = columns(self.by)
-        last_groups = self.sliced.where(F.col("_index") == _per_slice(self.sizes) - 1).select("_slice", *group)
+        ends_slice = self._place() + 1 == _pick(self.starts, F.col("_slice") + 1)
+        last_groups = self.sliced.where(ends_slice).select("_slice", *group)
         tails = null_safe_join(self.sliced, F.broadcast(last_groups), ["_slice", *self.by], "left_semi")
         totals = tails.groupBy("_slice", *group).agg(*[aggregate(v).alias(name) for name, v in values.items()])
         so_far = Window.partitionBy(group).orderBy("_slice")
@@ -97,17 +100,16 @@ def in_order(df: DataFrame, order_by: Order, by: Sequence[str] = ()) -> OrderedR
     order = columns([*by, *order_by])
     in_slices = df.repartitionByRange(*order).sortWithinPartitions(*order)
     rows = pinned(in_slices.withColumn("_index", F.monotonically_increasing_id()))
-    rows = rows.withColumns(
-        {
-            "_slice": F.shiftright("_index", _INDEX_BITS).cast("int"),
-            "_index": F.col("_index").bitwiseAND(2**_INDEX_BITS - 1),
-        }
-    )
-    sizes = dict(rows.groupBy("_slice").count().collect()) or {0: 0}
+    partition = F.shiftright("_index", _INDEX_BITS).cast("int")
+    if partition_count(rows) <= 1:
+        return OrderedRows(rows.withColumn("_slice", partition), tuple(by), starts=[0])
+
+    sizes = dict(rows.groupBy(partition).count().collect())
     # Empty partitions are skipped, so that the slice after n is always n + 1.
-    ranks = list(accumulate((int(partition in sizes) for partition in range(max(sizes))), initial=0))
-    rows = rows.withColumn("_slice", _per_slice(ranks).cast("int"))
-    return OrderedRows(rows, tuple(by), [sizes[partition] for partition in sorted(sizes)])
+    slices = list(accumulate((int(index in sizes) for index in range(max(sizes, default=0))), initial=0))
+    starts = list(accumulate((sizes[index] for index in sorted(sizes)[:-1]), initial=0))
+    places = {"_slice": _pick(slices, partition).cast("int"), "_index": F.col("_index") % 2**_INDEX_BITS}
+    return OrderedRows(rows.withColumns(places), tuple(by), starts)
 
 
 def number_rows(
@@ -131,7 +133,8 @@ def row_id(df: DataFrame, key: str, order_by: Order | None = None, start: int =
 
 def sort_by(df: DataFrame, keys: Order, by: Sequence[str] = ()) -> DataFrame:
     """Sort a report, and keep the order in a ``position`` column that counts from 1 in each group."""
-    return number_rows(df, keys, "position", by, key_type="int").orderBy(*columns(by), "position")
+    numbered = number_rows(df, keys, "position", by, key_type="int")
+    return numbered.orderBy(*columns(by), "position") if by else numbered
 
 
 def sort_by_measure(df: DataFrame, measure: str, ties: Order, by: Sequence[str] = ()) -> DataFrame:

@@ -1,8 +1,6 @@
 """Measuring the completeness, consistency, uniqueness and accuracy of any flat table."""
 
-import operator
 from collections.abc import Collection, Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,8 +20,8 @@ SKETCH_BITS = 14
 
 def _is_missing(field: StructField, sentinels: Sequence[str]) -> Column:
     value = column(field.name)
-    if isinstance(field.dataType, StringType) and sentinels:
-        return value.isNull() | is_sentinel(value, sentinels)
+    if isinstance(field.dataType, StringType):
+        return value.isNull() | is_sentinel(field.name, sentinels)
     if isinstance(field.dataType, (FloatType, DoubleType)):
         return value.isNull() | F.isnan(value)
     return value.isNull()
@@ -64,10 +62,11 @@ def distinct_values(layers: Mapping[str, DataFrame], col: str) -> DataFrame:
 
 def domain_violations(df: DataFrame, domains: Mapping[str, Collection]) -> DataFrame:
     """The values outside their column's domain, with their counts. Null is never a violation."""
-    outside = {name: ~column(name).isin(list(domain)) for name, domain in domains.items()}
-    faulty = df.where(reduce(operator.or_, outside.values()))
-    faults = faulty.select([F.when(is_outside, column(name)).alias(name) for name, is_outside in outside.items()])
-    return value_counts(faults, list(domains)).dropna().withColumnRenamed("value", "bad_value")
+    faults = [F.when(~column(name).isin(*domain), column(name)).alias(name) for name, domain in domains.items()]
+    # Nearly all rows have no fault at all, so they collapse before being turned into a row per column.
+    combinations = df.groupBy(faults).agg(F.count("*").alias("_rows"))
+    values = combinations.select(named_values(list(domains), value="bad_value"), "_rows").dropna()
+    return values.groupBy("column_name", "bad_value").agg(F.sum("_rows").alias("n_rows"))
 
 
 def _copies(df: DataFrame) -> DataFrame:

@@ -120,15 +120,15 @@ def key_faults(star: Star) -> DataFrame:
         key, one, zero = column(dimension.key).alias("key"), F.lit(1), F.lit(0)
         members = star.dimensions[dimension.name].select(key, one.alias("members"), zero.alias("facts"))
         facts = star.fact.select(key, zero.alias("members"), one.alias("facts"))
-        return members.unionByName(facts).withColumn("dimension", F.lit(dimension.name))
-
-    uses = stack([check(each) for each in star.spec.dimensions])
-    per_key = uses.groupBy("dimension", "key").agg(F.sum("members").alias("members"), F.sum("facts").alias("facts"))
-    return per_key.groupBy("dimension").agg(
-        F.sum("members").alias("n_rows"),
-        F.count_if(F.expr("members > 1 OR (key IS NULL AND members > 0)")).alias("bad_keys"),
-        sum_or_zero(F.when(F.expr("members = 0 OR key IS NULL"), F.col("facts"))).alias("orphan_facts"),
-    )
+        uses = members.unionByName(facts).groupBy("key").sum("members", "facts").toDF("key", "members", "facts")
+        return uses.agg(
+            F.lit(dimension.name).alias("dimension"),
+            sum_or_zero("members").alias("n_rows"),
+            F.count_if(F.expr("members > 1 OR (key IS NULL AND members > 0)")).alias("bad_keys"),
+            sum_or_zero(F.when(F.expr("members = 0 OR key IS NULL"), F.col("facts"))).alias("orphan_facts"),
+        )
+
+    return stack([check(each) for each in star.spec.dimensions])
 
 
 def check_keys(star: Star) -> None:

@@ -16,7 +16,7 @@ SUBMISSION_ORDER = ("taken_at", "submission_id")
 
 def assessment_links(current: DataFrame, assessments: DataFrame, cols: Sequence[str] = ("score", OUTCOME)) -> DataFrame:
     """Every assessment, with ``cols`` of the person's latest screening at or before it if there is one."""
-    confirmed = as_boolean(F.col("diagnosis")).alias("confirmed")
+    confirmed = as_boolean("diagnosis").alias("confirmed")
     visits = assessments.select("assessment_id", "person_id", "assessed_at", confirmed)
     screenings = current.select("person_id", *SUBMISSION_ORDER, *cols)
     linked = asof_join(visits, screenings, "person_id", ("assessed_at", "assessment_id"), SUBMISSION_ORDER)

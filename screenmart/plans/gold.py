@@ -43,6 +43,7 @@ def read_star(release: Release, spec: StarSpec = STAR) -> Star:
 def publish_star(warehouse: Warehouse, rows: DataFrame, spec: StarSpec = STAR, name: str = GOLD) -> Star:
     """Replace a stored star from any wide table in one go."""
     release = warehouse.open(name)
+    release.tables.clear()
     _write_dimensions(release, rows, spec)
     release.replace(spec.fact, build_fact(rows, spec, read_dimensions(release, spec)))
     release.publish()

@@ -27,9 +27,10 @@ def load_score_drift(silver: DataFrame) -> DataFrame:
     loads = pinned(silver.where(F.col("score").isin(*SCORES)).groupBy(*LOAD).agg(*counts))
 
     moments = loads.groupBy("ingested_at").agg(*[F.sum(name).alias(name) for name in own])
-    baselines = in_order(moments, ["ingested_at"]).sum_before(dict(zip(earlier, map(F.col, own)))).rows
-    compared = with_summary(row_sum(loads, own, "n_rows"), row_sum(baselines.drop(*own), earlier, "baseline_rows"), ["ingested_at"])
-    gaps = [F.abs(F.try_divide(now, "n_rows") - F.try_divide(before, "baseline_rows")) for now, before in zip(own, earlier)]
+    running = in_order(moments, ["ingested_at"]).sum_before(dict(zip(earlier, map(F.col, own)))).rows
+    baselines = row_sum(running.drop(*own), earlier, "baseline_rows")
+    compared = with_summary(row_sum(loads, own, "n_rows"), baselines, ["ingested_at"])
+    gaps = [F.abs(F.try_divide(now, "n_rows") - F.try_divide(then, "baseline_rows")) for now, then in zip(own, earlier)]
     return compared.select("source_file", "ingested_at", "n_rows", "baseline_rows", (sum(gaps) / 2).alias("distance"))
 
 

@@ -6,12 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from screenmart.functions.numbers import sum_or_zero
-from screenmart.functions.reshape import rows_of
 from screenmart.functions.text import is_quoted, is_sentinel, names_where, parsed
 from screenmart.operators import profiling
 from screenmart.operators.cleaning import clean_values, flagged_rows, rename_columns
 from screenmart.operators.joins import stack
 from screenmart.operators.outliers import box_stats
+from screenmart.operators.rates import with_empty_tally
 from screenmart.plans.questions import scores_and_rates
 from screenmart.screening import CLEAN_NAMES, CLEANING, LOAD, PLAUSIBLE_AGES, RAW_CATEGORIES, RAW_TEXT
 
@@ -29,6 +29,9 @@ OPTIONAL_COLUMNS = (
     "respondent",
 )
 
+# What cleaning can do to a value. It falls under the first that applies.
+FATES = ("n_null", "n_sentinel", "n_invalid", "n_rewritten", "n_kept")
+
 # The quality dimension, the check's name, the raw column's name, and the aggregate that does the counting.
 Check = tuple[str, str, str, Column]
 
@@ -55,8 +58,8 @@ def quality_report(bronze: DataFrame, silver: DataFrame) -> DataFrame:
     value, categories = F.col("value"), RAW_CATEGORIES
     implausible = ~parsed(F.trim(value), "bigint").between(*PLAUSIBLE_AGES)
     raw_checks = [
-        *[("completeness", "sentinels", col, _rows_with(col, is_sentinel(value))) for col in MARKED_COLUMNS],
-        *[("consistency", "quoted", col, _rows_with(col, is_quoted(value))) for col in categories],
+        *[("completeness", "sentinels", col, _rows_with(col, is_sentinel("value"))) for col in MARKED_COLUMNS],
+        *[("consistency", "quoted", col, _rows_with(col, is_quoted("value"))) for col in categories],
         *[("consistency", "distinct_before", col, _distinct_values_of(col)) for col in categories],
         ("accuracy", "out_of_range", "age", _rows_with("age", implausible)),
         ("uniqueness", "duplicates_removed", "*", _rows_with("age")),
@@ -91,7 +94,10 @@ def category_values(bronze: DataFrame, silver: DataFrame, col: str) -> DataFrame
 
 def age_profile(bronze: DataFrame, silver: DataFrame) -> DataFrame:
     """The count, least, greatest and mean age before and after cleaning."""
-    layers = {"bronze": profiling.raw_numeric_profile(bronze, "age"), "silver": profiling.numeric_profile(silver, "age")}
+    layers = {
+        "bronze": profiling.raw_numeric_profile(bronze, "age"),
+        "silver": profiling.numeric_profile(silver, "age"),
+    }
     return stack([profile.select(F.lit(layer).alias("layer"), "*") for layer, profile in layers.items()])
 
 
@@ -109,19 +115,15 @@ def missing_patterns(silver: DataFrame) -> DataFrame:
 
 def cleaning_change_audit(bronze: DataFrame) -> DataFrame:
     """Per raw text column, how many values cleaning keeps, rewrites or turns to null, and why."""
-    cleaned = clean_values(bronze.withColumn("raw", F.struct(*RAW_TEXT)), CLEANING)
-    fates = ("n_null", "n_sentinel", "n_invalid", "n_rewritten", "n_kept")
-    null, sentinel, invalid, rewritten, kept = range(len(fates))
+    cleaned = clean_values(bronze.selectExpr("*", *[f"{name} AS raw_{name}" for name in RAW_TEXT]), CLEANING)
 
     def fate(name: str) -> Column:
-        raw, clean = F.col(f"raw.{name}"), F.col(CLEAN_NAMES[name])
-        outcome = F.when(raw.isNull(), null).when(is_sentinel(raw), sentinel).when(clean.isNull(), invalid)
-        if name in RAW_CATEGORIES:
-            outcome = outcome.when(clean != raw, rewritten)
-        return outcome.otherwise(kept).alias(name)
-
-    combinations = cleaned.groupBy([fate(name) for name in RAW_TEXT]).count()
-    per_column = combinations.select("count", rows_of({"column_name": name, "fate": F.col(name)} for name in RAW_TEXT))
-    return per_column.groupBy("column_name").agg(
-        *[sum_or_zero(F.when(F.col("fate") == code, F.col("count"))).alias(name) for code, name in enumerate(fates)]
-    )
+        raw, clean = f"raw_{name}", CLEAN_NAMES[name]
+        rewritten = F.col(clean) != F.col(raw) if name in RAW_CATEGORIES else F.lit(False)
+        tests = F.isnull(raw), is_sentinel(raw), F.isnull(clean), rewritten, F.lit(True)
+        return F.coalesce(*[F.when(test, code) for code, test in enumerate(tests)]).alias(name)
+
+    combinations = with_empty_tally(cleaned.groupBy(*map(fate, RAW_TEXT)).agg(F.count("*").alias("total")))
+    per_column = combinations.unpivot("total", list(RAW_TEXT), "column_name", "fate")
+    counts = [sum_or_zero(F.when(F.col("fate") == code, F.col("total"))).alias(name) for code, name in enumerate(FATES)]
+    return per_column.groupBy("column_name").agg(*counts)

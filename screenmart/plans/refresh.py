@@ -52,11 +52,14 @@ def refresh(
     def run(stage: str, target: str, sources: list[str], build: Callable[[], object]) -> None:
         if stage not in stages:
             return
-        if warehouse.open(target).notes.get("built_from") == sources:
-            log.info("%s is up to date", target)
+        release = warehouse.open(target)
+        if release.notes.get("built_from") != sources:
+            build()
+            done.append(stage)
             return
-        build()
-        done.append(stage)
+        log.info("%s is up to date", target)
+        if target != STAGED_DIMENSIONS:
+            release.register()
 
     def versions(*names: str) -> list[str]:
         return [warehouse.open(name).version for name in names]

@@ -21,10 +21,11 @@ def standardize(silver: DataFrame, aliases: DataFrame) -> DataFrame:
     """
     entries = aliases.dropna().groupBy("field_name", F.lower("spelling").alias("spelling"))
     entries = pinned(entries.agg(F.min("canonical").alias("canonical")))
-    lookups = [
-        (entries.where(F.col("field_name") == name).drop("field_name").toDF(f"{name}_key", f"{name}_standard"), [f"{name}_key"])
-        for name in FIELDS
-    ]
+
+    def entries_of(name: str) -> DataFrame:
+        return entries.where(F.col("field_name") == name).drop("field_name").toDF(f"{name}_key", f"{name}_standard")
+
+    lookups = [(entries_of(name), [f"{name}_key"]) for name in FIELDS]
     found = lookup_each(silver.withColumns({f"{name}_key": F.lower(name) for name in FIELDS}), lookups)
     return found.select(
         *[F.coalesce(f"{name}_standard", name).alias(name) if name in FIELDS else name for name in silver.columns],

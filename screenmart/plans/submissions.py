@@ -88,4 +88,5 @@ def delivery_delays(messages: DataFrame) -> DataFrame:
 def review_sample(current: DataFrame, size: int = 50, seed: int = 0) -> DataFrame:
     """Forms to check by hand: equally many for each age band and outcome, however rare the combination is."""
     strata = ["age_band", OUTCOME]
-    return stratified_sample(with_age_band(current).select("submission_id", *strata), "submission_id", strata, size, seed)
+    forms = with_age_band(current).select("submission_id", *strata)
+    return stratified_sample(forms, "submission_id", strata, size, seed)

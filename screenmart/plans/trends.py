@@ -65,5 +65,10 @@ def monthly_people(current: DataFrame) -> DataFrame:
         F.count("*").alias("n_submissions"), F.hll_sketch_agg("person_id", SKETCH_BITS).alias("people")
     )
     to_date = F.hll_union_agg("people").over(Window.partitionBy("country").orderBy("month_start"))
-    estimates = {"approx_people": F.hll_sketch_estimate("people"), "approx_people_to_date": F.hll_sketch_estimate(to_date)}
-    return months.withColumns(estimates).drop("people")
+    return months.select(
+        "country",
+        "month_start",
+        "n_submissions",
+        F.hll_sketch_estimate("people").alias("approx_people"),
+        F.hll_sketch_estimate(to_date).alias("approx_people_to_date"),
+    )

@@ -41,8 +41,8 @@ def _filled(lines: DataFrame) -> DataFrame:
 
 
 def _headers(lines: DataFrame) -> DataFrame:
-    first = _filled(lines).groupBy("file_name").agg(F.min("line_no").alias("header_no"), F.min_by("line_text", "line_no").alias("header"))
-    named = first.withColumn("raw_names", csv_fields(F.col("header")))
+    first_line = F.min("line_no").alias("header_no"), F.min_by("line_text", "line_no").alias("header")
+    named = _filled(lines).groupBy("file_name").agg(*first_line).withColumn("raw_names", csv_fields(F.col("header")))
     return pinned(named.withColumn("safe_names", F.transform("raw_names", as_safe_name)))
 
 

@@ -25,7 +25,9 @@ def any_table_profile(spark: SparkSession, data_dir: str, table: str = "lineitem
     return table_profile(read_input(spark, data_dir, table))
 
 
-def any_table_star(spark: SparkSession, data_dir: str, table: str = "orders", spec: StarSpec = ORDERS_STAR) -> DataFrame:
+def any_table_star(
+    spark: SparkSession, data_dir: str, table: str = "orders", spec: StarSpec = ORDERS_STAR
+) -> DataFrame:
     """The stored fact of a table that is split into a star."""
     return publish_star(Warehouse.scratch(spark), read_input(spark, data_dir, table), spec).fact
 

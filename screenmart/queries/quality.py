@@ -106,4 +106,5 @@ def canonicalize_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def country_spelling_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listed country that each unlisted spelling most likely means."""
-    return spellings.country_spelling_matches(clean_screenings(spark, data_dir), read_input(spark, data_dir, "countries"))
+    countries = read_input(spark, data_dir, "countries")
+    return spellings.country_spelling_matches(clean_screenings(spark, data_dir), countries)

@@ -19,8 +19,9 @@ SELECT column_name,
        count(pairs.place) - count(raw) AS n_null,
        count(*) FILTER (trim(raw, ' ') = '?') AS n_sentinel,
        count(*) FILTER (trim(raw, ' ') <> '?' AND clean IS NULL) AS n_invalid,
-       count(*) FILTER (clean <> raw AND column_name IN ('gender', 'ethnicity', 'contry_of_res', 'age_desc', 'relation'))
-           AS n_rewritten,
+       count(*) FILTER (
+           clean <> raw AND column_name IN ('gender', 'ethnicity', 'contry_of_res', 'age_desc', 'relation')
+       ) AS n_rewritten,
        count(clean) - n_rewritten AS n_kept
 FROM text_columns
 LEFT JOIN pairs USING (place)

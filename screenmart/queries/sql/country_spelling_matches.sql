@@ -14,8 +14,8 @@ pairs AS (
 ),
 nearest AS (
     SELECT spelling, country AS suggestion,
-           CAST(levenshtein(translate(lower(spelling), letters, bytes), translate(lower(country), letters, bytes)) AS INT)
-               AS distance
+           CAST(levenshtein(translate(lower(spelling), letters, bytes),
+                            translate(lower(country), letters, bytes)) AS INT) AS distance
     FROM pairs
     WHERE distance <= 2
     QUALIFY row_number() OVER (PARTITION BY spelling ORDER BY distance, country) = 1

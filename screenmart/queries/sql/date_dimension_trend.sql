@@ -1,6 +1,7 @@
 WITH dated AS {{dated_submissions}},
 days AS (
-    SELECT CAST(unnest(generate_series(min(calendar_date), max(calendar_date), INTERVAL 1 DAY)) AS DATE) AS calendar_date
+    SELECT CAST(unnest(generate_series(min(calendar_date), max(calendar_date), INTERVAL 1 DAY)) AS DATE)
+               AS calendar_date
     FROM dated
 )
 SELECT CAST(strftime(calendar_date, '%Y%m%d') AS INT) AS date_id, calendar_date,

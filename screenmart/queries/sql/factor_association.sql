@@ -10,8 +10,8 @@ levels AS (
     GROUP BY factor, level
 )
 SELECT factor, count(total) AS n_levels, CAST(coalesce(sum(total), 0) AS BIGINT) AS n,
-       sum((positives - expected) ** 2 / nullif(expected, 0) + (positives - expected) ** 2 / nullif(total - expected, 0))
-           AS chi_square,
+       sum((positives - expected) ** 2 / nullif(expected, 0)
+           + (positives - expected) ** 2 / nullif(total - expected, 0)) AS chi_square,
        sqrt(chi_square / n) AS cramers_v
 FROM unnest(['age_band', 'gender', 'ethnicity', 'country', 'respondent', 'born_with_jaundice', 'family_history',
              'used_app_before']) names(factor)

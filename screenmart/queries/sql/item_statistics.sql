@@ -1,5 +1,6 @@
 WITH answers AS (
-    SELECT is_positive, item_sum, unnest(range(1, 11)) AS item, unnest([a1, a2, a3, a4, a5, a6, a7, a8, a9, a10]) AS answer
+    SELECT is_positive, item_sum, unnest(range(1, 11)) AS item,
+           unnest([a1, a2, a3, a4, a5, a6, a7, a8, a9, a10]) AS answer
     FROM {{fully_answered}}
 )
 SELECT CAST(item AS INT) AS item_no, count(answer) AS n, avg(answer) AS share_yes,

@@ -4,7 +4,8 @@ WITH earlier AS (
 ),
 later AS (SELECT * EXCLUDE (revision, item_sum, score_mismatch) FROM {{submissions_upsert}}),
 compared AS (
-    SELECT submission_id, o.form AS old_form, n.form AS new_form, o.is_positive AS old_positive, n.is_positive AS new_positive
+    SELECT submission_id, o.form AS old_form, n.form AS new_form,
+           o.is_positive AS old_positive, n.is_positive AS new_positive
     FROM (SELECT submission_id, is_positive, to_json(earlier) AS form FROM earlier) o
     FULL JOIN (SELECT submission_id, is_positive, to_json(later) AS form FROM later) n USING (submission_id)
     WHERE o.form IS DISTINCT FROM n.form

@@ -27,7 +27,9 @@ def standardized_country_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return associations.standardized_rates(clean_screenings(spark, data_dir), "country")
 
 
-def positive_subgroups(spark: SparkSession, data_dir: str, min_share: float = 0.005, min_lift: float = 1.5) -> DataFrame:
+def positive_subgroups(
+    spark: SparkSession, data_dir: str, min_share: float = 0.005, min_lift: float = 1.5
+) -> DataFrame:
     """The profiles of up to three attributes in which positive screenings concentrate."""
     return associations.positive_subgroups(clean_screenings(spark, data_dir), min_share, min_lift)
 

@@ -21,9 +21,16 @@ def read_table(spark: SparkSession, name: str) -> DataFrame:
     return spark.table(name)
 
 
-def register_table(spark: SparkSession, name: str, path: str, schema: StructType, file_format: str) -> None:
+def register_table(
+    spark: SparkSession, name: str, path: str, schema: StructType, file_format: str, comment: str
+) -> None:
     """Enter files in the catalog as an external table."""
-    spark.catalog.createTable(name, path=path, source=file_format, schema=schema)
+    spark.catalog.createTable(name, path=path, source=file_format, schema=schema, description=comment)
+
+
+def table_comment(spark: SparkSession, name: str) -> str | None:
+    """A table's comment, or None if the catalog lacks the table."""
+    return spark.catalog.getTable(name).description if spark.catalog.tableExists(name) else None
 
 
 def unregister_table(spark: SparkSession, name: str) -> None:

@@ -186,14 +186,18 @@ class Release:
         self.register()
 
     def register(self) -> None:
-        """Enter the tables in the catalog. All old entries go first, so it never holds a mix of releases."""
-        spark, namespace = self.warehouse.spark, self.warehouse.namespace(self.layer)
-        catalog.ensure_namespace(spark, namespace, f"{self.warehouse.root.path}/{self.layer}")
-        for table in self.tables:
-            catalog.unregister_table(spark, f"{namespace}.{table}")
-        for table, files in self.tables.items():
-            schema, location = StructType.fromJson(files.schema), self._location(list(files.folders))
-            catalog.register_table(spark, f"{namespace}.{table}", location, schema, self.warehouse.file_format)
+        """Bring the catalog up to date. All old entries go first, so it never holds a mix of releases."""
+        spark, root = self.warehouse.spark, self.warehouse.root.path
+        namespace, comment = self.warehouse.namespace(self.layer), f"{self.version} in {root}"
+        entries = {f"{namespace}.{table}": files for table, files in self.tables.items()}
+        if all(catalog.table_comment(spark, name) == comment for name in entries):
+            return
+        catalog.ensure_namespace(spark, namespace, f"{root}/{self.layer}")
+        for name in entries:
+            catalog.unregister_table(spark, name)
+        for name, files in entries.items():
+            location, schema = self._location(list(files.folders)), StructType.fromJson(files.schema)
+            catalog.register_table(spark, name, location, schema, self.warehouse.file_format, comment)
 
     def _location(self, folders: list[str]) -> str:
         """One path that covers all the folders: a glob pattern if there are several."""

@@ -37,7 +37,7 @@ def rate_intervals(screenings: Screenings, key: str = "country", z: float = 1.96
 def factor_association(screenings: Screenings, factors: Sequence[str] = FACTORS) -> DataFrame:
     """Pearson's chi-square and Cramér's V of each factor's levels against a positive outcome."""
     profiles = with_empty_tally(outcome_tally(screenings, factors))
-    levels = merge_tallies(profiles.select(named_values(factors, "factor", "level"), "total", "positives"), ["factor", "level"])
+    levels = merge_tallies(profiles.select("*", named_values(factors, "factor", "level")), ["factor", "level"])
     total, rate = F.col("total"), F.col("base_rate")
     # With two outcomes, a level's two cells add up to this single term.
     term = F.try_divide((F.col("positives") - total * rate) ** 2, total * rate * (1 - rate))
@@ -76,11 +76,12 @@ def risk_ratios(
     def weighted_risk(side: str, other: str) -> Column:
         return F.sum(F.col(f"{side}_positives") * F.try_divide(other, F.col(side) + F.col(other)))
 
+    adjusted = F.try_divide(weighted_risk("exposed", "unexposed"), weighted_risk("unexposed", "exposed"))
     return tables.groupBy("factor").agg(
         F.sum("exposed").alias("exposed"),
         F.sum("unexposed").alias("unexposed"),
         F.try_divide(risk("exposed"), risk("unexposed")).alias("crude_ratio"),
-        F.try_divide(weighted_risk("exposed", "unexposed"), weighted_risk("unexposed", "exposed")).alias("adjusted_ratio"),
+        adjusted.alias("adjusted_ratio"),
     )
 
 

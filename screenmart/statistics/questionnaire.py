@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from screenmart.functions.numbers import correlation, exact, percentage, sum_or_zero
 from screenmart.operators.joins import with_summary
 from screenmart.operators.ordering import in_order
-from screenmart.operators.rates import tally, with_empty_tally
+from screenmart.operators.rates import merge_tallies, tally, with_empty_tally
 from screenmart.screening import ANSWERS, ITEM_NUMBERS, OUTCOME
 
 
@@ -28,7 +28,8 @@ def score_distribution(silver: DataFrame) -> DataFrame:
     scored = F.when(F.isnotnull("score"), F.col("total"))
     ordered = in_order(scores, ["score"])
     ranked = with_summary(ordered.sum_before({"below": scored}).rows, ordered.rows.agg(F.sum(scored).alias("scored")))
-    return ranked.select(*scores.columns, percentage(F.col("below") + scored, "scored", digits=None).alias("pct_at_or_below"))
+    norm = percentage(F.col("below") + scored, "scored", digits=None)
+    return ranked.select(*scores.columns, norm.alias("pct_at_or_below"))
 
 
 def item_statistics(silver: DataFrame) -> DataFrame:
@@ -55,10 +56,8 @@ def item_correlations(silver: DataFrame) -> DataFrame:
     patterns = with_empty_tally(tally(silver, valid, OUTCOME))
     item_pairs = ", ".join(f"struct({a}, {b})" for a, b in combinations(ITEM_NUMBERS, 2))
     pairs = patterns.selectExpr("*", f"inline(array({item_pairs})) AS (item_a, item_b)")
-    answers = F.array(*ANSWERS)
-    cells = pairs.groupBy(
-        "item_a", "item_b", F.element_at(answers, F.col("item_a")).alias("x"), F.element_at(answers, F.col("item_b")).alias("y")
-    ).agg(F.sum("total").alias("total"))
+    first, second = (F.element_at(F.array(*ANSWERS), F.col(item)) for item in ("item_a", "item_b"))
+    cells = merge_tallies(pairs, ["item_a", "item_b", first.alias("x"), second.alias("y")])
     x, y = F.col("x"), F.col("y")
     rows = F.when(x.isNotNull() & y.isNotNull(), F.col("total"))
     return cells.groupBy("item_a", "item_b").agg(

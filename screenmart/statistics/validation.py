@@ -39,10 +39,11 @@ def retest_agreement(current: DataFrame) -> DataFrame:
 def cutoff_accuracy(links: DataFrame) -> DataFrame:
     """The errors of flagging scores at or above each cut-off, over the rows of ``assessment_links``."""
     judged = links.where(F.isnotnull("confirmed") & F.col("score").isin(*SCORES))
-    scores = with_empty_tally(tally(judged, ["score"], "confirmed")).withColumn("cutoff", F.explode(F.lit(list(SCORES))))
+    scores = with_empty_tally(tally(judged, ["score"], "confirmed"))
+    trials = scores.withColumn("cutoff", F.explode(F.lit(list(SCORES))))
     flagged, confirmed = F.col("score") >= F.col("cutoff"), F.col("positives")
     unconfirmed = F.col("total") - confirmed
-    counts = scores.groupBy("cutoff").agg(
+    counts = trials.groupBy("cutoff").agg(
         sum_or_zero(F.when(flagged, confirmed)).alias("true_positives"),
         sum_or_zero(F.when(flagged, unconfirmed)).alias("false_positives"),
         sum_or_zero(F.when(~flagged, confirmed)).alias("false_negatives"),

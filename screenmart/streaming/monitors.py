@@ -33,7 +33,7 @@ def start_daily_rates(
     firsts = messages.where((F.col("revision") == 1) & is_standing()).dropDuplicates(["message_id"])
     sorted_out = firsts.withColumn("set_aside", F.when(F.isnull("taken_at"), "undated").when(is_late, "late"))
     on_time = F.isnull("set_aside")
-    counts = {"total": on_time, "positives": on_time & as_boolean(F.col("class_asd")), "n_late": ~on_time}
+    counts = {"total": on_time, "positives": on_time & as_boolean("class_asd"), "n_late": ~on_time}
 
     def merge(release: Release, batch: DataFrame) -> None:
         release.append(SET_ASIDE, batch.where(~on_time))
@@ -41,9 +41,10 @@ def start_daily_rates(
         added = days.agg(*[F.count_if(counted).alias(name) for name, counted in counts.items()])
         stored = release.read_or_empty(release.group, added).select(added.columns)
         summed = stack([stored, added]).groupBy("calendar_date").agg(*[F.sum(name).alias(name) for name in counts])
-        release.replace(release.group, with_rate(summed).select("calendar_date", "total", "positives", "pct_positive", "n_late"))
+        figures = with_rate(summed).select("calendar_date", "total", "positives", "pct_positive", "n_late")
+        release.replace(release.group, figures)
 
-    return start_merging(sorted_out, warehouse, DAILY_RATES, merge, every)
+    return start_merging(sorted_out, warehouse, DAILY_RATES, merge, every, cached=True)
 
 
 def start_current_rates(warehouse: Warehouse, messages: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -60,7 +61,8 @@ def start_current_rates(warehouse: Warehouse, messages: DataFrame, every: str |
         before, after = (tally(rows.where(is_standing()), groups, OUTCOME) for rows in rewrite)
         taken_back = before.withColumns({name: -F.col(name) for name in ("total", "positives")})
         stored = release.read_or_empty(release.group, after).select(after.columns)
-        release.replace(release.group, with_rate(merge_tallies(stack([stored, after, taken_back]), groups).where("total > 0")))
+        summed = merge_tallies(stack([stored, after, taken_back]), groups)
+        release.replace(release.group, with_rate(summed.where("total > 0")))
 
     return start_merging(versions, warehouse, CURRENT_RATES, merge, every)
 

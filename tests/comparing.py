@@ -1,6 +1,7 @@
 """Comparing a Spark result with what DuckDB makes of the same tables."""
 
 import math
+from collections import Counter
 from pathlib import Path
 
 import duckdb
@@ -8,9 +9,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 
+def bag(df: DataFrame) -> Counter:
+    """How often each row occurs."""
+    return Counter(map(tuple, df.collect()))
+
+
 def run_duckdb(statement: str, data_dir: str) -> pa.Table:
     """Run SQL with each table of the folder as a view."""
     with duckdb.connect() as connection:
+        connection.sql("SET TimeZone = 'UTC'")
         for path in Path(data_dir).glob("*.parquet"):
             connection.sql(f"CREATE VIEW {path.stem} AS FROM read_parquet('{path}')")
         return connection.sql(statement).to_arrow_table()

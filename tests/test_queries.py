@@ -2,6 +2,7 @@
 
 import inspect
 import pkgutil
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module, resources
 
 import pytest
@@ -20,25 +21,38 @@ STATED_QUERIES = [
 ]
 
 
-@pytest.fixture
-def on_all_inputs(spark, strained, small_tables, awkward_tables, empty_tables):
-    inputs = [(spark, small_tables), (strained, awkward_tables), (spark, empty_tables)]
-    return lambda check: map_concurrently(spark, lambda each: check(*each), inputs)
+@pytest.fixture(scope="module")
+def inputs(spark, strained, small_tables, awkward_tables, empty_tables):
+    return [(spark, small_tables), (strained, awkward_tables), (spark, empty_tables)]
+
+
+def compare(query, session, folder):
+    assert_matches_sql(query(session, folder), sql_definition(query.__name__), folder)
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, inputs):
+    """The selected tests' comparisons, started side by side: one tiny Spark job at a time leaves the cores idle."""
+    items = [item for item in request.session.items if item.function is test_query_matches_its_sql]
+    pool = ThreadPoolExecutor(6)
+    selected = [item.callspec.params["query"] for item in items]
+    yield {query: [pool.submit(compare, query, *each) for each in inputs] for query in selected}
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("query", STATED_QUERIES, ids=lambda query: query.__name__)
-def test_query_matches_its_sql(query, on_all_inputs):
-    statement = sql_definition(query.__name__)
-    on_all_inputs(lambda session, folder: assert_matches_sql(query(session, folder), statement, folder))
+def test_query_matches_its_sql(query, comparisons):
+    for comparison in comparisons[query]:
+        comparison.result()
 
 
-def test_fact_has_the_right_keys_and_a_unique_id(on_all_inputs):
+def test_fact_has_the_right_keys_and_a_unique_id(spark, inputs):
     def check(session, folder):
         fact = gold_star_build(session, folder)
         assert_matches_sql(fact.drop("screening_id"), sql_definition("fact_keys_and_measures"), folder)
         assert fact.select("screening_id").dropna().distinct().count() == fact.count()
 
-    on_all_inputs(check)
+    map_concurrently(spark, lambda each: check(*each), inputs)
 
 
 def test_data_catalog_documents_and_profiles_every_column(spark, awkward_tables):
