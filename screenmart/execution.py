@@ -52,7 +52,7 @@ def partition_count(df: DataFrame) -> int:
 
 def collect_summary(df: DataFrame, max_rows: int) -> list[Row]:
     """Fetch an aggregate that is known to be small. If it isn't, fail rather than cut it short."""
-    rows = df.coalesce(1).limit(max_rows + 1).collect()
+    rows = df.take(max_rows + 1)
     if len(rows) > max_rows:
         raise ValueError(f"Expected a summary of at most {max_rows} rows of {df.columns}")
     return rows

@@ -55,6 +55,11 @@ def as_boolean(col: str, true_words: Sequence[str] = TRUE_WORDS, false_words: Se
     return F.expr(f"try_element_at(map({entries}), lower({escaped(col)}))")
 
 
+def is_whole_number(text: Column) -> Column:
+    """Whether the text is ASCII digits with an optional sign, however many."""
+    return text.rlike(_INTEGER)
+
+
 def parsed(text: Column, data_type: str) -> Column:
     """The text as ``data_type``, or null if it is malformed or out of the type's range.
 

@@ -18,7 +18,7 @@ from screenmart.execution import pinned, summary_table
 from screenmart.functions.dates import instant
 from screenmart.operators.cleaning import drop_missing
 from screenmart.operators.rates import merge_tallies
-from screenmart.operators.subgroups import common_subgroups, described
+from screenmart.operators.subgroups import common_subgroups, described, without_rare_values
 from screenmart.plans.questions import outcome_tally
 from screenmart.screening import FACTORS, OUTCOME
 
@@ -59,6 +59,8 @@ def learn_rules(
     of the rows not yet covered would give.
     """
     all_rows, all_positives = rows, positives = merge_tallies(profiles, []).first()
+    min_total = math.ceil(min_share * all_rows)
+    profiles = pinned(without_rare_values(profiles, factors, min_total))
 
     def rule(conditions: Mapping[str, object], text: str, total: int, hits: int) -> Rule:
         lift = hits * all_rows / (total * all_positives) if hits else 0.0
@@ -68,7 +70,7 @@ def learn_rules(
     while len(rules) < max_rules and 0 < positives < rows:
         rate = positives / rows
         z = (F.col("positives") - F.col("total") * rate) / F.sqrt(F.col("total") * rate * (1 - rate))
-        candidates = common_subgroups(profiles, factors, math.ceil(min_share * all_rows), max_conditions)
+        candidates = common_subgroups(profiles, factors, min_total, max_conditions)
         standing_out = candidates.where(z >= min_z).withColumn("text", described(factors))
         best = standing_out.orderBy(z.desc(), "n_conditions", "text").first()
         if best is None:

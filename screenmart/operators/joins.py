@@ -44,11 +44,15 @@ def fits_broadcast(table: DataFrame) -> bool:
     return table.agg(size).first()[0] <= limit
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """The table, marked for broadcast only if it is measured to fit."""
+    return F.broadcast(table) if fits_broadcast(table) else table
+
+
 def _hot_entries(df: DataFrame, table: DataFrame, on: Sequence[str], hot_keys: int) -> DataFrame:
     frequencies = df.groupBy(columns(on)).agg(F.count("*").alias("_rows"))
     hottest = frequencies.orderBy(F.desc("_rows"), *columns(on)).limit(hot_keys).drop("_rows")
-    entries = pinned(null_safe_join(hottest, table, on, "left"))
-    return F.broadcast(entries) if fits_broadcast(entries) else entries
+    return broadcast_if_small(pinned(null_safe_join(hottest, table, on, "left")))
 
 
 def lookup_each(

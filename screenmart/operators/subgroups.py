@@ -7,7 +7,29 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from screenmart.functions.names import column
-from screenmart.operators.rates import tally_sums
+from screenmart.functions.reshape import named_values
+from screenmart.operators.rates import merge_tallies, tally_sums
+
+# With more common values than this, listing them is no shortcut and the tallies are searched as they are.
+_MAX_COMMON_VALUES = 10_000
+
+
+def without_rare_values(tallies: DataFrame, attributes: Sequence[str], min_total: int) -> DataFrame:
+    """Merge pinned tallies, with null for each value that is too rare to be part of any common subgroup.
+
+    No row is lost and no common subgroup changes, but the endless misspellings of free text no longer multiply
+    the work of ``common_subgroups``.
+    """
+    values = merge_tallies(tallies.select(named_values(attributes), "total"), ["column_name", "value"])
+    common = values.dropna().where(F.col("total") >= min_total).take(_MAX_COMMON_VALUES + 1)
+    if len(common) > _MAX_COMMON_VALUES:
+        return tallies
+
+    def if_common(name: str) -> Column:
+        kept = [row.value for row in common if row.column_name == name]
+        return F.when(column(name).cast("string").isin(kept), column(name)).alias(name)
+
+    return merge_tallies(tallies, [if_common(name) for name in attributes])
 
 
 def common_subgroups(tallies: DataFrame, attributes: Sequence[str], min_total: int, max_conditions: int) -> DataFrame:

@@ -4,7 +4,6 @@ Every run publishes once, at its end. One that stops leaves the tables as they w
 """
 
 from collections.abc import Sequence
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,24 +29,16 @@ _ID_PARTITIONS = 256
 _MAX_MONTHS = 12 * 10_000
 
 
-class Rewrite(NamedTuple):
-    """The rows of the partitions that an upsert touched, as they were and as they are now."""
-
-    before: DataFrame
-    after: DataFrame
-
-
 def _labels(df: DataFrame, partition: Column, at_most: int) -> set[int]:
     return {label for (label,) in collect_summary(df.select(partition).distinct(), at_most)}
 
 
-def upsert(release: Release, table: str, incoming: DataFrame, key: str, version: Sequence[str]) -> Rewrite:
+def upsert(release: Release, table: str, incoming: DataFrame, key: str, version: Sequence[str]) -> None:
     """Keep the highest version of each whole-number key, rewriting only the partitions with incoming keys."""
     partition = F.pmod(F.shiftright(key, _ID_RUN_BITS), F.lit(_ID_PARTITIONS))
     touched = _labels(incoming, partition, _ID_PARTITIONS)
-    before = release.read_or_empty(table, incoming, touched)
-    merged = latest(before.unionByName(incoming), [key], version)
-    return Rewrite(before, release.append(table, merged, partition, replacing=touched))
+    stored = release.read_or_empty(table, incoming, touched)
+    release.append(table, latest(stored.unionByName(incoming), [key], version), partition, replacing=touched)
 
 
 def _marked(rows: DataFrame, loads: DataFrame) -> DataFrame:

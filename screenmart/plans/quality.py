@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from screenmart.functions.numbers import sum_or_zero
-from screenmart.functions.text import is_quoted, is_sentinel, names_where, parsed
+from screenmart.functions.text import is_quoted, is_sentinel, is_whole_number, names_where
 from screenmart.operators import profiling
 from screenmart.operators.cleaning import clean_values, flagged_rows, rename_columns
 from screenmart.operators.joins import stack
@@ -56,7 +56,7 @@ def quality_report(bronze: DataFrame, silver: DataFrame) -> DataFrame:
     Each layer is reduced to the value counts of the checked columns, so a rule runs once per distinct value.
     """
     value, categories = F.col("value"), RAW_CATEGORIES
-    implausible = ~parsed(F.trim(value), "bigint").between(*PLAUSIBLE_AGES)
+    implausible = is_whole_number(F.trim(value)) & ~value.try_cast("double").between(*PLAUSIBLE_AGES)
     raw_checks = [
         *[("completeness", "sentinels", col, _rows_with(col, is_sentinel("value"))) for col in MARKED_COLUMNS],
         *[("consistency", "quoted", col, _rows_with(col, is_quoted("value"))) for col in categories],

@@ -32,11 +32,11 @@ def to_silver(bronze: DataFrame, spec: CleaningSpec = CLEANING, strict: bool = F
     return check_sum(deduplicate(clean_values(bronze, spec, strict)), spec)
 
 
-def build_silver(warehouse: Warehouse, at: datetime | None = None) -> SilverCounts:
-    """Replace the Silver table from Bronze. A malformed age fails the job and leaves the table as it was."""
+def build_silver(warehouse: Warehouse, at: datetime | None = None, strict: bool = True) -> SilverCounts:
+    """Replace the Silver table from Bronze. If ``strict``, a malformed age fails the job and changes nothing."""
     bronze = warehouse.open(BRONZE)
     raw = bronze.read()
-    clean = add_processed_at(to_silver(raw, strict=True), at)
+    clean = add_processed_at(to_silver(raw, strict=strict), at)
     stored = warehouse.write_table(SILVER, clean, built_from=[bronze.version])
     counts = SilverCounts(raw.count(), stored.count())
     log.info("%s: %d rows before and %d after removing duplicates", SILVER, *counts)

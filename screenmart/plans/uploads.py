@@ -61,16 +61,25 @@ def _data_lines(lines: DataFrame, headers: DataFrame, *layout: Column) -> DataFr
     return split.withColumn("flaw", flaw)
 
 
+def _common_type(value: Column) -> Column:
+    """Aggregate: the narrowest type that fits all values. Each value has a bit set for every type that fits it."""
+    bits = {"int": 0b0001, "bigint": 0b0010, "double": 0b0100, "boolean": 0b1000}
+    fitting = (
+        F.when(parsed(value, "int").isNotNull(), 0b0111)
+        .when(parsed(value, "bigint").isNotNull(), 0b0110)
+        .when(parsed(value, "double").isNotNull(), 0b0100)
+        .when(F.lower(value).isin("true", "false"), 0b1000)
+        .otherwise(0)
+    )
+    return F.coalesce(*[F.when(F.bit_and(fitting).bitwiseAND(bit) > 0, name) for name, bit in bits.items()])
+
+
 def infer_schemas(lines: DataFrame) -> DataFrame:
     """Each file's columns: their safe names, whether these clash, and the narrowest type that fits all values."""
     headers = _headers(lines)
     sound = _data_lines(lines, headers).where("flaw IS NULL")
-    values = sound.select("file_name", F.posexplode("fields").alias("index", "value")).where("value != ''").distinct()
-    value = F.col("value")
-    fits = {data_type: parsed(value, data_type).isNotNull() for data_type in ("int", "bigint", "double")}
-    fits["boolean"] = F.lower(value).isin("true", "false")
-    narrowest = F.coalesce(*[F.when(F.bool_and(fit), data_type) for data_type, fit in fits.items()])
-    types = values.groupBy("file_name", "index").agg(narrowest.alias("inferred_type"))
+    values = sound.select("file_name", F.posexplode("fields").alias("index", "value")).where("value != ''")
+    types = values.groupBy("file_name", "index").agg(_common_type(F.col("value")).alias("inferred_type"))
 
     fields = headers.select("*", F.posexplode("safe_names").alias("index", "safe_name"))
     return fields.join(types, ["file_name", "index"], "left").select(

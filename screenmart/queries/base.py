@@ -34,11 +34,11 @@ def current_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
     return submissions.current_submissions(read_input(spark, data_dir, "submissions"))
 
 
-def silver_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
-    """A scratch warehouse with the Bronze and Silver tables."""
+def silver_warehouse(spark: SparkSession, data_dir: str, strict: bool = False) -> Warehouse:
+    """A scratch warehouse with the Bronze and Silver tables. Only if ``strict`` does a malformed age fail."""
     warehouse = Warehouse.scratch(spark)
     attach_bronze(warehouse, input_path(data_dir, "screening_raw"))
-    build_silver(warehouse)
+    build_silver(warehouse, strict=strict)
     return warehouse
 
 

@@ -24,7 +24,7 @@ from screenmart.sources.warehouse import Warehouse
 
 def silver_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Silver table: markers, quotes, spellings, types, plausible ages, the score check and no duplicates."""
-    return read_silver(silver_warehouse(spark, data_dir))
+    return read_silver(silver_warehouse(spark, data_dir, strict=True))
 
 
 def silver_replace_files(spark: SparkSession, data_dir: str, cutoff: datetime = BACKFILL_END) -> DataFrame:

@@ -54,8 +54,8 @@ def try_cast_ages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def null_implausible_ages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed forms with null in place of an implausible age."""
-    return cleaning.null_outside_range(cast_ages(spark, data_dir), "age", *PLAUSIBLE_AGES)
+    """The messages of ``try_cast_ages`` with null in place of an implausible age."""
+    return cleaning.null_outside_range(try_cast_ages(spark, data_dir), "age", *PLAUSIBLE_AGES)
 
 
 def parse_booleans(spark: SparkSession, data_dir: str) -> DataFrame:

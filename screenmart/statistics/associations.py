@@ -12,7 +12,7 @@ from screenmart.functions.numbers import exact, sum_or_zero, wilson_interval
 from screenmart.functions.reshape import named_values, rows_of
 from screenmart.operators.joins import with_summary
 from screenmart.operators.rates import merge_tallies, with_empty_tally
-from screenmart.operators.subgroups import common_subgroups, described
+from screenmart.operators.subgroups import common_subgroups, described, without_rare_values
 from screenmart.plans.questions import Screenings, outcome_tally
 from screenmart.screening import FACTORS
 
@@ -108,7 +108,8 @@ def positive_subgroups(
     profiles = pinned(outcome_tally(screenings, FACTORS))
     all_rows, all_positives = merge_tallies(profiles, []).first()
     share, lift = Fraction(str(min_share)), Fraction(str(min_lift))
-    subgroups = common_subgroups(profiles, FACTORS, math.ceil(share * all_rows), max_conditions)
+    min_total = math.ceil(share * all_rows)
+    subgroups = common_subgroups(without_rare_values(profiles, FACTORS, min_total), FACTORS, min_total, max_conditions)
     observed, expected = exact("positives") * all_rows, exact("total") * all_positives
     return subgroups.where((expected > 0) & (observed * lift.denominator >= expected * lift.numerator)).select(
         described(FACTORS).alias("conditions"),

@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from screenmart.execution import pinned
 from screenmart.functions.dates import MICROS_PER_HOUR, micros_between, utc_date
 from screenmart.functions.text import as_boolean
+from screenmart.operators.history import superseded
 from screenmart.operators.joins import stack
 from screenmart.operators.rates import merge_tallies, tally, with_rate
-from screenmart.plans.incremental import upsert
 from screenmart.plans.submissions import VERSION, is_standing
 from screenmart.screening import OUTCOME, clean_forms, with_age_band
 from screenmart.sources.warehouse import Release, Warehouse
@@ -21,7 +22,7 @@ from screenmart.streaming.sinks import start_merging
 DAILY_RATES = "live.daily_rates"
 SET_ASIDE = "set_aside_messages"
 CURRENT_RATES = "live.current_rates"
-COUNTED = "counted_submissions"
+COUNTED = "counted_versions"
 QUALITY_ALERTS = "live.quality_alerts"
 
 
@@ -50,21 +51,22 @@ def start_daily_rates(
 def start_current_rates(warehouse: Warehouse, messages: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep the positive share by age band and gender, taking counts back on corrections and withdrawals.
 
-    A table remembers where each submission is counted. A batch rewrites some of its partitions, and the rates
-    move by the difference between their new and old rows.
+    An append-only table remembers the versions that were counted. A batch adds the versions that supersede them,
+    and the rates move by the difference.
     """
     groups = ["age_band", "gender"]
     versions = with_age_band(clean_forms(messages)).select("submission_id", *VERSION, "withdrawn", *groups, OUTCOME)
 
     def merge(release: Release, batch: DataFrame) -> None:
-        rewrite = upsert(release, COUNTED, batch, "submission_id", VERSION)
-        before, after = (tally(rows.where(is_standing()), groups, OUTCOME) for rows in rewrite)
-        taken_back = before.withColumns({name: -F.col(name) for name in ("total", "positives")})
-        stored = release.read_or_empty(release.group, after).select(after.columns)
-        summed = merge_tallies(stack([stored, after, taken_back]), groups)
+        moves = pinned(superseded(release.read_or_empty(COUNTED, batch), batch, "submission_id", VERSION))
+        release.append(COUNTED, moves.select("new.*"))
+        old, new = (tally(moves.select(side).where(is_standing()), groups, OUTCOME) for side in ("old.*", "new.*"))
+        taken_back = old.withColumns({name: -F.col(name) for name in ("total", "positives")})
+        stored = release.read_or_empty(release.group, new).select(new.columns)
+        summed = merge_tallies(stack([stored, new, taken_back]), groups)
         release.replace(release.group, with_rate(summed.where("total > 0")))
 
-    return start_merging(versions, warehouse, CURRENT_RATES, merge, every)
+    return start_merging(versions, warehouse, CURRENT_RATES, merge, every, cached=True)
 
 
 def start_quality_alerts(

@@ -6,12 +6,16 @@ from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module, resources
 
 import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 
 from screenmart import queries
 from screenmart.execution import map_concurrently
 from screenmart.queries.definitions import sql_definition
-from screenmart.queries.layers import gold_data_catalog, gold_star_build
+from screenmart.queries.layers import gold_data_catalog, gold_star_build, silver_clean
+from screenmart.queries.quality import quality_report
 from tests.comparing import assert_matches_sql, run_duckdb
+from tests.made_up import MALFORMED_AGES, screening, write_tables
 
 STATED_QUERIES = [
     function
@@ -55,6 +59,13 @@ def test_fact_has_the_right_keys_and_a_unique_id(spark, inputs):
     map_concurrently(spark, lambda each: check(*each), inputs)
 
 
+def test_a_malformed_age_fails_only_the_silver_job(spark, tmp_path):
+    folder = write_tables(tmp_path, {"screening_raw": [screening(age=age) for age in [*MALFORMED_AGES, "9" * 50]]})
+    compare(quality_report, spark, folder)
+    with pytest.raises((PySparkException, Py4JJavaError), match="Malformed int in column age"):
+        silver_clean(spark, folder)
+
+
 def test_data_catalog_documents_and_profiles_every_column(spark, awkward_tables):
     entries = {(row.table_name, row.column_name): row for row in gold_data_catalog(spark, awkward_tables).collect()}
     assert len(entries) == 17 + 4 + 3 + 3 + 4
