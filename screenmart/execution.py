@@ -46,10 +46,16 @@ def pinned(df: DataFrame) -> DataFrame:
 
 
 def partition_count(df: DataFrame) -> int:
-    """The number of partitions of a pinned table. Adaptive execution leaves a small one in just one."""
+    """The number of partitions of a file scan or a pinned table."""
     return df.rdd.getNumPartitions()
 
 
+def spread(scan: DataFrame) -> DataFrame:
+    """Deal the rows of a scan out to all cores if it is too small to occupy half of them. For costly row work."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if 2 * partition_count(scan) < cores else scan
+
+
 def collect_summary(df: DataFrame, max_rows: int) -> list[Row]:
     """Fetch an aggregate that is known to be small. If it isn't, fail rather than cut it short."""
     rows = df.take(max_rows + 1)

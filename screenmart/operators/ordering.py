@@ -70,7 +70,8 @@ class OrderedRows:
         """Combine an aggregate over the earlier rows of this slice with the same over earlier slices."""
         within_slice = Window.partitionBy("_slice", *columns(self.by)).orderBy("_index")
         before = within_slice.rowsBetween(Window.unboundedPreceding, -1)
-        rows = self.sliced.withColumns({name: aggregate(value).over(before) for name, value in values.items()})
+        slice_per_task = self.sliced.repartitionById(len(self.starts), F.col("_slice"))
+        rows = slice_per_task.withColumns({name: aggregate(value).over(before) for name, value in values.items()})
         if len(self.starts) == 1:
             return rows.withColumns({name: combine(column(name), F.lit(None)) for name in values})
 
@@ -101,6 +102,7 @@ def in_order(df: DataFrame, order_by: Order, by: Sequence[str] = ()) -> OrderedR
     in_slices = df.repartitionByRange(*order).sortWithinPartitions(*order)
     rows = pinned(in_slices.withColumn("_index", F.monotonically_increasing_id()))
     partition = F.shiftright("_index", _INDEX_BITS).cast("int")
+    # Adaptive execution leaves a small table in one partition, which needs no counting.
     if partition_count(rows) <= 1:
         return OrderedRows(rows.withColumn("_slice", partition), tuple(by), starts=[0])
 

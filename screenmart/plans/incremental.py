@@ -26,6 +26,8 @@ PROFILE = Dimension("profile_keys", "profile_id", ("country", "ethnicity", "age"
 # Runs of 2^20 neighbouring ids share a partition, so rows of about the same age are rewritten together.
 _ID_RUN_BITS = 20
 _ID_PARTITIONS = 256
+_FEW_PARTITIONS = 4
+# Timestamps have four-digit years.
 _MAX_MONTHS = 12 * 10_000
 
 
@@ -33,12 +35,19 @@ def _labels(df: DataFrame, partition: Column, at_most: int) -> set[int]:
     return {label for (label,) in collect_summary(df.select(partition).distinct(), at_most)}
 
 
+def _gathered(df: DataFrame, partition: Column) -> DataFrame:
+    """Bring each partition's rows together, to avoid a file per task and partition. A large one is split again."""
+    return df.withColumn("_label", partition).hint("rebalance", "_label").drop("_label")
+
+
 def upsert(release: Release, table: str, incoming: DataFrame, key: str, version: Sequence[str]) -> None:
     """Keep the highest version of each whole-number key, rewriting only the partitions with incoming keys."""
     partition = F.pmod(F.shiftright(key, _ID_RUN_BITS), F.lit(_ID_PARTITIONS))
     touched = _labels(incoming, partition, _ID_PARTITIONS)
-    stored = release.read_or_empty(table, incoming, touched)
-    release.append(table, latest(stored.unionByName(incoming), [key], version), partition, replacing=touched)
+    merged = latest(release.read_or_empty(table, incoming, touched).unionByName(incoming), [key], version)
+    if len(touched) > _FEW_PARTITIONS:
+        merged = _gathered(merged, partition)
+    release.append(table, merged, partition, replacing=touched)
 
 
 def _marked(rows: DataFrame, loads: DataFrame) -> DataFrame:
@@ -64,7 +73,7 @@ def replace_files(warehouse: Warehouse, bronze: DataFrame) -> None:
     if rewritten:
         survivors = _marked(release.read(partitions=rewritten), outdated).where("listed IS NULL").drop("listed")
         rows = rows.unionByName(survivors)
-    release.append(release.group, rows, month, replacing=rewritten)
+    release.append(release.group, _gathered(rows, month), month, replacing=rewritten)
     release.replace(DELIVERIES, files.selectExpr("source_file", "greatest(ingested_at, stored_at) AS ingested_at"))
     release.publish()
 

@@ -98,7 +98,8 @@ def _places(names: Sequence[str]) -> Column:
 
 
 def _is_malformed(text: Column) -> Column:
-    return ~text.isin("", *SENTINELS) & F.isnull(parsed(text, "int"))
+    """Most fields are an answer of 0 or 1, and listing these spares them the parsing."""
+    return ~text.isin("0", "1", "", *SENTINELS) & F.isnull(parsed(text, "int"))
 
 
 def check_lines(lines: DataFrame) -> DataFrame:

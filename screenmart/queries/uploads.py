@@ -2,24 +2,29 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from screenmart.execution import spread
 from screenmart.plans import uploads
 from screenmart.screening import LOAD
 from screenmart.sources.inputs import read_input
 from screenmart.sources.warehouse import Warehouse
 
 
+def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(read_input(spark, data_dir, "clinic_lines"))
+
+
 def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each file's columns with their safe names, clashes and inferred types."""
-    return uploads.infer_schemas(read_input(spark, data_dir, "clinic_lines"))
+    return uploads.infer_schemas(_lines(spark, data_dir))
 
 
 def clinic_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines that would break a strict load, each with its reason."""
-    return uploads.rejected_lines(uploads.check_lines(read_input(spark, data_dir, "clinic_lines")))
+    return uploads.rejected_lines(uploads.check_lines(_lines(spark, data_dir)))
 
 
 def clinic_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sound lines of all files as stored in one Bronze layout; the others are quarantined."""
     warehouse = Warehouse.scratch(spark)
-    uploads.ingest_uploads(warehouse, read_input(spark, data_dir, "clinic_lines"))
+    uploads.ingest_uploads(warehouse, _lines(spark, data_dir))
     return warehouse.open(uploads.UPLOADS).read(uploads.ACCEPTED).drop(*LOAD)

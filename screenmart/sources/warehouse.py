@@ -214,8 +214,6 @@ class Release:
         if partition is None:
             df.write.save(folder.path, self.warehouse.file_format)
             return {folder.path: None}
-        # Rebalancing avoids a file per task and partition, and still splits a large partition between tasks.
-        labelled = df.withColumn(_PARTITION, partition).hint("rebalance", _PARTITION)
-        labelled.write.save(folder.path, self.warehouse.file_format, partitionBy=_PARTITION)
+        df.withColumn(_PARTITION, partition).write.save(folder.path, self.warehouse.file_format, partitionBy=_PARTITION)
         names = [name for name in folder.names() if name.startswith(_PARTITION)]
         return {f"{folder.path}/{name}": int(name.split("=")[1]) for name in names} or {folder.path: None}
