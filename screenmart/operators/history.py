@@ -12,7 +12,7 @@ from screenmart.functions.names import column, columns
 from screenmart.functions.reshape import rows_of
 from screenmart.functions.text import names_where
 from screenmart.operators.cleaning import drop_missing
-from screenmart.operators.joins import broadcast_if_small
+from screenmart.operators.joins import rows_with_keys
 from screenmart.operators.ordering import first_per_group, in_order
 
 
@@ -24,13 +24,10 @@ def latest(df: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFra
 def superseded(known: DataFrame, incoming: DataFrame, key: str, version: Sequence[str]) -> DataFrame:
     """Each key whose highest version is among the incoming rows, with that row as ``new`` and the last as ``old``.
 
-    Only the known rows of incoming keys are shuffled. ``incoming`` is read several times, so cache or pin it.
+    ``incoming`` is pinned and has one row per key. Only the known rows of these keys are shuffled.
     """
-    keys = incoming.select(column(key))
-    lowest, highest = keys.agg(F.min(column(key)), F.max(column(key))).first()
-    in_range = known.where(column(key).between(F.lit(lowest), F.lit(highest)))
     row, rank = F.struct(columns(incoming.columns)), F.struct(columns(version))
-    rivals = in_range.join(broadcast_if_small(keys), key, "left_semi").withColumn("_known_rank", rank)
+    rivals = rows_with_keys(known, incoming, key).withColumn("_known_rank", rank)
     contests = rivals.unionByName(incoming, allowMissingColumns=True).groupBy(column(key))
     winners = contests.agg(F.max_by(row, "_known_rank").alias("old"), F.max_by(row, rank).alias("new"))
     return winners.where("old IS DISTINCT FROM new")

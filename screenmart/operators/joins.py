@@ -94,6 +94,17 @@ def with_summary(df: DataFrame, summary: DataFrame, by: Sequence[str] = ()) -> D
     return df.withColumns({f.name: F.lit(row[f.name]).cast(f.dataType) for f in summary.schema})
 
 
+def rows_with_keys(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows of a large stored table whose key occurs in a pinned one.
+
+    Files outside the range of the wanted keys are skipped, and if these keys fit, the table isn't shuffled.
+    """
+    keys = wanted.select(column(key))
+    lowest, highest = keys.agg(F.min(column(key)), F.max(column(key))).first()
+    in_range = table.where(column(key).between(F.lit(lowest), F.lit(highest)))
+    return in_range.join(broadcast_if_small(keys), key, "left_semi")
+
+
 def unseen_rows(df: DataFrame, known: DataFrame) -> DataFrame:
     """The distinct rows of ``df`` that ``known`` lacks. Unlike ``subtract``, this takes a single shuffle."""
     names = columns(df.columns)

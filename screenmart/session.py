@@ -4,8 +4,6 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -13,9 +11,6 @@ SETTINGS = {
     # Forms compress to about ten bytes a row, so Spark's default splits would hold too many rows each.
     "spark.sql.files.maxPartitionBytes": "32m",
     "spark.sql.files.openCostInBytes": "256k",
-    # Keeps the streams' seen message ids on disk instead of on the heap, and saves only what a batch changed.
-    "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Lets Spark remove a checkpoint once no DataFrame uses it, which matters to long-running streams.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a call site for every Column operation costs more than planning the wide projections does.

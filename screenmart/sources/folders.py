@@ -25,6 +25,11 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._files.listStatus(self._location))
 
+    def last_name(self, pattern: str) -> str | None:
+        """The name that sorts last among those that match a glob pattern."""
+        matches = self._files.globStatus(self._child(pattern))
+        return matches[len(matches) - 1].getPath().getName() if matches else None
+
     def has(self, name: str) -> bool:
         """Whether it holds a file or folder of that name."""
         return self._files.exists(self._child(name))

@@ -48,12 +48,12 @@ class Warehouse:
         """The latest release of the group ``layer.group``; an empty one if none has been published."""
         layer, group = name.split(".")
         history = self.root / f"{layer}/{_RELEASES}/{group}"
-        numbers = [int(file.removesuffix(".json")) for file in history.names() if file.endswith(".json")]
-        if not numbers:
+        newest = history.last_name("*.json")
+        if newest is None:
             return Release(self, name, history)
-        content = json.loads(history.read_text(f"{max(numbers)}.json"))
+        content = json.loads(history.read_text(newest))
         tables = {table: TableFiles(**files) for table, files in content["tables"].items()}
-        return Release(self, name, history, max(numbers), tables, content["notes"])
+        return Release(self, name, history, int(newest.removesuffix(".json")), tables, content["notes"])
 
     def write_table(self, name: str, df: DataFrame, **notes: object) -> DataFrame:
         """Create or replace the table ``layer.table``, rows and schema, and return its stored rows."""
@@ -177,7 +177,7 @@ class Release:
     def commit(self, **notes: object) -> None:
         """Make this the group's latest state. Fails if another job has done so since it was opened."""
         content = {"tables": {table: asdict(files) for table, files in self.tables.items()}, "notes": notes}
-        self.history.create_text(f"{self.number + 1}.json", json.dumps(content))
+        self.history.create_text(f"{self.number + 1:010}.json", json.dumps(content))
         self.number, self.notes = self.number + 1, notes
 
     def publish(self, **notes: object) -> None:

@@ -1,19 +1,23 @@
 """Live figures from the app's stream of messages.
 
-Whether a message is late follows from its own timestamps, not from its place in the stream, and none may be
-dropped. So there is no watermark: the state holds one id per message, spread evenly over the state partitions.
+A copy or a correction may come at any time and none may be dropped, so no watermark could bound a state store.
+Streaming ``dropDuplicates`` would also send all copies of a message to one task. Instead, each monitor appends
+what it has counted to a narrow table, and looks up only the keys of the batch in it.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from screenmart.execution import pinned
 from screenmart.functions.dates import MICROS_PER_HOUR, micros_between, utc_date
 from screenmart.functions.text import as_boolean
-from screenmart.operators.history import superseded
-from screenmart.operators.joins import stack
-from screenmart.operators.rates import merge_tallies, tally, with_rate
+from screenmart.operators.cleaning import deduplicate, drop_missing
+from screenmart.operators.history import latest, superseded
+from screenmart.operators.joins import rows_with_keys
+from screenmart.operators.rates import tally, with_rate
 from screenmart.plans.submissions import VERSION, is_standing
 from screenmart.screening import OUTCOME, clean_forms, with_age_band
 from screenmart.sources.warehouse import Release, Warehouse
@@ -22,69 +26,83 @@ from screenmart.streaming.sinks import start_merging
 DAILY_RATES = "live.daily_rates"
 SET_ASIDE = "set_aside_messages"
 CURRENT_RATES = "live.current_rates"
-COUNTED = "counted_versions"
+COUNTED_VERSIONS = "current_rates_versions"
 QUALITY_ALERTS = "live.quality_alerts"
 
 
+def _first_deliveries(release: Release, batch: DataFrame) -> DataFrame:
+    """The batch's messages that no earlier batch held, each once. They count as seen from now on."""
+    ledger, fresh = f"{release.group}_seen", pinned(deduplicate(batch))
+    if ledger in release.tables:
+        seen = rows_with_keys(release.read(ledger), fresh, "message_id")
+        fresh = pinned(fresh.join(seen, "message_id", "left_anti"))
+    release.append(ledger, fresh.select("message_id"))
+    return fresh
+
+
+def _counts(conditions: Mapping[str, Column]) -> list[Column]:
+    return [F.count_if(condition).alias(name) for name, condition in conditions.items()]
+
+
+def _added_to_stored(release: Release, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The group's stored counts plus the changes, whose columns are the keys and the counts."""
+    stored = release.read_or_empty(release.group, changes).select(changes.columns)
+    sums = [F.sum(name).alias(name) for name in changes.columns if name not in keys]
+    return stored.unionByName(changes).groupBy(*keys).agg(*sums)
+
+
 def start_daily_rates(
     warehouse: Warehouse, messages: DataFrame, every: str | None = None, late_hours: int = 168
 ) -> StreamingQuery:
-    """Count first-time screenings by the UTC day of the test. Late and undated messages go to a side table."""
+    """Count first-time screenings by the UTC day of the test. Late and undated messages go to a side table.
+
+    Whether a message is late follows from its own two times, not from its place in the stream.
+    """
     is_late = micros_between("taken_at", "received_at") > late_hours * MICROS_PER_HOUR
-    firsts = messages.where((F.col("revision") == 1) & is_standing()).dropDuplicates(["message_id"])
-    sorted_out = firsts.withColumn("set_aside", F.when(F.isnull("taken_at"), "undated").when(is_late, "late"))
-    on_time = F.isnull("set_aside")
-    counts = {"total": on_time, "positives": on_time & as_boolean("class_asd"), "n_late": ~on_time}
+    reason = F.when(F.isnull("taken_at"), "undated").when(is_late, "late")
+    counts = _counts({"total": ~is_late, "positives": ~is_late & as_boolean("class_asd"), "n_late": is_late})
 
     def merge(release: Release, batch: DataFrame) -> None:
-        release.append(SET_ASIDE, batch.where(~on_time))
-        days = batch.where(F.isnotnull("taken_at")).groupBy(utc_date("taken_at").alias("calendar_date"))
-        added = days.agg(*[F.count_if(counted).alias(name) for name, counted in counts.items()])
-        stored = release.read_or_empty(release.group, added).select(added.columns)
-        summed = stack([stored, added]).groupBy("calendar_date").agg(*[F.sum(name).alias(name) for name in counts])
-        figures = with_rate(summed).select("calendar_date", "total", "positives", "pct_positive", "n_late")
-        release.replace(release.group, figures)
+        fresh = _first_deliveries(release, batch)
+        release.append(SET_ASIDE, drop_missing(fresh.withColumn("set_aside", reason), ["set_aside"]))
+        days = drop_missing(fresh, ["taken_at"]).groupBy(utc_date("taken_at").alias("calendar_date")).agg(*counts)
+        figures = with_rate(_added_to_stored(release, days, ["calendar_date"]))
+        release.replace(release.group, figures.select("calendar_date", "total", "positives", "pct_positive", "n_late"))
 
-    return start_merging(sorted_out, warehouse, DAILY_RATES, merge, every, cached=True)
+    firsts = messages.where((F.col("revision") == 1) & is_standing())
+    return start_merging(firsts, warehouse, DAILY_RATES, merge, every)
 
 
 def start_current_rates(warehouse: Warehouse, messages: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Keep the positive share by age band and gender, taking counts back on corrections and withdrawals.
-
-    An append-only table remembers the versions that were counted. A batch adds the versions that supersede them,
-    and the rates move by the difference.
-    """
+    """Keep the positive share by age band and gender, taking counts back on corrections and withdrawals."""
     groups = ["age_band", "gender"]
-    versions = with_age_band(clean_forms(messages)).select("submission_id", *VERSION, "withdrawn", *groups, OUTCOME)
 
     def merge(release: Release, batch: DataFrame) -> None:
-        moves = pinned(superseded(release.read_or_empty(COUNTED, batch), batch, "submission_id", VERSION))
-        release.append(COUNTED, moves.select("new.*"))
+        incoming = pinned(latest(batch, ["submission_id"], VERSION))
+        counted = release.read_or_empty(COUNTED_VERSIONS, incoming)
+        moves = pinned(superseded(counted, incoming, "submission_id", VERSION))
+        release.append(COUNTED_VERSIONS, moves.select("new.*"))
         old, new = (tally(moves.select(side).where(is_standing()), groups, OUTCOME) for side in ("old.*", "new.*"))
-        taken_back = old.withColumns({name: -F.col(name) for name in ("total", "positives")})
-        stored = release.read_or_empty(release.group, new).select(new.columns)
-        summed = merge_tallies(stack([stored, new, taken_back]), groups)
-        release.replace(release.group, with_rate(summed.where("total > 0")))
+        changes = new.unionByName(old.withColumns({name: -F.col(name) for name in ("total", "positives")}))
+        release.replace(release.group, with_rate(_added_to_stored(release, changes, groups).where("total > 0")))
 
-    return start_merging(versions, warehouse, CURRENT_RATES, merge, every, cached=True)
+    versions = with_age_band(clean_forms(messages)).select("submission_id", *VERSION, "withdrawn", *groups, OUTCOME)
+    return start_merging(versions, warehouse, CURRENT_RATES, merge, every)
 
 
 def start_quality_alerts(
     warehouse: Warehouse, messages: DataFrame, every: str | None = None, max_faulty_share: float = 0.1
 ) -> StreamingQuery:
     """Count faulty forms in the seven days from each UTC midnight, and alert where their share is too high."""
-    faults = clean_forms(messages.where(is_standing())).select(
-        "message_id", "received_at", F.isnull("age").alias("no_age"), "score_mismatch"
-    )
-    weeks = faults.dropDuplicates(["message_id"]).groupBy(F.window("received_at", "7 days", "1 day")).agg(
-        F.count("*").alias("n_messages"),
-        F.count_if("no_age").alias("no_age"),
-        F.count_if("score_mismatch").alias("score_mismatches"),
-        F.count_if(F.col("no_age") | F.col("score_mismatch")).alias("n_faulty"),
-    )
+    no_age, mismatch = F.isnull("age"), F.col("score_mismatch")
+    faults = _counts({"no_age": no_age, "score_mismatches": mismatch, "n_faulty": no_age | mismatch})
+    week_start = F.window("received_at", "7 days", "1 day")["start"]
     alert = F.try_divide("n_faulty", "n_messages") > max_faulty_share
-    alerts = weeks.select(F.col("window.start").alias("window_start"), "*", alert.alias("alert")).drop("window")
-    # There is one window per calendar day, so each batch can hand over all of them.
-    return start_merging(
-        alerts, warehouse, QUALITY_ALERTS, lambda release, rows: release.replace(release.group, rows), every, "complete"
-    )
+
+    def merge(release: Release, batch: DataFrame) -> None:
+        in_weeks = _first_deliveries(release, batch).withColumn("window_start", week_start)
+        weeks = in_weeks.groupBy("window_start").agg(F.count("*").alias("n_messages"), *faults)
+        release.replace(release.group, _added_to_stored(release, weeks, ["window_start"]).withColumn("alert", alert))
+
+    forms = clean_forms(messages.where(is_standing())).select("message_id", "received_at", "age", "score_mismatch")
+    return start_merging(forms, warehouse, QUALITY_ALERTS, merge, every)
