@@ -9,14 +9,17 @@ from importlib import import_module
 from pyspark.sql import DataFrame, SparkSession
 
 from screenmart.plans.gold import export_wide
+from screenmart.plans.incremental import replace_files
 from screenmart.plans.refresh import REPORTS, STAGES, refresh, table_counts
+from screenmart.plans.submissions import merge_messages
 from screenmart.plans.uploads import ingest_uploads
 from screenmart.session import build_session
 from screenmart.sources.csv_files import read_lines
-from screenmart.sources.inputs import stream_input
+from screenmart.sources.inputs import input_schema, stream_input
 from screenmart.sources.warehouse import Warehouse
 from screenmart.streaming import layers, monitors
 
+UPDATES = {"files": (replace_files, "screening_raw"), "submissions": (merge_messages, "submissions")}
 LAYER_STREAMS = {"silver": layers.start_silver, "gold": layers.start_gold}
 MONITOR_STREAMS = {
     "daily-rates": monitors.start_daily_rates,
@@ -53,6 +56,12 @@ def _uploads(spark: SparkSession, args: argparse.Namespace) -> None:
     ingest_uploads(_warehouse(spark, args), read_lines(spark, args.input), args.at)
 
 
+def _update(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge new Parquet rows into a stored table: whole loads of screenings, or messages from the app."""
+    merge, table = UPDATES[args.job]
+    merge(_warehouse(spark, args), spark.read.schema(input_schema(table)).parquet(args.input))
+
+
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Feed a layer or a live figure from arriving files."""
     warehouse, options = _warehouse(spark, args), {"maxBytesPerTrigger": args.batch_bytes}
@@ -123,6 +132,9 @@ def _parser() -> argparse.ArgumentParser:
     refreshing.add_argument("--stages", nargs="+", choices=STAGES, default=STAGES, help="run only these")
     refreshing.add_argument("--reproducible", action="store_true", help="number the screenings the same every time")
     command("uploads", _uploads, loading, stored)
+    updating = command("update", _update, stored)
+    updating.add_argument("job", choices=UPDATES)
+    updating.add_argument("--input", required=True, help="the Parquet file or folder with this run's rows")
     streaming = command("stream", _stream, stored)
     streaming.add_argument("job", choices=["bronze", *LAYER_STREAMS, *MONITOR_STREAMS])
     streaming.add_argument("--input", help="the folder to watch; silver and gold otherwise follow the bronze stream")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from screenmart.execution import collect_summary, summary_table
+from screenmart.functions.reshape import named_values
 from screenmart.operators.rates import merge_tallies
 from screenmart.plans.questions import Screenings, outcome_tally
 
@@ -54,3 +55,19 @@ def raking_weights(
         [(*(cell[name] for name in (*MARGINS, "total", "positives")), weight) for cell, weight in zip(cells, weights)],
         "age_band string, gender string, region_name string, total bigint, positives bigint, weight double",
     )
+
+
+def weighted_rates(weights: DataFrame) -> DataFrame:
+    """The positive rate with and without ``raking_weights``, for each category and under ``overall`` for everyone.
+
+    ``effective_n`` is the number of unweighted screenings that would be as precise (Kish 1965).
+    """
+    categories = named_values(["overall", *MARGINS], "factor", "category")
+    cells = weights.withColumn("overall", F.lit("everyone")).select("*", categories)
+    total, positives, weight = map(F.col, ("total", "positives", "weight"))
+    return cells.groupBy("factor", "category").agg(
+        F.sum(total).alias("total"),
+        (F.sum(positives) / F.sum(total)).alias("rate"),
+        (F.sum(weight * positives) / F.sum(weight * total)).alias("weighted_rate"),
+        (F.sum(weight * total) ** 2 / F.sum(weight**2 * total)).alias("effective_n"),
+    )

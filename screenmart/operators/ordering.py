@@ -33,6 +33,7 @@ class OrderedRows:
     sliced: DataFrame
     by: Sequence[str]
     starts: Sequence[int]
+    windowed: bool = False
 
     @property
     def rows(self) -> DataFrame:
@@ -49,14 +50,12 @@ class OrderedRows:
 
     def sum_before(self, values: Mapping[str, Column]) -> "OrderedRows":
         """Add, under each name, the sum of its value over the group's earlier rows."""
-        sums = self._aggregate_before(values, F.sum, lambda here, earlier: F.zeroifnull(here) + F.zeroifnull(earlier))
-        return replace(self, sliced=sums)
+        return self._aggregate_before(values, F.sum, lambda here, earlier: F.zeroifnull(here) + F.zeroifnull(earlier))
 
     def last_before(self, name: str, value: Column) -> "OrderedRows":
         """Add the last non-null value among the group's earlier rows."""
         placed = F.when(value.isNotNull(), F.struct("_slice", "_index", value.alias("value")))
-        found = self._aggregate_before({name: placed}, F.max, lambda here, earlier: F.coalesce(here, earlier)["value"])
-        return replace(self, sliced=found)
+        return self._aggregate_before({name: placed}, F.max, lambda here, earlier: F.coalesce(here, earlier)["value"])
 
     def _place(self) -> Column:
         return _pick(self.starts, "_slice") + F.col("_index")
@@ -66,20 +65,22 @@ class OrderedRows:
         values: Mapping[str, Column],
         aggregate: Callable[[Column], Column],
         combine: Callable[[Column, Column], Column],
-    ) -> DataFrame:
+    ) -> "OrderedRows":
         """Combine an aggregate over the earlier rows of this slice with the same over earlier slices."""
         within_slice = Window.partitionBy("_slice", *columns(self.by)).orderBy("_index")
         before = within_slice.rowsBetween(Window.unboundedPreceding, -1)
-        slice_per_task = self.sliced.repartitionById(len(self.starts), F.col("_slice"))
-        rows = slice_per_task.withColumns({name: aggregate(value).over(before) for name, value in values.items()})
-        if len(self.starts) == 1:
-            return rows.withColumns({name: combine(column(name), F.lit(None)) for name in values})
+        # Left to itself, the window would hash several slices into one task and none into others.
+        rows = self.sliced if self.windowed else self.sliced.repartitionById(len(self.starts), F.col("_slice"))
+        rows = rows.withColumns({name: aggregate(value).over(before) for name, value in values.items()})
 
         carried = {f"_carried_{index}": value for index, value in enumerate(values.values())}
-        # There is at most one carried row per slice, however large the table is.
-        rows = null_safe_join(rows, F.broadcast(self._carry(carried, aggregate)), ["_slice", *self.by], "left")
+        if len(self.starts) == 1:
+            rows = rows.withColumns(dict.fromkeys(carried, F.lit(None)))
+        else:
+            # There is at most one carried row per slice, however large the table is.
+            rows = null_safe_join(rows, F.broadcast(self._carry(carried, aggregate)), ["_slice", *self.by], "left")
         combined = {name: combine(column(name), F.col(carry)) for name, carry in zip(values, carried)}
-        return rows.withColumns(combined).drop(*carried)
+        return replace(self, sliced=rows.withColumns(combined).drop(*carried), windowed=True)
 
     def _carry(self, values: Mapping[str, Column], aggregate: Callable[[Column], Column]) -> DataFrame:
         """What each slice inherits. Only the last group of a slice can go on in the next one."""

@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from screenmart.execution import pinned
+from screenmart.functions.numbers import sum_or_zero
 from screenmart.operators.cleaning import row_sum
 from screenmart.operators.joins import with_summary
 from screenmart.operators.matching import repeated_groups
 from screenmart.operators.ordering import in_order
 from screenmart.operators.profiling import dedup_audit
-from screenmart.screening import LOAD, RAW_COLUMNS, SCORES, clean_forms
+from screenmart.screening import CLEAN_COLUMNS, LOAD, RAW_COLUMNS, SCORES, clean_forms
 
 
 def load_scorecard(bronze: DataFrame) -> DataFrame:
@@ -43,3 +44,25 @@ def resent_loads(bronze: DataFrame) -> DataFrame:
         F.col("original.ingested_at").alias("first_ingested_at"),
         "n_rows",
     )
+
+
+def load_overlap(silver: DataFrame) -> DataFrame:
+    """Per load, its clean rows that an earlier load brought first, and the load that brought most of those.
+
+    This finds files that were sent again in part or with corrections. Different people can give equal rows too,
+    so it is a high ``main_rows`` that tells. A row is only set against its first load, so no loads are paired up.
+    ``silver`` is read twice, and should be stored or pinned.
+    """
+    load = F.struct(*LOAD)
+    forms = silver.groupBy(*CLEAN_COLUMNS).agg(F.min(load).alias("origin"), F.count("*").alias("loads"))
+    traced = with_summary(silver, forms.where("loads > 1"), CLEAN_COLUMNS)
+    origins = traced.groupBy(*LOAD, F.when(F.col("origin") != load, F.col("origin")).alias("origin")).count()
+    repeated = F.when(F.isnotnull("origin"), F.col("count"))
+    main = F.min_by("origin", F.when(F.isnotnull("origin"), F.struct(-F.col("count"), "origin")))
+    return origins.groupBy("source_file", "ingested_at").agg(
+        F.sum("count").alias("clean_rows"),
+        sum_or_zero(repeated).alias("repeated_rows"),
+        main["source_file"].alias("main_file"),
+        main["ingested_at"].alias("main_ingested_at"),
+        F.max(repeated).alias("main_rows"),
+    )

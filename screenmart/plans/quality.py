@@ -13,7 +13,16 @@ from screenmart.operators.joins import stack
 from screenmart.operators.outliers import box_stats
 from screenmart.operators.rates import with_empty_tally
 from screenmart.plans.questions import scores_and_rates
-from screenmart.screening import CLEAN_NAMES, CLEANING, LOAD, PLAUSIBLE_AGES, RAW_CATEGORIES, RAW_TEXT
+from screenmart.screening import (
+    ANSWERS,
+    CLEAN_NAMES,
+    CLEANING,
+    ITEM_NUMBERS,
+    LOAD,
+    PLAUSIBLE_AGES,
+    RAW_CATEGORIES,
+    RAW_TEXT,
+)
 
 # The raw columns in which forms are known to use the marker for a missing value.
 MARKED_COLUMNS = ("age", "ethnicity", "relation")
@@ -113,6 +122,14 @@ def missing_patterns(silver: DataFrame) -> DataFrame:
     return patterns.select("missing_columns", "total", "avg_score", "pct_positive")
 
 
+def form_breakoff(silver: DataFrame) -> DataFrame:
+    """Screenings by the last question that was answered (0 for none) and by how many before it were skipped."""
+    answered = [F.isnotnull(answer).cast("int") for answer in ANSWERS]
+    last = F.greatest(*[number * given for number, given in zip(ITEM_NUMBERS, answered)])
+    progress = silver.withColumns({"last_answered": last, "skipped": last - sum(answered)})
+    return scores_and_rates(progress, ["last_answered", "skipped"])
+
+
 def cleaning_change_audit(bronze: DataFrame) -> DataFrame:
     """Per raw text column, how many values cleaning keeps, rewrites or turns to null, and why."""
     cleaned = clean_values(bronze.selectExpr("*", *[f"{name} AS raw_{name}" for name in RAW_TEXT]), CLEANING)

@@ -16,6 +16,11 @@ def raking_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return raking.raking_weights(clean_screenings(spark, data_dir), countries, census)
 
 
+def weighted_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The positive rates before and after those weights, and the precision that weighting leaves."""
+    return raking.weighted_rates(raking_weights(spark, data_dir))
+
+
 def adjusted_odds_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each factor's odds ratio while the others are held fixed."""
     return odds.adjusted_odds_ratios(clean_screenings(spark, data_dir))

@@ -78,6 +78,11 @@ def missing_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.missing_patterns(clean_screenings(spark, data_dir))
 
 
+def form_breakoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where forms break off, and how those screenings score."""
+    return quality.form_breakoff(clean_screenings(spark, data_dir))
+
+
 def cleaning_change_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """What cleaning does to the values of each text column."""
     return quality.cleaning_change_audit(raw_screenings(spark, data_dir))
@@ -98,6 +103,11 @@ def resent_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     return loads.resent_loads(raw_screenings(spark, data_dir))
 
 
+def load_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each load had come before, and mostly in which load."""
+    return loads.load_overlap(read_silver(silver_warehouse(spark, data_dir)))
+
+
 def canonicalize_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the clean rows with standard spellings, and show what each value became."""
     aliases = read_input(spark, data_dir, "category_aliases")

@@ -11,6 +11,8 @@ SETTINGS = {
     # Forms compress to about ten bytes a row, so Spark's default splits would hold too many rows each.
     "spark.sql.files.maxPartitionBytes": "32m",
     "spark.sql.files.openCostInBytes": "256k",
+    # Spark's default for timestamps has no statistics, so filters on time couldn't skip any file.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Lets Spark remove a checkpoint once no DataFrame uses it, which matters to long-running streams.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a call site for every Column operation costs more than planning the wide projections does.

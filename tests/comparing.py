@@ -23,31 +23,24 @@ def run_duckdb(statement: str, data_dir: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
-def _sorted_rows(table: pa.Table) -> list[tuple]:
-    def order(row: tuple) -> tuple:
-        exact = [repr(value) for value in row if not isinstance(value, float)]
-        return exact, [repr(value) for value in row if isinstance(value, float)]
-
-    def plain(column: pa.ChunkedArray) -> list:
-        return (column.cast(pa.int64()) if pa.types.is_timestamp(column.type) else column).to_pylist()
-
-    return sorted(zip(*map(plain, table.columns)), key=order)
-
-
-def _close(left: object, right: object) -> bool:
-    if isinstance(left, float) and isinstance(right, float):
-        return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-12) or (math.isnan(left) and math.isnan(right))
-    return left == right
-
-
 def _layout(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type).split("[")[0]) for field in table.schema]
 
 
+def _in_order(table: pa.Table) -> pa.Table:
+    """Sorted by the exact columns first, so that tiny differences in the others can't change the order."""
+    fields = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
+    return table.sort_by([(field.name, "ascending") for field in fields])
+
+
 def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None:
     """The same columns and types, and the same rows equally often in any order."""
-    actual, expected = result.toArrow(), run_duckdb(statement, data_dir)
+    actual, expected = _in_order(result.toArrow()), _in_order(run_duckdb(statement, data_dir))
     assert _layout(actual) == _layout(expected), f"{_layout(actual)} != {_layout(expected)}"
-    assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows, expected {expected.num_rows}"
-    for found, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
-        assert found == wanted or all(map(_close, found, wanted)), f"{found} != {wanted}"
+    assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows in {data_dir}, expected {expected.num_rows}"
+    for name in actual.column_names:
+        if not actual[name].equals(expected[name]):
+            for found, wanted in zip(actual[name].to_pylist(), expected[name].to_pylist()):
+                inexact = isinstance(found, float) and isinstance(wanted, float)
+                agree = math.isclose(found, wanted, rel_tol=1e-9, abs_tol=1e-12) if inexact else found == wanted
+                assert agree, f"{name} is {found!r} in {data_dir}, expected {wanted!r}"

@@ -32,8 +32,8 @@ MISSING = [None, "?", " ? ", "'?'", "", "'", "''"]
 WHOLE_AGES = [None, "?", " ? ", "14", "15", " 24 ", "025", "+34", "35", "44", "54", "55", "100", "101", "-1", "1999"]
 MALFORMED_AGES = ["27.0", "thirty", "２５", "2e1", "25\t", "", "99999999999"]
 YES_NO = ["yes", "no"] * 6 + ["Y", "n", "1", "0", "NO", " yes", "true", *MISSING[:3]]
-COUNTRIES = ["Norland"] * 12 + ["'Süd Mark'", "Süd Mark", "Süd Mark", "NORLAND", "Nrland", "Norland\xa0", "Oz"]
-COUNTRIES += ["O", "Isle, Free", 'The "Cape"', "back\\slash", "￮", "\U0001f3dd", "long " * 600, *MISSING]
+COUNTRIES = ["Norland"] * 12 + ["'Süd Mark'", "Süd Mark", "Su\u0308d Mark", "NORLAND", "Nrland", "Norland\xa0", "Oz"]
+COUNTRIES += ["O", "Isle, Free", 'The "Cape"', "back\\slash", "\uffee", "\U0001f3dd", "long " * 600, *MISSING]
 FILE_NAMES = ["big.csv"] * 4 + ["a b+c%20.csv", "Zoë=1.csv", "_draft.csv", "?", "B.csv", "b.csv"]
 
 

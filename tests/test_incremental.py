@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from screenmart.cli import main
 from screenmart.plans.incremental import LATEST_FILES, PROFILE_KEYS, extend_key_map, replace_files
 from screenmart.plans.silver import to_silver
 from screenmart.plans.spellings import standardize
@@ -65,10 +66,12 @@ def test_stored_keys_survive_stops_repeats_and_earlier_sorting_profiles(spark, w
     assert sorted(keys.collect()) == [(1, "M", 1), (2, "Z", 1), (3, None, 2), (4, "A", 2)]
 
 
-def test_messages_may_come_in_any_split_and_again(spark, warehouse, awkward_tables):
+def test_messages_may_come_in_any_split_and_again(spark, warehouse, awkward_tables, tmp_path):
     messages = read_input(spark, awkward_tables, "submissions")
-    for revision in (3, 1, 2, 1):
+    for revision in (3, 1, 2):
         merge_messages(warehouse, messages.where(F.col("revision") == revision))
+    messages.where("revision = 1").write.parquet(again := str(tmp_path / "again"))
+    main(["update", "submissions", "--input", again, "--target", warehouse.root.path, "--prefix", "again_"], spark)
     assert_matches_sql(read_submissions(warehouse), sql_definition("submissions_upsert"), awkward_tables)
 
 

@@ -54,6 +54,12 @@ def test_raking_equals_weighting_row_by_row(spark, tables):
     expected = {key: pytest.approx(values, rel=1e-6) for key, *values in cells.itertuples()}
     assert {row[:3]: row[3:] for row in models.raking_weights(spark, tables).collect()} == expected
 
+    rates = {row[:2]: row[2:] for row in models.weighted_rates(spark, tables).collect()}
+    for key, group in {("overall", "everyone"): people, ("gender", "f"): people[people.gender == "f"]}.items():
+        weighted = np.average(group.yes, weights=group.weight)
+        effective_n = group.weight.sum() ** 2 / (group.weight**2).sum()
+        assert rates[key] == pytest.approx((len(group), group.yes.mean(), weighted, effective_n))
+
 
 def test_odds_ratios_maximise_the_penalised_likelihood(spark, tables):
     known = expand("FROM {{silver_clean}} WHERE age IS NOT NULL AND is_positive IS NOT NULL")

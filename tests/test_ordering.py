@@ -15,7 +15,7 @@ SCHEMA = "team string, step int, amount int"
 @pytest.fixture(scope="module")
 def rows():
     chance = random.Random(3)
-    teams = ["big"] * 12 + [None, None, "", "a", "b", "\U0001f3dd", "￮"]
+    teams = ["big"] * 12 + [None, None, "", "a", "b", "\U0001f3dd", "\uffee"]
     amounts = [None] * 30 + [1, 5]
     return [(chance.choice(teams), step, chance.choice(amounts)) for step in chance.sample(range(999), 400)]
 

@@ -52,9 +52,9 @@ def test_bronze_takes_each_file_once_and_silver_follows_it(warehouse, tmp_path):
     assert bag(read_silver(warehouse).select("source_file", "a2")) == {("a.csv", 1): 1, ("b.csv", 1): 1}
 
 
-@pytest.mark.parametrize("listed_times", [1_000, 1], ids=["by time", "by span"])
-def test_silver_drops_late_copies_only(warehouse, feed, monkeypatch, listed_times):
-    monkeypatch.setattr(layers, "_LISTED_TIMES", listed_times)
+@pytest.mark.parametrize("listed_files", [1_000, 1], ids=["by name", "by span"])
+def test_silver_drops_late_copies_only(warehouse, feed, monkeypatch, listed_files):
+    monkeypatch.setattr(layers, "_LISTED_FILES", listed_files)
     feed(layers.start_silver, "screening_raw", [screening(age="thirty"), screening(day=900)], BEFORE_PUBLISHING)
     late = [screening(age="?"), screening(age="40"), screening(day=-900), screening("b.csv", age=None)]
     feed(layers.start_silver, "screening_raw", late, AFTER_PUBLISHING)
