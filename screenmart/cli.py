@@ -47,8 +47,8 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     _deliver(table_counts(warehouse))
     if "reports" in args.stages:
         reports = warehouse.open(REPORTS)
-        for name in sorted(reports.tables):
-            _deliver(reports.read(name))
+        for report in map(reports.read, sorted(reports.tables)):
+            _deliver(report.orderBy(report.columns))
 
 
 def _uploads(spark: SparkSession, args: argparse.Namespace) -> None:

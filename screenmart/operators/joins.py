@@ -44,15 +44,11 @@ def fits_broadcast(table: DataFrame) -> bool:
     return table.agg(size).first()[0] <= limit
 
 
-def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """The table, marked for broadcast only if it is measured to fit."""
-    return F.broadcast(table) if fits_broadcast(table) else table
-
-
 def _hot_entries(df: DataFrame, table: DataFrame, on: Sequence[str], hot_keys: int) -> DataFrame:
     frequencies = df.groupBy(columns(on)).agg(F.count("*").alias("_rows"))
     hottest = frequencies.orderBy(F.desc("_rows"), *columns(on)).limit(hot_keys).drop("_rows")
-    return broadcast_if_small(pinned(null_safe_join(hottest, table, on, "left")))
+    entries = pinned(null_safe_join(hottest, table, on, "left"))
+    return F.broadcast(entries) if fits_broadcast(entries) else entries
 
 
 def lookup_each(
@@ -94,15 +90,20 @@ def with_summary(df: DataFrame, summary: DataFrame, by: Sequence[str] = ()) -> D
     return df.withColumns({f.name: F.lit(row[f.name]).cast(f.dataType) for f in summary.schema})
 
 
+def keep_listed(df: DataFrame, keys: DataFrame, listed: bool = True) -> DataFrame:
+    """A semi join, or with ``listed=False`` an anti join, on all columns of ``keys``, done as a ``lookup``."""
+    marked = lookup(df, keys.withColumn("_listed", F.lit(True)), keys.columns)
+    return marked.where(F.isnotnull("_listed") if listed else F.isnull("_listed")).drop("_listed")
+
+
 def rows_with_keys(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """The rows of a large stored table whose key occurs in a pinned one.
+    """The rows of a large stored table whose key occurs in a pinned one, which has one row per key.
 
     Files outside the range of the wanted keys are skipped, and if these keys fit, the table isn't shuffled.
     """
-    keys = wanted.select(column(key))
-    lowest, highest = keys.agg(F.min(column(key)), F.max(column(key))).first()
+    lowest, highest = wanted.agg(F.min(column(key)), F.max(column(key))).first()
     in_range = table.where(column(key).between(F.lit(lowest), F.lit(highest)))
-    return in_range.join(broadcast_if_small(keys), key, "left_semi")
+    return keep_listed(in_range, wanted.select(column(key)))
 
 
 def unseen_rows(df: DataFrame, known: DataFrame) -> DataFrame:

@@ -25,6 +25,8 @@ KEY_ORDER = (*LOAD, *CLEAN_COLUMNS)
 
 
 def _write_dimensions(release: Release, rows: DataFrame, spec: StarSpec) -> None:
+    """Begin the release afresh with new dimensions, as no old fact fits them."""
+    release.tables.clear()
     map_concurrently(
         rows.sparkSession, lambda each: release.replace(each.name, build_dimension(rows, each)), spec.dimensions
     )
@@ -43,7 +45,6 @@ def read_star(release: Release, spec: StarSpec = STAR) -> Star:
 def publish_star(warehouse: Warehouse, rows: DataFrame, spec: StarSpec = STAR, name: str = GOLD) -> Star:
     """Replace a stored star from any wide table in one go."""
     release = warehouse.open(name)
-    release.tables.clear()
     _write_dimensions(release, rows, spec)
     release.replace(spec.fact, build_fact(rows, spec, read_dimensions(release, spec)))
     release.publish()
@@ -51,9 +52,10 @@ def publish_star(warehouse: Warehouse, rows: DataFrame, spec: StarSpec = STAR, n
 
 
 def stage_dimensions(warehouse: Warehouse) -> None:
-    """Build the four dimensions from the Silver table. Readers of Gold don't see them yet."""
-    silver, staged = warehouse.open(SILVER), warehouse.open(STAGED_DIMENSIONS)
-    _write_dimensions(staged, silver.read(), STAR)
+    """Write the four dimensions of the Silver table into Gold's folders, where no reader sees them yet."""
+    silver, staged, gold = (warehouse.open(name) for name in (SILVER, STAGED_DIMENSIONS, GOLD))
+    _write_dimensions(gold, silver.read(), STAR)
+    staged.tables = gold.tables
     staged.commit(built_from=[silver.version])
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from screenmart.execution import collect_summary, pinned
 from screenmart.functions.dates import date_number, utc_month
 from screenmart.operators.history import latest
-from screenmart.operators.joins import lookup
+from screenmart.operators.joins import keep_listed
 from screenmart.operators.star import Dimension, new_members
 from screenmart.plans.silver import to_silver
 from screenmart.screening import LOAD
@@ -50,10 +50,6 @@ def upsert(release: Release, table: str, incoming: DataFrame, key: str, version:
     release.append(table, merged, partition, replacing=touched)
 
 
-def _marked(rows: DataFrame, loads: DataFrame) -> DataFrame:
-    return lookup(rows, loads.withColumn("listed", F.lit(True)), LOAD)
-
-
 def replace_files(warehouse: Warehouse, bronze: DataFrame) -> None:
     """Merge whole loads into a Silver table that holds each file's latest delivery.
 
@@ -67,12 +63,11 @@ def replace_files(warehouse: Warehouse, bronze: DataFrame) -> None:
     newer = files.where("stored_at IS NULL OR ingested_at > stored_at")
     outdated = newer.where("stored_at IS NOT NULL").selectExpr("source_file", "stored_at AS ingested_at")
 
-    rows = to_silver(_marked(bronze, newer.drop("stored_at")).where("listed").drop("listed"))
+    rows = to_silver(keep_listed(bronze, newer.select(*LOAD)))
     month = date_number(utc_month("ingested_at"))
     rewritten = _labels(outdated, month, _MAX_MONTHS)
     if rewritten:
-        survivors = _marked(release.read(partitions=rewritten), outdated).where("listed IS NULL").drop("listed")
-        rows = rows.unionByName(survivors)
+        rows = rows.unionByName(keep_listed(release.read(partitions=rewritten), outdated, listed=False))
     release.append(release.group, _gathered(rows, month), month, replacing=rewritten)
     release.replace(DELIVERIES, files.selectExpr("source_file", "greatest(ingested_at, stored_at) AS ingested_at"))
     release.publish()

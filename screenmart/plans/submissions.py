@@ -8,9 +8,11 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from screenmart.execution import pinned
 from screenmart.functions.dates import MICROS_PER_SECOND, instant, micros_between, utc_month
 from screenmart.operators.cleaning import drop_missing
 from screenmart.operators.history import changes, latest, validity_periods
+from screenmart.operators.joins import rows_with_keys
 from screenmart.operators.outliers import approx_box_stats
 from screenmart.operators.sampling import stratified_sample
 from screenmart.plans.incremental import upsert
@@ -54,9 +56,16 @@ def read_submissions(warehouse: Warehouse) -> DataFrame:
 
 
 def snapshot_diff(messages: DataFrame, since: datetime) -> DataFrame:
-    """The submissions that were added, removed or revised by the messages received from ``since`` on."""
-    earlier = current_submissions(messages.where(F.col("received_at") < instant(since)))
-    return changes(earlier, current_submissions(messages), "submission_id", CONTENT).select(
+    """The submissions that were added, removed or revised by the messages received from ``since`` on.
+
+    Only submissions with such a message can have changed, so the history of all others isn't shuffled.
+    """
+    is_recent = F.col("received_at") >= instant(since)
+    recent = messages.where(is_recent)
+    touched = pinned(recent.select("submission_id").distinct())
+    earlier = rows_with_keys(messages.where(~is_recent), touched, "submission_id")
+    old, new = current_submissions(earlier), current_submissions(earlier.unionByName(recent))
+    return changes(old, new, "submission_id", CONTENT).select(
         "submission_id",
         "change_type",
         "changed_columns",

@@ -18,7 +18,7 @@ from screenmart.queries.base import (
     silver_warehouse,
     split_at,
 )
-from screenmart.screening import DEMOGRAPHICS, FAMILY_HEALTH, LOCATION, TEST_CONTEXT
+from screenmart.screening import DEMOGRAPHICS, FAMILY_HEALTH, LOCATION, TEST_CONTEXT, clean_forms
 from screenmart.sources.warehouse import Warehouse
 
 
@@ -70,7 +70,8 @@ def dim_test_context(spark: SparkSession, data_dir: str) -> DataFrame:
 def dim_stable_keys(spark: SparkSession, data_dir: str, cutoff: datetime = BACKFILL_END) -> DataFrame:
     """The map of profile keys after a backfill and an update, which adds keys but changes none."""
     warehouse = Warehouse.scratch(spark)
-    for run, rows in enumerate(split_at(clean_screenings(spark, data_dir), "ingested_at", cutoff), start=1):
+    cleaned = clean_forms(raw_screenings(spark, data_dir))
+    for run, rows in enumerate(split_at(cleaned, "ingested_at", cutoff), start=1):
         extend_key_map(warehouse, rows, run)
     return warehouse.read_table(PROFILE_KEYS)
 

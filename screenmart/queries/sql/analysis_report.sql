@@ -1,4 +1,4 @@
--- Integer division rounds half up without the errors of floating point.
+-- Halves go up by integer division, without the errors of floating point.
 WITH groups AS (
     SELECT score, is_positive, unnest([
         {question: 'age_gender', group_1: age_band, group_2: gender},

@@ -4,6 +4,9 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# Options for watching a folder. By default Spark ignores a file that is a week older than the newest it has seen.
+WATCH_OPTIONS = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
+
 
 class Folder:
     """A folder on a Hadoop-compatible file system. It need not exist yet."""

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from screenmart.screening import RAW_TYPES
+from screenmart.sources.folders import WATCH_OPTIONS
 
 _FORM = ", ".join(f"{name} {data_type}" for name, data_type in RAW_TYPES.items())
 _LINES = "file_name string, line_no bigint, line_text string"
@@ -40,4 +41,4 @@ def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 def stream_input(spark: SparkSession, folder: str, table: str, **options: object) -> DataFrame:
     """Watch a folder for Parquet files with the table's schema. ``options`` go to Spark's file source."""
-    return spark.readStream.schema(SCHEMAS[table]).options(recursiveFileLookup=True, **options).parquet(folder)
+    return spark.readStream.schema(SCHEMAS[table]).options(**WATCH_OPTIONS | options).parquet(folder)

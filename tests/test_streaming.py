@@ -1,5 +1,6 @@
 """Streams lose and double nothing, even when they crash on either side of publishing a batch."""
 
+import os
 from datetime import date
 from itertools import count
 
@@ -41,11 +42,12 @@ def feed(spark, warehouse, tmp_path, monkeypatch):
     return deliver
 
 
-def test_bronze_takes_each_file_once_and_silver_follows_it(warehouse, tmp_path):
+def test_bronze_takes_each_file_once_however_old_and_silver_follows_it(warehouse, tmp_path):
     (tmp_path / "in").mkdir()
     target = ["--target", warehouse.root.path, "--prefix", warehouse.prefix]
-    for name in ("b.csv", "a.csv"):
+    for name, written in (("b.csv", moment(0)), ("a.csv", moment(-400))):
         (tmp_path / "in" / name).write_text(",".join(EXPORT_HEADER) + "\n\n1,1\n1,1\n")
+        os.utime(tmp_path / "in" / name, (written.timestamp(), written.timestamp()))
         main(["stream", "bronze", "--input", str(tmp_path / "in"), *target], warehouse.spark)
         main(["stream", "silver", *target], warehouse.spark)
     assert bag(warehouse.read_table(BRONZE).select("source_file", "a2_score")) == {("a.csv", 1): 2, ("b.csv", 1): 2}
