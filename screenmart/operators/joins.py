@@ -66,11 +66,13 @@ def lookup_each(
         if fits:
             rows = null_safe_join(rows, F.broadcast(table), on, "left")
             continue
-        # A split reads its input twice, so splits on top of each other would double the work each time.
-        rows, is_split = pinned(rows) if is_split else rows, True
+        if is_split:
+            # A split reads its input twice, so splits on top of each other would double the work each time.
+            rows = pinned(rows)
         entries = _hot_entries(rows, table, on, hot_keys)
         cold = null_safe_join(rows, entries, on, "left_anti")
         rows = null_safe_join(rows, entries, on).unionByName(null_safe_join(cold, table, on, "left"))
+        is_split = True
     return rows
 
 

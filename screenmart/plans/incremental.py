@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from screenmart.execution import collect_summary, pinned
 from screenmart.functions.dates import date_number, utc_month
-from screenmart.operators.history import latest
+from screenmart.operators.history import latest, superseded
 from screenmart.operators.joins import keep_listed
 from screenmart.operators.star import Dimension, new_members
 from screenmart.plans.silver import to_silver
@@ -23,10 +23,9 @@ PROFILE_KEYS = "gold.profile_keys"
 
 PROFILE = Dimension("profile_keys", "profile_id", ("country", "ethnicity", "age", "gender", "respondent"))
 
-# Runs of 2^20 neighbouring ids share a partition, so rows of about the same age are rewritten together.
-_ID_RUN_BITS = 20
+# Runs of 2^17 neighbouring ids share a partition, so rows of about the same age are rewritten together.
+_ID_RUN_BITS = 17
 _ID_PARTITIONS = 256
-_FEW_PARTITIONS = 4
 # Timestamps have four-digit years.
 _MAX_MONTHS = 12 * 10_000
 
@@ -40,14 +39,27 @@ def _gathered(df: DataFrame, partition: Column) -> DataFrame:
     return df.withColumn("_label", partition).hint("rebalance", "_label").drop("_label")
 
 
-def upsert(release: Release, table: str, incoming: DataFrame, key: str, version: Sequence[str]) -> None:
-    """Keep the highest version of each whole-number key, rewriting only the partitions with incoming keys."""
+def upsert(release: Release, table: str, incoming: DataFrame, key: str, version: Sequence[str]) -> bool:
+    """Keep the highest version of each whole-number key, and say whether that changes the table.
+
+    Only partitions that gain a version are rewritten, and their other rows are copied without a shuffle as long
+    as the changed keys fit in a broadcast.
+    """
     partition = F.pmod(F.shiftright(key, _ID_RUN_BITS), F.lit(_ID_PARTITIONS))
-    touched = _labels(incoming, partition, _ID_PARTITIONS)
-    merged = latest(release.read_or_empty(table, incoming, touched).unionByName(incoming), [key], version)
-    if len(touched) > _FEW_PARTITIONS:
-        merged = _gathered(merged, partition)
-    release.append(table, merged, partition, replacing=touched)
+    newest = latest(incoming, [key], version)
+    if table not in release.tables:
+        release.append(table, _gathered(newest, partition), partition)
+        return True
+
+    newest = pinned(newest)
+    stored_versions, new_versions = (rows.select(key, *version) for rows in (release.read(table), newest))
+    changed = pinned(superseded(stored_versions, new_versions, key, version).select(key))
+    touched = _labels(changed, partition, _ID_PARTITIONS)
+    if touched:
+        winners = _gathered(keep_listed(newest, changed), partition)
+        survivors = keep_listed(release.read(table, touched), changed, listed=False)
+        release.append(table, winners.unionByName(survivors), partition, replacing=touched)
+    return bool(touched)
 
 
 def replace_files(warehouse: Warehouse, bronze: DataFrame) -> None:
@@ -63,12 +75,12 @@ def replace_files(warehouse: Warehouse, bronze: DataFrame) -> None:
     newer = files.where("stored_at IS NULL OR ingested_at > stored_at")
     outdated = newer.where("stored_at IS NOT NULL").selectExpr("source_file", "stored_at AS ingested_at")
 
-    rows = to_silver(keep_listed(bronze, newer.select(*LOAD)))
     month = date_number(utc_month("ingested_at"))
+    rows = _gathered(to_silver(keep_listed(bronze, newer.select(*LOAD))), month)
     rewritten = _labels(outdated, month, _MAX_MONTHS)
     if rewritten:
         rows = rows.unionByName(keep_listed(release.read(partitions=rewritten), outdated, listed=False))
-    release.append(release.group, _gathered(rows, month), month, replacing=rewritten)
+    release.append(release.group, rows, month, replacing=rewritten)
     release.replace(DELIVERIES, files.selectExpr("source_file", "greatest(ingested_at, stored_at) AS ingested_at"))
     release.publish()
 

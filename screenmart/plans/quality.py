@@ -64,28 +64,30 @@ def quality_report(bronze: DataFrame, silver: DataFrame) -> DataFrame:
 
     Each layer is reduced to the value counts of the checked columns, so a rule runs once per distinct value.
     """
-    value, categories = F.col("value"), RAW_CATEGORIES
+    value = F.col("value")
     implausible = is_whole_number(F.trim(value)) & ~value.try_cast("double").between(*PLAUSIBLE_AGES)
+    raw_values = profiling.value_counts(bronze, ["age", *RAW_CATEGORIES])
     raw_checks = [
         *[("completeness", "sentinels", col, _rows_with(col, is_sentinel("value"))) for col in MARKED_COLUMNS],
-        *[("consistency", "quoted", col, _rows_with(col, is_quoted("value"))) for col in categories],
-        *[("consistency", "distinct_before", col, _distinct_values_of(col)) for col in categories],
+        *[("consistency", "quoted", col, _rows_with(col, is_quoted("value"))) for col in RAW_CATEGORIES],
+        *[("consistency", "distinct_before", col, _distinct_values_of(col)) for col in RAW_CATEGORIES],
         ("accuracy", "out_of_range", "age", _rows_with("age", implausible)),
-        ("uniqueness", "duplicates_removed", "*", _rows_with("age")),
     ]
+    clean_counts = profiling.value_counts(silver, ["score_mismatch", *(CLEAN_NAMES[col] for col in RAW_CATEGORIES)])
     clean_checks = [
-        *[("consistency", "distinct_after", col, _distinct_values_of(CLEAN_NAMES[col])) for col in categories],
+        *[("consistency", "distinct_after", col, _distinct_values_of(CLEAN_NAMES[col])) for col in RAW_CATEGORIES],
         ("accuracy", "score_mismatches", "result", _rows_with("score_mismatch", value == "true")),
-        # Added to the raw rows above, this leaves their surplus over the clean ones.
-        ("uniqueness", "duplicates_removed", "*", -_rows_with("score_mismatch")),
     ]
-    clean_values_checked = ["score_mismatch", *(CLEAN_NAMES[col] for col in categories)]
-    results = [
-        _run_checks(profiling.value_counts(bronze, ["age", *categories]), raw_checks),
-        _run_checks(profiling.value_counts(silver, clean_values_checked), clean_checks),
-        _run_checks(box_stats(silver, "age"), [("outliers", "box_outliers", "age", F.sum("n_outliers"))]),
-    ]
-    return stack(results).groupBy("quality_dimension", "check_name", "column_name").agg(F.sum("n").alias("n"))
+    sizes = profiling.row_counts({"bronze": bronze, "silver": silver})
+    surplus = F.expr("sum(if(table_name = 'bronze', n_rows, -n_rows))")
+    return stack(
+        [
+            _run_checks(raw_values, raw_checks),
+            _run_checks(clean_counts, clean_checks),
+            _run_checks(sizes, [("uniqueness", "duplicates_removed", "*", surplus)]),
+            _run_checks(box_stats(silver, "age"), [("outliers", "box_outliers", "age", F.sum("n_outliers"))]),
+        ]
+    )
 
 
 def dedup_audit(bronze: DataFrame) -> DataFrame:

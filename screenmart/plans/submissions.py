@@ -46,8 +46,8 @@ def merge_messages(warehouse: Warehouse, messages: DataFrame) -> None:
     form = F.when(is_standing(), F.struct(*CONTENT, *CHECK_COLUMNS)).alias("form")
     incoming = clean_forms(messages).select("submission_id", *VERSION, "withdrawn", form)
     release = warehouse.open(SUBMISSIONS)
-    upsert(release, release.group, incoming.select("*", "form.*").drop("form"), "submission_id", VERSION)
-    release.publish()
+    if upsert(release, release.group, incoming.select("*", "form.*").drop("form"), "submission_id", VERSION):
+        release.publish()
 
 
 def read_submissions(warehouse: Warehouse) -> DataFrame:

@@ -5,6 +5,8 @@ import threading
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from screenmart.functions.names import escaped
+
 # The current namespace belongs to the whole session, so only one statement may borrow it at a time.
 _NAMESPACE_LOCK = threading.Lock()
 
@@ -28,18 +30,25 @@ def register_table(
     spark.catalog.createTable(name, path=path, source=file_format, schema=schema, description=comment)
 
 
+def register_view(spark: SparkSession, name: str, pattern: str, file_format: str, comment: str) -> None:
+    """Enter the files that match a glob pattern in the catalog. It takes a view, as a table has just one folder."""
+    statement = f"CREATE VIEW IDENTIFIER(:name) COMMENT :comment AS SELECT * FROM {file_format}.{escaped(pattern)}"
+    spark.sql(statement, {"name": name, "comment": comment})
+
+
 def table_comment(spark: SparkSession, name: str) -> str | None:
-    """A table's comment, or None if the catalog lacks the table."""
+    """The comment of a table or view, or None if the catalog lacks it."""
     return spark.catalog.getTable(name).description if spark.catalog.tableExists(name) else None
 
 
 def unregister_table(spark: SparkSession, name: str) -> None:
-    """Take an external table out of the catalog. A managed one is refused, as its files would go with it."""
+    """Take an external table or a view out of the catalog. A managed table is refused, as its files would go too."""
     if not spark.catalog.tableExists(name):
         return
-    if spark.catalog.getTable(name).tableType != "EXTERNAL":
+    kind = {"EXTERNAL": "TABLE", "VIEW": "VIEW"}.get(spark.catalog.getTable(name).tableType)
+    if kind is None:
         raise ValueError(f"{name} exists and is not an external table; choose another namespace prefix")
-    spark.sql("DROP TABLE IDENTIFIER(:name)", {"name": name})
+    spark.sql(f"DROP {kind} IDENTIFIER(:name)", {"name": name})
 
 
 def run_sql(spark: SparkSession, statement: str, namespace: str) -> DataFrame:

@@ -187,7 +187,7 @@ class Release:
 
     def register(self) -> None:
         """Bring the catalog up to date. All old entries go first, so it never holds a mix of releases."""
-        spark, root = self.warehouse.spark, self.warehouse.root.path
+        spark, root, file_format = self.warehouse.spark, self.warehouse.root.path, self.warehouse.file_format
         namespace, comment = self.warehouse.namespace(self.layer), f"{self.version} in {root}"
         entries = {f"{namespace}.{table}": files for table, files in self.tables.items()}
         if all(catalog.table_comment(spark, name) == comment for name in entries):
@@ -196,15 +196,12 @@ class Release:
         for name in entries:
             catalog.unregister_table(spark, name)
         for name, files in entries.items():
-            location, schema = self._location(list(files.folders)), StructType.fromJson(files.schema)
-            catalog.register_table(spark, name, location, schema, self.warehouse.file_format, comment)
-
-    def _location(self, folders: list[str]) -> str:
-        """One path that covers all the folders: a glob pattern if there are several."""
-        if len(folders) == 1:
-            return folders[0]
-        root = f"{self.warehouse.root.path}/"
-        return root + "{" + ",".join(folder.removeprefix(root) for folder in folders) + "}"
+            if len(files.folders) == 1:
+                (folder,), schema = files.folders, StructType.fromJson(files.schema)
+                catalog.register_table(spark, name, folder, schema, file_format, comment)
+            else:
+                choices = ",".join(folder.removeprefix(f"{root}/") for folder in files.folders)
+                catalog.register_view(spark, name, f"{root}/{{{choices}}}", file_format, comment)
 
     def _scan(self, schema: StructType, folders: list[str]) -> DataFrame:
         return self.warehouse.spark.read.load(folders, format=self.warehouse.file_format, schema=schema)

@@ -72,6 +72,7 @@ def test_messages_may_come_in_any_split_and_again(spark, warehouse, awkward_tabl
         merge_messages(warehouse, messages.where(F.col("revision") == revision))
     messages.where("revision = 1").write.parquet(again := str(tmp_path / "again"))
     main(["update", "submissions", "--input", again, "--target", warehouse.root.path, "--prefix", "again_"], spark)
+    assert warehouse.open(SUBMISSIONS).number == 3
     assert_matches_sql(read_submissions(warehouse), sql_definition("submissions_upsert"), awkward_tables)
 
 

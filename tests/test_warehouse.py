@@ -66,7 +66,7 @@ def test_compaction_keeps_rows_and_notes(spark, warehouse):
     warehouse.compact("layer.things")
     compacted = warehouse.open("layer.things")
     assert (len(compacted.tables["things"].folders), compacted.notes) == (1, {"batch": 2})
-    assert ids(compacted.read()) == [0, 1, 1, 2, 2, 3]
+    assert ids(warehouse.sql("SELECT * FROM things", "layer")) == [0, 1, 1, 2, 2, 3]
 
 
 def test_sql_finds_tables_that_the_catalog_has_lost_and_restores_the_namespace(spark, warehouse):
