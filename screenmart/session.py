@@ -15,6 +15,10 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Lets Spark remove a checkpoint once no DataFrame uses it, which matters to long-running streams.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A refresh generates several hundred classes. With one session there is nothing to isolate, and a shared,
+    # larger cache keeps them compiled from stage to stage and from batch to batch.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a call site for every Column operation costs more than planning the wide projections does.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
