@@ -75,9 +75,7 @@ class Warehouse:
     def compact(self, name: str) -> None:
         """Rewrite each unpartitioned table of a group into one folder. Its rows stay as they are."""
         release = self.open(name)
-        for table, files in list(release.tables.items()):
-            if len(files.folders) > 1 and set(files.folders.values()) == {None}:
-                release.replace(table, release.read(table))
+        release.compact()
         release.publish(**release.notes)
 
     def stale_folders(self) -> list[str]:
@@ -166,6 +164,16 @@ class Release:
         self.tables[table] = TableFiles(df.schema.jsonValue(), kept | added)
         return self._scan(df.schema, list(added))
 
+    def compact(self, after: int = 0) -> None:
+        """Rewrite as one the folders that each unpartitioned table has gained after the release of that number."""
+        for table, files in list(self.tables.items()):
+            if len(files.folders) < 2 or set(files.folders.values()) != {None}:
+                continue
+            recent = [path for path in files.folders if int(path.rsplit("/", 1)[1].split("-")[0]) > after]
+            if len(recent) > 1:
+                self.tables[table] = TableFiles(files.schema, dict.fromkeys(sorted(files.folders.keys() - recent)))
+                self.append(table, self._scan(StructType.fromJson(files.schema), recent))
+
     def attach(self, table: str, path: str, schema: StructType) -> None:
         """Take files that already lie elsewhere as a table, without copying them."""
         self.tables[table] = TableFiles(schema.jsonValue(), {Folder(self.warehouse.spark, path).path: None})

@@ -15,7 +15,7 @@ from screenmart.plans.silver import SILVER, read_silver
 from screenmart.screening import EXPORT_HEADER
 from screenmart.sources.inputs import stream_input
 from screenmart.sources.warehouse import Release
-from screenmart.streaming import layers, monitors
+from screenmart.streaming import layers, monitors, sinks
 from tests.comparing import bag
 from tests.made_up import message, moment, screening, write_table
 
@@ -68,6 +68,16 @@ def test_silver_drops_late_copies_only(warehouse, feed, monkeypatch, listed_file
     }
 
 
+def test_a_stream_merges_its_recent_folders_as_it_goes(warehouse, feed, monkeypatch):
+    monkeypatch.setattr(sinks, "COMPACTION_SPANS", (2, 6))
+    folder_counts = []
+    for age in range(20, 26):
+        feed(layers.start_silver, "screening_raw", [screening(age=str(age)), screening(age="20")])
+        folder_counts.append(len(warehouse.open(SILVER).tables["screening_clean"].folders))
+    assert folder_counts == [1, 1, 2, 2, 3, 1]
+    assert bag(warehouse.sql("SELECT age FROM screening_clean", "silver")) == {(age,): 1 for age in range(20, 26)}
+
+
 def test_gold_gains_dimension_rows_without_renumbering(warehouse, feed):
     feed(layers.start_gold, "screening_raw", [screening(contry_of_res="Z"), screening(contry_of_res=None)])
     more = [screening(contry_of_res="A"), screening(contry_of_res="?"), screening(day=1, contry_of_res="Z")]
