@@ -161,6 +161,9 @@ class Release:
                 raise ValueError(f"{self.layer}.{table} holds {expected}, not {df.schema.simpleString()}")
             kept = {path: label for path, label in files.folders.items() if label not in replacing}
         added = self._write(table, df, partition)
+        if not kept and not added:
+            # A partitioned write of no rows leaves no file, but the catalog needs one to point at.
+            added = self._write(table, df.limit(0), None)
         self.tables[table] = TableFiles(df.schema.jsonValue(), kept | added)
         return self._scan(df.schema, list(added))
 
@@ -221,4 +224,4 @@ class Release:
             return {folder.path: None}
         df.withColumn(_PARTITION, partition).write.save(folder.path, self.warehouse.file_format, partitionBy=_PARTITION)
         names = [name for name in folder.names() if name.startswith(_PARTITION)]
-        return {f"{folder.path}/{name}": int(name.split("=")[1]) for name in names} or {folder.path: None}
+        return {f"{folder.path}/{name}": int(name.split("=")[1]) for name in names}
