@@ -115,13 +115,14 @@ def check_lines(lines: DataFrame) -> DataFrame:
     first_malformed = F.array_position(F.transform(numbers, _is_malformed), True).cast("int") - 1
     bad_column = F.get(F.lit(list(NUMBER_COLUMNS)), first_malformed)
     bad_shape = F.when(F.col("clash"), "header_clash").otherwise(F.col("flaw"))
-    return body.select(
+    values = F.transform("places", lambda place: F.when(F.get("fields", place) != "", F.get("fields", place)))
+    return body.withColumn("values", values).select(
         "file_name",
         "line_no",
         F.coalesce(bad_shape, F.when(bad_column.isNotNull(), "bad_number")).alias("reason"),
         F.when(bad_shape.isNull(), bad_column).alias("bad_column"),
         "line_text",
-        *[F.get("fields", F.get("places", index)).alias(name) for index, name in enumerate(RAW_COLUMNS)],
+        *[F.get("values", index).alias(name) for index, name in enumerate(RAW_COLUMNS)],
     )
 
 
@@ -132,8 +133,7 @@ def rejected_lines(checked: DataFrame) -> DataFrame:
 
 def accepted_rows(checked: DataFrame) -> DataFrame:
     """All other lines of ``check_lines``, in the Bronze layout."""
-    values = [F.nullif(F.col(name), F.lit("")).alias(name) for name in RAW_COLUMNS]
-    rows = checked.where("reason IS NULL").select("file_name", "line_no", *values)
+    rows = checked.where("reason IS NULL").select("file_name", "line_no", *RAW_COLUMNS)
     return try_cast_columns(rows, dict.fromkeys(RAW_INTEGERS, "int"))
 
 

@@ -8,8 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from screenmart.operators.joins import BROADCAST_SETTING, lookup
+from screenmart.plans.uploads import accepted_rows, check_lines
 from screenmart.queries import layers, quality, questions, statistics, steps, submissions, uploads
 from screenmart.queries.base import current_submissions
+from screenmart.sources.inputs import read_input
 
 
 def plan(df, mode="simple"):
@@ -18,6 +20,10 @@ def plan(df, mode="simple"):
     return text.getvalue()
 
 
+def accepted_uploads(spark, folder):
+    return accepted_rows(check_lines(read_input(spark, folder, "clinic_lines")))
+
+
 def test_a_question_takes_one_scan_and_two_pre_aggregated_shuffles(spark, small_tables):
     text = plan(questions.top_countries(spark, small_tables))
     assert (text.count("FileScan"), text.count("Exchange"), text.count("HashAggregate")) == (1, 2, 4)
@@ -69,6 +75,7 @@ def test_the_rows_of_a_hot_key_are_not_shuffled_into_one_task(spark):
         quality.load_scorecard,
         statistics.scale_reliability,
         uploads.clinic_rejects,
+        accepted_uploads,
     ],
     ids=lambda query: query.__name__,
 )
