@@ -1,4 +1,4 @@
-"""Lets ``python -m screenmart`` and ``spark-submit`` start the command line."""
+"""Lets ``python -m screenmart`` start the command line."""
 
 from screenmart.cli import main
 

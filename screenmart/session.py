@@ -27,6 +27,6 @@ SETTINGS = {
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session. Without ``master``, ``spark-submit`` decides where it runs."""
+    """Start or join a session. Without ``master``, Spark's own configuration decides where it runs."""
     builder = SparkSession.builder.appName("screenmart").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
