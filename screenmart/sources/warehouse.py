@@ -70,6 +70,9 @@ class Warehouse:
         """Run SQL over a layer's latest tables, which it may name without a namespace."""
         for release in self._releases(layer):
             release.register()
+            # A stream's file sink adds files without a new release, and the session may have cached the old listing.
+            for table in release.tables:
+                self.spark.catalog.refreshTable(f"{self.namespace(layer)}.{table}")
         return catalog.run_sql(self.spark, statement, self.namespace(layer))
 
     def compact(self, name: str) -> None:

@@ -51,6 +51,7 @@ def test_bronze_takes_each_file_once_however_old_and_silver_follows_it(warehouse
         main(["stream", "bronze", "--input", str(tmp_path / "in"), *target], warehouse.spark)
         main(["stream", "silver", *target], warehouse.spark)
     assert bag(warehouse.read_table(BRONZE).select("source_file", "a2_score")) == {("a.csv", 1): 2, ("b.csv", 1): 2}
+    assert warehouse.sql("SELECT * FROM screening_raw", "bronze").count() == 4
     assert bag(read_silver(warehouse).select("source_file", "a2")) == {("a.csv", 1): 1, ("b.csv", 1): 1}
 
 
