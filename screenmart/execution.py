@@ -45,6 +45,12 @@ def pinned(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def shuffle_width(spark: SparkSession) -> int:
+    """The number of partitions that a shuffle has before adaptive execution merges the small ones."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def partition_count(df: DataFrame) -> int:
     """The number of partitions of a file scan or a pinned table."""
     return df.rdd.getNumPartitions()

@@ -46,11 +46,15 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
+        """Create a small UTF-8 file that appears whole or not at all."""
+        self.create_bytes(name, text.encode())
+
+    def create_bytes(self, name: str, content: bytes) -> None:
         """Create a small file that appears whole or not at all."""
         pending = f".pending-{uuid.uuid4().hex}"
         stream = self._files.create(self._child(pending), False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
         self.rename(pending, name)
