@@ -40,7 +40,7 @@ def _gram_hashes(data: np.ndarray, gram: int) -> np.ndarray:
 def cut_segments(data: np.ndarray, bounds: np.ndarray, window: int, gram: int) -> Segments:
     """The segments of texts that have at least ``window`` bytes each. None is longer than two windows."""
     hashes = _gram_hashes(data, gram)
-    anchors = _widen(hashes, gram, window, np.minimum)
+    anchors = _widen(hashes, 1, window - gram + 1, np.minimum)
     stays = anchors[1:] == anchors[:-1]
 
     windows_end = bounds[1:] - window + 1
