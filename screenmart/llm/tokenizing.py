@@ -18,7 +18,7 @@ ID_TYPE = np.dtype("<u4")
 
 _REMEMBERED_WORDS = 400_000
 _LONGEST_REMEMBERED_WORD = 32
-_WORDS_PER_CALL = 4096
+_WORDS_PER_CALL = 256
 
 
 def tokenizer_file(name: str) -> str:
@@ -55,8 +55,9 @@ class _Encoder:
         return data.view(self._id_type), places[bounds] // self._id_type.itemsize
 
     def _encode_new(self, words: list[str]) -> list[bytes]:
-        found = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        bounds = np.searchsorted(found.word_ids, np.arange(len(words) + 1))
+        found = self._tokenizer.encode(" ".join(words), add_special_tokens=False)
+        word_starts = bounds_of(np.fromiter(map(len, words), np.int64) + 1)
+        bounds = np.searchsorted([start for start, _ in found.offsets], word_starts)
         encoded = as_binaries(np.array(found.ids, self._id_type), bounds).to_numpy(zero_copy_only=False).tolist()
         # Common words turn up early, so a full memory is simply left as it is.
         if len(self._remembered) < _REMEMBERED_WORDS:
