@@ -161,7 +161,8 @@ def identify_languages(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
     A text that is null or has no letter is ``und`` with score 0, as is every text if no language was learned. Ties go
     to the language that had more training text, and then to the first by name.
     """
-    return docs.select(document_id(), _prediction(docs.sparkSession, filters).alias("found")).select("doc_id", "found.*")
+    found = _prediction(docs.sparkSession, filters)
+    return docs.select(document_id(), found.alias("found")).select("doc_id", "found.*")
 
 
 def keep_known_languages(docs: DataFrame, filters: LanguageFilters, min_score: float = 0.3) -> DataFrame:
