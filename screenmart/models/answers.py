@@ -11,6 +11,8 @@ from screenmart.statistics.questionnaire import fully_answered
 
 _ITEMS = len(ANSWERS)
 _MAX_NEWTON_STEPS = 200
+# After a Newton step this small, the error left is about its square.
+_TOLERANCE = 1e-8
 
 
 def _pattern_counts(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -40,9 +42,9 @@ def _fit_easiness(patterns: np.ndarray, counts: np.ndarray) -> np.ndarray:
         step = np.linalg.solve(curvature, surplus)
         step -= step.mean()
         logs += step / np.abs(step).max(initial=1.0)
-        if np.abs(step).max() < 1e-12:
-            break
-    return np.exp(logs)
+        if np.abs(step).max() < _TOLERANCE:
+            return np.exp(logs)
+    raise ArithmeticError(f"The item difficulties did not converge in {_MAX_NEWTON_STEPS} steps")
 
 
 def item_difficulty(silver: DataFrame) -> DataFrame:

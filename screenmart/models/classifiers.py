@@ -4,14 +4,13 @@ import logging
 from datetime import datetime
 from typing import NamedTuple
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from screenmart.execution import map_concurrently, pinned
 from screenmart.functions.dates import instant
 from screenmart.models.evaluation import area_under_roc, log_loss
-from screenmart.models.logistic import Features, score, train
+from screenmart.models.logistic import Features, Model, score, train
 from screenmart.plans.follow_up import assessment_links
 from screenmart.screening import ANSWERS, CLEAN_COLUMNS, OUTCOME
 from screenmart.sources.warehouse import Release, Warehouse
@@ -61,9 +60,10 @@ class Evaluated(NamedTuple):
     metrics: Metrics
 
 
-def load_model(warehouse: Warehouse, name: str) -> PipelineModel:
+def load_model(warehouse: Warehouse, name: str) -> Model:
     """The latest stored model of that name, ready for ``logistic.score``."""
-    return PipelineModel.load(warehouse.open(name).notes["model"])
+    release = warehouse.open(name)
+    return Model(release.notes["coefficients"], release.notes["categories"], release.read(f"{release.group}_effects"))
 
 
 def _log_losses(scored: DataFrame, training_rate: float) -> Metrics:
@@ -71,10 +71,9 @@ def _log_losses(scored: DataFrame, training_rate: float) -> Metrics:
     return scored.agg(model.alias("log_loss"), baseline.alias("baseline_log_loss")).first().asDict()
 
 
-def _publish(release: Release, model: PipelineModel, metrics: Metrics) -> None:
-    folder = release.new_folder(f"{release.group}_model").path
-    model.save(folder)
-    release.publish(model=folder, metrics=metrics)
+def _publish(release: Release, model: Model, metrics: Metrics) -> None:
+    release.replace(f"{release.group}_effects", model.effects)
+    release.publish(coefficients=model.coefficients, categories=model.categories, metrics=metrics)
     log.info("%s: %s", release.name, metrics)
 
 

@@ -1,25 +1,29 @@
 """Ridge logistic regression in Spark ML, over rows that count their ``positives`` and ``negatives``.
 
+A category may have any number of values. Each gets its own effect, a smoothed log odds ratio that stays in a table,
+and the regression weighs each category's effects as one feature.
+
 It is fitted by reweighted least squares. That takes only a handful of passes, and it reaches the one optimum
 closely enough for a rerun to give the same probabilities however the rows are partitioned.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.feature import CountVectorizerModel, SQLTransformer, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from screenmart.execution import collect_summary, pinned
+from screenmart.execution import pinned
+from screenmart.functions.numbers import sum_or_zero
 from screenmart.functions.reshape import rows_of
+from screenmart.operators.joins import lookup_each
 
-# A value gets a coefficient if one in this many training rows has it, which bounds the size of the model.
-# Rows with a rarer value still train, and are scored like those with an unseen one: without that effect.
-_VALUES_PER_CATEGORY = 1_000
-# The penalty on the summed loss. It pulls uncommon values towards no effect and leaves common ones alone.
+# Every value is taken to have this many more rows, with the overall rate. That shrinks the effects of rare values.
+_PRIOR_ROWS = 30
+# The penalty on the summed loss. It keeps the coefficients small where there are few rows.
 _PENALTY = 4.0
 _DIGITS = 6
 
@@ -31,43 +35,63 @@ class Features:
     numbers: Mapping[str, str]
     categories: Sequence[str]
 
-    def transformer(self) -> SQLTransformer:
-        """Adds the numbers, and the categories as ``tokens`` of lower-case letters, so that stray marks don't count."""
-        numbers = ", ".join(f"{definition} AS {name}" for name, definition in self.numbers.items())
-        tokens = ", ".join(
-            rf"concat_ws('=', '{name}', regexp_replace(lower({name}), r'\P{{L}}', ''))" for name in self.categories
-        )
-        return SQLTransformer(statement=f"SELECT *, {numbers}, array({tokens}) AS tokens FROM __THIS__")
+
+@dataclass(frozen=True)
+class Model:
+    """The coefficient of each term, which is an SQL expression, and the ``effect`` of each category's ``value``."""
+
+    coefficients: Mapping[str, float]
+    categories: Sequence[str]
+    effects: DataFrame
+
+
+def _letters(category: str) -> Column:
+    """A value as lower-case letters, so that stray marks don't count."""
+    return F.regexp_replace(F.lower(category), r"\P{L}", "")
 
 
-def _weighted_examples(outcomes: DataFrame, features: Features) -> DataFrame:
-    """Distinct examples. Half an outcome of each kind is added, so that one-sided data has a finite fit too."""
+def _effects(outcomes: DataFrame, categories: Sequence[str], rate: float) -> DataFrame:
+    values = rows_of({"category": name, "value": _letters(name)} for name in categories)
+    odds = (F.sum("positives") + _PRIOR_ROWS * rate) / (F.sum("negatives") + _PRIOR_ROWS * (1 - rate))
+    effect = (F.log(odds) - math.log(rate / (1 - rate))).alias("effect")
+    return outcomes.select(values, "positives", "negatives").groupBy("category", "value").agg(effect)
+
+
+def _with_effects(rows: DataFrame, categories: Sequence[str], effects: DataFrame) -> DataFrame:
+    """Add ``<category>_effect`` for each category. It is 0 for a value that wasn't seen in training."""
+    lookups = []
+    for name in categories:
+        own = effects.where(F.col("category") == name).drop("category")
+        lookups.append((own.toDF(f"{name}_value", f"{name}_effect"), [f"{name}_value"]))
+    found = lookup_each(rows.withColumns({f"{name}_value": _letters(name) for name in categories}), lookups)
+    return found.fillna(0.0, [f"{name}_effect" for name in categories])
+
+
+def train(outcomes: DataFrame, features: Features) -> tuple[Model, float]:
+    """The model fitted to pinned rows, which takes rows with the same columns, and their positive rate.
+
+    Half an outcome of each kind is added, so that one-sided data has a finite fit too.
+    """
+    positives, negatives = outcomes.agg(sum_or_zero("positives") + 0.5, sum_or_zero("negatives") + 0.5).first()
+    n = positives + negatives
+    effects = pinned(_effects(outcomes, features.categories, positives / n))
+    terms = {**features.numbers, **{f"{name}_effect": f"{name}_effect" for name in features.categories}}
+
     prior = outcomes.sparkSession.sql("SELECT 0.5D AS positives, 0.5D AS negatives")
-    described = features.transformer().transform(outcomes.unionByName(prior, allowMissingColumns=True))
-    labels = rows_of([{"label": 1.0, "weight": F.col("positives")}, {"label": 0.0, "weight": F.col("negatives")}])
-    cases = described.select(*features.numbers, "tokens", labels).where("weight > 0")
-    return cases.groupBy(*features.numbers, "tokens", "label").agg(F.sum("weight").alias("weight"))
-
-
-def train(outcomes: DataFrame, features: Features) -> tuple[PipelineModel, float]:
-    """The fitted model, which takes rows with the same columns, and the training rows' positive rate."""
-    examples = pinned(_weighted_examples(outcomes, features))
-    n, positives = examples.selectExpr("sum(weight)", "sum(weight * label)").first()
-    tokens = examples.select(F.explode("tokens").alias("token"), "weight").groupBy("token")
-    common = tokens.agg(F.sum("weight").alias("weight")).where(F.col("weight") * _VALUES_PER_CATEGORY >= n)
-    vocabulary = sorted(row.token for row in collect_summary(common, _VALUES_PER_CATEGORY * len(features.categories)))
-
-    encoders = [
-        CountVectorizerModel.from_vocabulary(vocabulary or [""], inputCol="tokens", outputCol="indicators"),
-        VectorAssembler(inputCols=[*features.numbers, "indicators"], outputCol="features"),
-    ]
+    described = _with_effects(outcomes.unionByName(prior, allowMissingColumns=True), features.categories, effects)
+    cases = described.withColumn("weight", F.col("positives") + F.col("negatives")).where("weight > 0")
+    alike = cases.groupBy([F.expr(term).alias(name) for name, term in terms.items()])
+    examples = pinned(alike.agg((F.sum("positives") / F.sum("weight")).alias("label"), F.sum("weight").alias("weight")))
+
     learner = GeneralizedLinearRegression(family="binomial", weightCol="weight", regParam=_PENALTY / n)
-    fitted = learner.fit(PipelineModel(encoders).transform(examples))
-    return PipelineModel([features.transformer(), *encoders, fitted]), positives / n
+    fitted = learner.fit(VectorAssembler(inputCols=list(terms), outputCol="features").transform(examples))
+    coefficients = {"1": fitted.intercept, **dict(zip(terms.values(), fitted.coefficients.toArray().tolist()))}
+    return Model(coefficients, features.categories, effects), positives / n
 
 
-def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
+def score(model: Model, rows: DataFrame) -> DataFrame:
     """Add the predicted ``probability``, which lies strictly between 0 and 1."""
+    log_odds = sum(F.expr(term) * coefficient for term, coefficient in model.coefficients.items())
     margin = 10.0**-_DIGITS
-    probability = F.greatest(F.lit(margin), F.least(F.lit(1 - margin), F.round("prediction", _DIGITS)))
-    return model.transform(rows).select(*rows.columns, probability.alias("probability"))
+    probability = F.greatest(F.lit(margin), F.least(F.lit(1 - margin), F.round(1 / (1 + F.exp(-log_odds)), _DIGITS)))
+    return _with_effects(rows, model.categories, model.effects).select(*rows.columns, probability.alias("probability"))

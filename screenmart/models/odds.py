@@ -22,7 +22,8 @@ TERMS = {
 # Clean ages are whole years and the other terms are 0 or 1, so any number of rows falls into this many cells.
 _MAX_CELLS = (PLAUSIBLE_AGES[1] - PLAUSIBLE_AGES[0] + 1) * 2 ** (len(TERMS) - 2)
 _MAX_STEPS = 500
-_TOLERANCE = 1e-12
+# After a Newton step this small, the error left is about its square.
+_TOLERANCE = 1e-8
 
 
 def _ridge_logistic(terms: np.ndarray, totals: np.ndarray, positives: np.ndarray, penalty: float) -> np.ndarray:
@@ -35,8 +36,8 @@ def _ridge_logistic(terms: np.ndarray, totals: np.ndarray, positives: np.ndarray
         step = np.linalg.solve(curvature, gradient)
         coefficients += step / np.abs(terms @ step).max(initial=1.0)
         if np.abs(step).max() < _TOLERANCE:
-            break
-    return coefficients
+            return coefficients
+    raise ArithmeticError(f"The odds ratios did not converge in {_MAX_STEPS} steps")
 
 
 def adjusted_odds_ratios(silver: DataFrame, penalty: float = 1.0) -> DataFrame:

@@ -135,6 +135,22 @@ def test_profile_classifier_beats_the_base_rate_and_scores_again_when_loaded(spa
     assert bag(logistic.score(model, scored.drop("probability"))) == bag(scored)
 
 
+def test_a_country_with_one_row_in_two_thousand_has_its_own_effect(spark):
+    counts = [("Common", 20_000, 179_900), ("Rare", 90, 10)]
+    outcomes = summary_table(spark, counts, "country string, positives bigint, negatives bigint")
+    model, _ = logistic.train(outcomes, logistic.Features({}, ["country"]))
+    chances = dict(logistic.score(model, summary_table(spark, zip(["rare!", "Unseen"]), "country string")).collect())
+    assert chances["rare!"] > 0.6 and chances["Unseen"] == pytest.approx(0.1, abs=0.01)
+
+
+def test_a_fit_that_does_not_converge_is_an_error(spark, small_tables, monkeypatch):
+    monkeypatch.setattr(answers, "_MAX_NEWTON_STEPS", 1)
+    monkeypatch.setattr(odds, "_MAX_STEPS", 1)
+    for query in (models.item_difficulty, models.adjusted_odds_ratios):
+        with pytest.raises(ArithmeticError, match="did not converge"):
+            query(spark, small_tables)
+
+
 def test_later_outcomes_and_partitioning_leave_the_probabilities_alone(spark, strained, warehouse, awkward_tables):
     def probabilities(silver):
         scored = classifiers.profile_classifier(warehouse, silver, TRAINING_END).scored
