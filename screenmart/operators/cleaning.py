@@ -13,7 +13,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import IntegralType, StringType
 
 from screenmart.functions.dates import instant
 from screenmart.functions.names import column, columns, escaped, safe_name
@@ -121,8 +121,10 @@ def rename_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
 
 
 def row_sum(df: DataFrame, cols: Sequence[str], out: str) -> DataFrame:
-    """Add up columns within each row. The sum is null if a term is, or if it overflows."""
-    return df.withColumn(out, reduce(F.try_add, columns(cols)))
+    """Add up columns within each row, whole numbers in 64 bits. The sum is null if a term is, or if it overflows."""
+    whole = {field.name for field in df.schema if isinstance(field.dataType, IntegralType)}
+    terms = [column(name).cast("bigint") if name in whole else column(name) for name in cols]
+    return df.withColumn(out, reduce(F.try_add, terms))
 
 
 def flag_mismatch(df: DataFrame, left: str, right: str, out: str) -> DataFrame:
@@ -204,7 +206,11 @@ def clean_values(df: DataFrame, spec: CleaningSpec, strict: bool = False) -> Dat
 
 
 def check_sum(df: DataFrame, spec: CleaningSpec) -> DataFrame:
-    """Add the sum and the mismatch flag of the spec's sum check, if it has one, to rows with clean values."""
+    """Add the sum and the mismatch flag of the spec's sum check, if it has one, to rows with clean values.
+
+    A sum that is too large for the type of the reported total is flagged, and shown as null.
+    """
     if (check := spec.sum_check) is None:
         return df
-    return flag_mismatch(row_sum(df, check.terms, check.sum_name), check.sum_name, check.reported, check.flag_name)
+    flagged = flag_mismatch(row_sum(df, check.terms, check.sum_name), check.sum_name, check.reported, check.flag_name)
+    return flagged.withColumn(check.sum_name, column(check.sum_name).try_cast(df.schema[check.reported].dataType))

@@ -34,9 +34,9 @@ renamed AS (
         result AS score, relation AS respondent, class_asd AS is_positive)
     FROM typed
 )
-SELECT * REPLACE (
+SELECT * EXCLUDE (wide_sum) REPLACE (
            CASE WHEN age BETWEEN 15 AND 100 THEN age END AS age,
            CASE WHEN lower(ethnicity) = 'others' THEN 'Others' ELSE ethnicity END AS ethnicity),
-       a1 + a2 + a3 + a4 + a5 + a6 + a7 + a8 + a9 + a10 AS item_sum,
-       item_sum <> score AS score_mismatch
-FROM renamed
+       try_cast(wide_sum AS INT) AS item_sum,
+       wide_sum <> score AS score_mismatch
+FROM (SELECT *, CAST(a1 AS BIGINT) + a2 + a3 + a4 + a5 + a6 + a7 + a8 + a9 + a10 AS wide_sum FROM renamed)

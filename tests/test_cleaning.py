@@ -49,6 +49,11 @@ def test_a_sum_that_overflows_is_null_instead_of_an_error(spark):
     assert to_silver(rows).first().item_sum is None
 
 
+def test_extreme_answers_are_summed_and_flagged_exactly(spark):
+    rows = frame(spark, "screening_raw", [screening(a1_score=2**31 - 1, a2_score=1, a3_score=n) for n in (-1, 0)])
+    assert clean_forms(rows).select("item_sum", "score_mismatch").collect() == [(2**31 - 1, True), (None, True)]
+
+
 def test_rules_take_inferred_types_and_awkward_names(spark):
     table = summary_table(spark, [(30, 1, "\\n.a\\"), (7, 0, "n'a")], "`a.b` int, `count` int, `x``/y` string")
     spec = cleaning.CleaningSpec(
