@@ -18,18 +18,23 @@ Result = TypeVar("Result")
 _MAX_PARALLEL_JOBS = 8
 
 
+def has_context(spark: SparkSession) -> bool:
+    """Whether the session has a SparkContext and RDDs. One that goes through Spark Connect doesn't."""
+    return hasattr(spark, "sparkContext")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as the cluster names it in ``spark.checkpoint.dir``.
 
     Only a session on a single machine may leave it unset; that one gets a temporary folder.
     """
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    context = spark.sparkContext if has_context(spark) else None
+    folder = spark.conf.get("spark.checkpoint.dir", None) or (context and context.getCheckpointDir())
     if not folder:
-        if not context.master.startswith("local"):
+        if not (context and context.master.startswith("local")):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="screenmart-")
-    if not context.getCheckpointDir():
+    if context and not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
 

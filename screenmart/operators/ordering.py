@@ -12,7 +12,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from screenmart.execution import partition_count, pinned
+from screenmart.execution import has_context, partition_count, pinned
 from screenmart.functions.names import column, columns
 from screenmart.operators.joins import null_safe_join
 
@@ -104,7 +104,7 @@ def in_order(df: DataFrame, order_by: Order, by: Sequence[str] = ()) -> OrderedR
     rows = pinned(in_slices.withColumn("_index", F.monotonically_increasing_id()))
     partition = F.shiftright("_index", _INDEX_BITS).cast("int")
     # Adaptive execution leaves a small table in one partition, which needs no counting.
-    if partition_count(rows) <= 1:
+    if has_context(df.sparkSession) and partition_count(rows) <= 1:
         return OrderedRows(rows.withColumn("_slice", partition), tuple(by), starts=[0])
 
     sizes = dict(rows.groupBy(partition).count().collect())

@@ -4,6 +4,13 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+from screenmart.execution import shuffle_width
+
+_INITIAL_WIDTH = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+# Stored forms grow about twentyfold in a shuffle.
+_INPUT_BYTES_PER_PARTITION = 16 << 20
+_MAX_WIDTH = 200_000
+
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -30,3 +37,10 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Start or join a session. Without ``master``, Spark's own configuration decides where it runs."""
     builder = SparkSession.builder.appName("screenmart").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def size_shuffles(spark: SparkSession, input_bytes: int) -> None:
+    """Widen the shuffles to suit the input, unless the cluster has set their width. Small ones are merged again."""
+    width = min(input_bytes // _INPUT_BYTES_PER_PARTITION, _MAX_WIDTH)
+    if width > shuffle_width(spark) and not spark.conf.get(_INITIAL_WIDTH, None):
+        spark.conf.set(_INITIAL_WIDTH, width)

@@ -33,6 +33,10 @@ class Folder:
         matches = self._files.globStatus(self._child(pattern))
         return matches[len(matches) - 1].getPath().getName() if matches else None
 
+    def size(self) -> int:
+        """The bytes of all files in and below it."""
+        return self._files.getContentSummary(self._location).getLength() if self._files.exists(self._location) else 0
+
     def has(self, name: str) -> bool:
         """Whether it holds a file or folder of that name."""
         return self._files.exists(self._child(name))
