@@ -1,5 +1,6 @@
 """Joins in which null matches null, and in which one very common key doesn't end up in one task."""
 
+import math
 import operator
 from collections.abc import Sequence
 from functools import reduce
@@ -8,9 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
-from screenmart.execution import map_concurrently, pinned
+from screenmart.execution import map_concurrently, pinned, shuffle_width, summary_table
 from screenmart.functions.names import column, columns
-from screenmart.functions.numbers import sum_or_zero
+from screenmart.functions.numbers import row_hash, sum_or_zero
 
 # The session setting for the largest table that may be broadcast, in bytes of memory, and its default.
 BROADCAST_SETTING = "spark.screenmart.broadcastBytes"
@@ -20,6 +21,10 @@ DEFAULT_BROADCAST_BYTES = 64 * 2**20
 HOT_KEYS = 10_000
 
 _CELL_BYTES = 16
+# Frequent keys are found in a sample. That decides only where rows are joined, never which.
+_SAMPLED_SHARE = 0.01
+# A frequent key is cut into parts this many times smaller than a task, so that they even out.
+_PARTS_PER_TASK = 8
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -44,11 +49,33 @@ def fits_broadcast(table: DataFrame) -> bool:
     return table.agg(size).first()[0] <= limit
 
 
-def _hot_entries(df: DataFrame, table: DataFrame, on: Sequence[str], hot_keys: int) -> DataFrame:
-    frequencies = df.groupBy(columns(on)).agg(F.count("*").alias("_rows"))
-    hottest = frequencies.orderBy(F.desc("_rows"), *columns(on)).limit(hot_keys).drop("_rows")
-    entries = pinned(null_safe_join(hottest, table, on, "left"))
-    return F.broadcast(entries) if fits_broadcast(entries) else entries
+def _frequent_keys(df: DataFrame, key_hash: Column, at_most: int) -> dict[int, int]:
+    """The hashes of the keys that have too many rows for one task, each with the number of parts to cut it into."""
+    counts = df.sample(_SAMPLED_SHARE, seed=0).select(key_hash.alias("_key")).rollup("_key").count()
+    frequent = dict(counts.orderBy(F.desc("count"), "_key").take(at_most + 1))
+    part_size = max(frequent.pop(None, 0) / (_PARTS_PER_TASK * shuffle_width(df.sparkSession)), 1)
+    return {key: math.ceil(count / part_size) for key, count in frequent.items() if count > part_size}
+
+
+def _large_lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], source: DataFrame, hot_keys: int) -> DataFrame:
+    """Join a table that doesn't fit in a broadcast, without sending a key that is frequent in ``source`` to one task.
+
+    Rows that haven't been joined yet are cheap to read twice, so those of frequent keys can stay where they are and
+    have their entries broadcast. Otherwise, or if even these entries don't fit, such rows are salted.
+    """
+    key_hash = row_hash([column(name).cast(source.schema[name].dataType) for name in on])
+    if not (frequent := _frequent_keys(source, key_hash, hot_keys)):
+        return null_safe_join(rows, table, on, "left")
+    splits = F.broadcast(summary_table(rows.sparkSession, frequent.items(), "_key bigint, _parts bigint"))
+    left, right = (side.join(splits, key_hash == F.col("_key"), "left").drop("_key") for side in (rows, table))
+
+    if rows is source and fits_broadcast(entries := right.where("_parts IS NOT NULL").drop("_parts")):
+        staying = null_safe_join(left.where("_parts IS NOT NULL"), F.broadcast(entries), on, "left")
+        return staying.unionByName(null_safe_join(left.where("_parts IS NULL"), table, on, "left")).drop("_parts")
+    parts, lot = F.coalesce("_parts", F.lit(1)), F.hash(*columns(rows.columns)).cast("bigint")
+    dealt = left.withColumn("_salt", F.pmod(lot + F.spark_partition_id(), parts))
+    copied = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
+    return null_safe_join(dealt.drop("_parts"), copied.drop("_parts"), [*on, "_salt"], "left").drop("_salt")
 
 
 def lookup_each(
@@ -57,22 +84,15 @@ def lookup_each(
     """Add to every row the other columns of some tables, each given with the key that is unique in it.
 
     Nulls match, and rows without an entry get nulls. The tables are measured first, so store or pin them. One that
-    fits is broadcast. Of a larger one only the entries for the most frequent keys are: their rows stay where they
-    are, and the remaining rows shuffle evenly.
+    fits is broadcast. A larger one is shuffled, and the rows of frequent keys are kept apart.
     """
     fitting = map_concurrently(df.sparkSession, fits_broadcast, [table for table, _ in lookups])
-    rows, is_split = df, False
+    rows = df
     for (table, on), fits in zip(lookups, fitting):
         if fits:
             rows = null_safe_join(rows, F.broadcast(table), on, "left")
-            continue
-        if is_split:
-            # A split reads its input twice, so splits on top of each other would double the work each time.
-            rows = pinned(rows)
-        entries = _hot_entries(rows, table, on, hot_keys)
-        cold = null_safe_join(rows, entries, on, "left_anti")
-        rows = null_safe_join(rows, entries, on).unionByName(null_safe_join(cold, table, on, "left"))
-        is_split = True
+        else:
+            rows = _large_lookup(rows, table, on, df, hot_keys)
     return rows
 
 
@@ -98,14 +118,25 @@ def keep_listed(df: DataFrame, keys: DataFrame, listed: bool = True) -> DataFram
     return marked.where(F.isnotnull("_listed") if listed else F.isnull("_listed")).drop("_listed")
 
 
-def rows_with_keys(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """The rows of a large stored table whose key occurs in a pinned one, which has one row per key.
+def rows_with_keys(table: DataFrame, wanted: DataFrame, key: str, listed: bool = True) -> DataFrame:
+    """``keep_listed`` for a table with few rows per key, which needs no search for frequent ones.
+
+    ``wanted`` is pinned. If its keys fit in a broadcast, the table isn't shuffled.
+    """
+    keys = wanted.select(column(key))
+    return table.join(F.broadcast(keys) if fits_broadcast(keys) else keys, key, "left_semi" if listed else "left_anti")
+
+
+def possible_copies(known: DataFrame, df: DataFrame) -> DataFrame:
+    """Narrow ``known`` to the rows that hash like one of a pinned ``df``, without a shuffle.
 
-    Files outside the range of the wanted keys are skipped, and if these keys fit, the table isn't shuffled.
+    If ``df`` has too many rows to broadcast their hashes, all rows stay.
     """
-    lowest, highest = wanted.agg(F.min(column(key)), F.max(column(key))).first()
-    in_range = table.where(column(key).between(F.lit(lowest), F.lit(highest)))
-    return keep_listed(in_range, wanted.select(column(key)))
+    hashed = row_hash(columns(df.columns)).alias("_hash")
+    hashes = df.select(hashed)
+    if not fits_broadcast(hashes):
+        return known
+    return known.select("*", hashed).join(F.broadcast(hashes), "_hash", "left_semi").drop("_hash")
 
 
 def unseen_rows(df: DataFrame, known: DataFrame) -> DataFrame:

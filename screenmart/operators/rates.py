@@ -4,7 +4,7 @@ A tally holds the counts and sums behind them. Tallies can be added up, so a lar
 joins, subtotals and regrouping then work on the few rows that are left.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +12,8 @@ from pyspark.sql.types import IntegralType
 
 from screenmart.functions.names import column, columns
 from screenmart.functions.numbers import percentage, rounded_quotient, sum_or_zero
+from screenmart.functions.reshape import rows_of
+from screenmart.operators.joins import stack
 from screenmart.operators.star import Star, star_join
 
 Keys = Sequence[str | Column]
@@ -40,6 +42,31 @@ def tally(source: DataFrame | Star, keys: Keys, outcome: str, measure: str | Non
     return source.groupBy(columns(keys)).agg(*sums, *(_measure_sums(measure) if measure else []))
 
 
+def tally_each(
+    source: DataFrame | Star, groupings: Mapping[str, Sequence[str]], outcome: str, measure: str
+) -> DataFrame:
+    """Several named tallies in one pass, with the name as ``grouping`` and each group's ``values`` as text.
+
+    In a star, the keys of a grouping must lie in one dimension.
+    """
+
+    def groups(names: Iterable[str]) -> Column:
+        values = {name: F.array([key.cast("string") for key in columns(groupings[name])]) for name in names}
+        return rows_of({"grouping": name, "values": each} for name, each in values.items())
+
+    measured = columns([outcome, measure])
+    if not isinstance(source, Star):
+        return tally(source.select(groups(groupings), *measured), ["grouping", "values"], outcome, measure)
+
+    keys, members = [], []
+    for number, dimension in enumerate(source.spec.dimensions):
+        if own := [name for name in groupings if dimension in source.dimensions_with(groupings[name])]:
+            keys.append({"dimension": F.lit(number), "key": column(dimension.key)})
+            members.append(source.dimensions[dimension.name].withColumns(keys[-1]).select(*keys[-1], groups(own)))
+    by_key = tally(source.fact.select(rows_of(keys), *measured), ["dimension", "key"], outcome, measure)
+    return merge_tallies(by_key.join(stack(members), ["dimension", "key"]), ["grouping", "values"])
+
+
 def tally_sums(tallies: DataFrame, prefix: str = "") -> list[Column]:
     """The aggregates that add up tallies."""
     return [sum_or_zero(name).alias(prefix + name) for name in _SUMS if name in tallies.columns]

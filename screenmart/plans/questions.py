@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from screenmart.execution import pinned
 from screenmart.operators import rates
-from screenmart.operators.joins import stack, with_summary
+from screenmart.operators.joins import with_summary
 from screenmart.operators.ordering import sort_by, sort_by_measure, top_k
 from screenmart.operators.star import Star
 from screenmart.screening import OUTCOME, with_age_band
@@ -89,16 +89,11 @@ def rate_by_age_band(screenings: Screenings) -> DataFrame:
 
 def analysis_report(screenings: Screenings, k: int = TOP_COUNTRIES) -> DataFrame:
     """All questions in one table, with the values of each group as text in ``group_1`` and ``group_2``."""
-
-    def groups(question: str, keys: Sequence[str]) -> DataFrame:
-        tallies = rates.tally(_banded(screenings), keys, OUTCOME, "score")
-        if question == "country":
-            tallies = top_k(tallies, "total", k, ties=keys).drop("position")
-        first, second, *_ = [*map(F.col, keys), F.lit(None)]
-        labels = first.cast("string").alias("group_1"), second.cast("string").alias("group_2")
-        return tallies.select(F.lit(question).alias("question"), *labels, "*").drop(*keys)
-
-    answers = stack([groups(question, keys) for question, keys in QUESTIONS.items()])
+    tallies = pinned(rates.tally_each(_banded(screenings), QUESTIONS, OUTCOME, "score"))
+    labels = [F.get("values", index).alias(f"group_{index + 1}") for index in range(2)]
+    groups = tallies.select(F.col("grouping").alias("question"), *labels, "*").drop("grouping", "values")
+    countries = top_k(groups.where("question = 'country'"), "total", k, ties=["group_1"]).drop("position")
+    answers = groups.where("question != 'country'").unionByName(countries)
     return rates.with_mean(rates.with_rate(answers), "avg_score")
 
 

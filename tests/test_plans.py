@@ -7,11 +7,17 @@ from contextlib import redirect_stdout
 import pytest
 from pyspark.sql import functions as F
 
-from screenmart.operators.joins import BROADCAST_SETTING, lookup
+from screenmart.execution import shared_folder
+from screenmart.operators.joins import BROADCAST_SETTING, lookup, rows_with_keys
+from screenmart.plans.gold import GOLD, read_star
+from screenmart.plans.questions import analysis_report
 from screenmart.plans.uploads import accepted_rows, check_lines
 from screenmart.queries import layers, quality, questions, statistics, steps, submissions, uploads
-from screenmart.queries.base import current_submissions
+from screenmart.queries.base import current_submissions, gold_warehouse
+from screenmart.queries.definitions import sql_definition
 from screenmart.sources.inputs import read_input
+from tests.comparing import assert_matches_sql
+from tests.measuring import rows_moved
 
 
 def plan(df, mode="simple"):
@@ -54,6 +60,41 @@ def test_no_single_task_no_pairs_and_no_python(strained, small_tables, query):
     assert not re.findall("SinglePartition|Cartesian|NestedLoop|Python|Pandas", plan(query(strained, small_tables)))
 
 
+def test_the_analysis_report_scans_the_fact_once(spark, medium_tables):
+    star = read_star(gold_warehouse(spark, medium_tables).open(GOLD))
+    with rows_moved(spark) as moved:
+        analysis_report(star).collect()
+    assert moved["read"] // star.fact.count() == 1
+
+
+def test_the_seven_questions_need_no_spark_context(spark, small_tables, monkeypatch):
+    def missing(_):
+        raise AttributeError("as in a Spark Connect session")
+
+    session = spark.newSession()
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    session.conf.set("spark.checkpoint.dir", shared_folder(spark))
+    monkeypatch.setattr(type(session), "sparkContext", property(missing))
+    monkeypatch.setattr(type(session.range(0)), "rdd", property(missing))
+    groups = ("age_gender", "family_history", "jaundice", "respondent", "app_use", "age_band")
+    for name in ("top_countries", *(f"rate_by_{group}" for group in groups)):
+        assert_matches_sql(getattr(questions, name)(session, small_tables), sql_definition(name), small_tables)
+
+
+def test_unique_keys_are_looked_up_in_one_pass(strained):
+    with rows_moved(strained) as moved:
+        assert len(rows_with_keys(strained.range(5_000), strained.range(10), "id").collect()) == 10
+    assert moved["read"] < 5_100 and moved["shuffled"] < 5_100
+
+
+def test_a_hot_key_is_salted_if_not_even_its_entry_fits_a_broadcast(strained):
+    rows = strained.range(30_000, numPartitions=8).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
+    found = lookup(rows, strained.range(30_000).selectExpr("id AS key", "-id AS value"), ["key"])
+    sizes = [n for _, n in found.groupBy(F.spark_partition_id()).agg(F.count("value")).collect()]
+    assert sum(sizes) == 30_000
+    assert max(sizes) < 1.5 * 30_000 / len(sizes)
+
+
 def test_the_rows_of_a_hot_key_are_not_shuffled_into_one_task(spark):
     session = spark.newSession()
     session.conf.set(BROADCAST_SETTING, "1000")
