@@ -1,12 +1,16 @@
 """Tables and namespaces in Spark's catalog, which is how SQL users find the stored layers."""
 
+import logging
 import threading
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from screenmart.functions.names import escaped
 
+log = logging.getLogger(__name__)
+
 # The current namespace belongs to the whole session, so only one statement may borrow it at a time.
 _NAMESPACE_LOCK = threading.Lock()
 
@@ -23,17 +27,64 @@ def read_table(spark: SparkSession, name: str) -> DataFrame:
     return spark.table(name)
 
 
+def table_kind(spark: SparkSession, name: str) -> str | None:
+    """``MANAGED``, ``EXTERNAL`` or ``VIEW``, or None if the catalog lacks the name."""
+    return spark.catalog.getTable(name).tableType if spark.catalog.tableExists(name) else None
+
+
+def table_format(spark: SparkSession, name: str) -> str:
+    """A table's storage format in lower case."""
+    details = spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(:name)", {"name": name}).collect()
+    return {row.col_name: row.data_type for row in details}["Provider"].lower()
+
+
+def write_managed_table(df: DataFrame, name: str, file_format: str = "parquet") -> DataFrame:
+    """Create or replace a table that the catalog owns, rows and schema, and return its stored rows.
+
+    The rows are written under another name first, so a failed write leaves the old table alone, and ``df`` may read
+    it. An old managed table is renamed to ``<name>_replaced_<token>``, since dropping it would delete its files.
+    """
+    spark, token = df.sparkSession, uuid.uuid4().hex[:12]
+    rename = "ALTER TABLE IDENTIFIER(:old) RENAME TO IDENTIFIER(:new)"
+    df.write.saveAsTable(f"{name}_new_{token}", file_format)
+    if table_kind(spark, name) == "MANAGED":
+        spark.sql(rename, {"old": name, "new": f"{name}_replaced_{token}"})
+        log.info("The earlier %s is now %s_replaced_%s, and may be dropped", name, name, token)
+    unregister_table(spark, name)
+    spark.sql(rename, {"old": f"{name}_new_{token}", "new": name})
+    return read_table(spark, name)
+
+
 def register_table(
     spark: SparkSession, name: str, path: str, schema: StructType, file_format: str, comment: str
 ) -> None:
-    """Enter files in the catalog as an external table."""
-    spark.catalog.createTable(name, path=path, source=file_format, schema=schema, description=comment)
-
-
-def register_view(spark: SparkSession, name: str, pattern: str, file_format: str, comment: str) -> None:
-    """Enter the files that match a glob pattern in the catalog. It takes a view, as a table has just one folder."""
-    statement = f"CREATE VIEW IDENTIFIER(:name) COMMENT :comment AS SELECT * FROM {file_format}.{escaped(pattern)}"
-    spark.sql(statement, {"name": name, "comment": comment})
+    """Enter files in the catalog as an external table. One with the same layout is pointed at them in place."""
+    if (
+        table_kind(spark, name) == "EXTERNAL"
+        and table_format(spark, name) == file_format
+        and spark.table(name).schema.simpleString() == schema.simpleString()
+    ):
+        arguments = {"name": name, "path": path, "comment": comment}
+        spark.sql("ALTER TABLE IDENTIFIER(:name) SET LOCATION :path", arguments)
+        spark.sql("ALTER TABLE IDENTIFIER(:name) SET TBLPROPERTIES ('comment' = :comment)", arguments)
+    else:
+        unregister_table(spark, name)
+        spark.catalog.createTable(name, path=path, source=file_format, schema=schema, description=comment)
+
+
+def register_view(spark: SparkSession, name: str, pattern: str, file_format: str, comment: str, shown: str) -> None:
+    """Enter the files that match a glob pattern, as far as their rows meet the SQL condition ``shown``.
+
+    It takes a view, as a table has just one folder. An existing view is changed in place.
+    """
+    query = f"SELECT * FROM {file_format}.{escaped(pattern)} WHERE {shown}"
+    arguments = {"name": name, "comment": comment}
+    if table_kind(spark, name) == "VIEW":
+        spark.sql(f"ALTER VIEW IDENTIFIER(:name) AS {query}", arguments)
+        spark.sql("ALTER VIEW IDENTIFIER(:name) SET TBLPROPERTIES ('comment' = :comment)", arguments)
+    else:
+        unregister_table(spark, name)
+        spark.sql(f"CREATE VIEW IDENTIFIER(:name) COMMENT :comment AS {query}", arguments)
 
 
 def table_comment(spark: SparkSession, name: str) -> str | None:
@@ -43,12 +94,11 @@ def table_comment(spark: SparkSession, name: str) -> str | None:
 
 def unregister_table(spark: SparkSession, name: str) -> None:
     """Take an external table or a view out of the catalog. A managed table is refused, as its files would go too."""
-    if not spark.catalog.tableExists(name):
-        return
-    kind = {"EXTERNAL": "TABLE", "VIEW": "VIEW"}.get(spark.catalog.getTable(name).tableType)
-    if kind is None:
+    kind = table_kind(spark, name)
+    if kind not in (None, "EXTERNAL", "VIEW"):
         raise ValueError(f"{name} exists and is not an external table; choose another namespace prefix")
-    spark.sql(f"DROP {kind} IDENTIFIER(:name)", {"name": name})
+    if kind:
+        spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} IDENTIFIER(:name)", {"name": name})
 
 
 def run_sql(spark: SparkSession, statement: str, namespace: str) -> DataFrame:

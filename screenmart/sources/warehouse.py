@@ -12,20 +12,28 @@ different runs. Nothing is overwritten or deleted; ``Warehouse.stale_folders`` s
 
 import json
 import uuid
-from collections.abc import Collection
+from collections import Counter
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from screenmart.execution import scratch_folder
 from screenmart.sources import catalog
 from screenmart.sources.folders import Folder
+from screenmart.sources.partitions import gathered
 
 _PARTITION = "partition_label"
 _RELEASES = "_releases"
 
 
+def _partitions(folder: Folder) -> dict[str, int | None]:
+    names = [name for name in folder.names() if name.startswith(_PARTITION)]
+    return {f"{folder.path}/{name}": int(name.split("=")[1]) for name in names}
+
+
 class Warehouse:
     """The layers stored under one root folder. Each layer is a catalog namespace, named ``prefix + layer``."""
 
@@ -76,7 +84,7 @@ class Warehouse:
         return catalog.run_sql(self.spark, statement, self.namespace(layer))
 
     def compact(self, name: str) -> None:
-        """Rewrite each unpartitioned table of a group into one folder. Its rows stay as they are."""
+        """Rewrite each table of a group, or each partition, into one folder. Its rows stay as they are."""
         release = self.open(name)
         release.compact()
         release.publish(**release.notes)
@@ -85,15 +93,12 @@ class Warehouse:
         """Table folders that no latest release uses. Expire them only when no job or reader is active."""
         layers = self.root.names()
         releases = [release for layer in layers for release in self._releases(layer)]
-        used = {
-            folder.split(f"/{_PARTITION}=")[0]
-            for release in releases
-            for files in release.tables.values()
-            for folder in files.folders
-        }
+        used = {folder for release in releases for files in release.tables.values() for folder in files.folders}
         tables = {f"{release.layer}/{table}" for release in releases for table in release.tables}
         written = {f"{self.root.path}/{table}/{name}" for table in tables for name in (self.root / table).names()}
-        return sorted(written - used)
+        partly_used = written & {folder.rpartition(f"/{_PARTITION}=")[0] for folder in used}
+        partitions = {path for folder in partly_used for path in _partitions(Folder(self.spark, folder))}
+        return sorted((written | partitions) - partly_used - used)
 
     def _releases(self, layer: str) -> list["Release"]:
         return [self.open(f"{layer}.{group}") for group in (self.root / f"{layer}/{_RELEASES}").names()]
@@ -170,15 +175,27 @@ class Release:
         self.tables[table] = TableFiles(df.schema.jsonValue(), kept | added)
         return self._scan(df.schema, list(added))
 
-    def compact(self, after: int = 0) -> None:
-        """Rewrite as one the folders that each unpartitioned table has gained after the release of that number."""
+    def compact(self, after: int = 0, tidy: Mapping[str, Callable[[DataFrame], DataFrame]] | None = None) -> None:
+        """Rewrite as one the folders that each table or partition has gained after the release of that number.
+
+        ``tidy`` gives, for some tables, a function that leaves out the rows that are no longer needed.
+        """
+        label_in_path = F.regexp_extract("_metadata.file_path", rf"{_PARTITION}=(-?\d+)/[^/]*$", 1).cast("bigint")
         for table, files in list(self.tables.items()):
-            if len(files.folders) < 2 or set(files.folders.values()) != {None}:
+            own = f"{self.warehouse.root.path}/{self.layer}/{table}/"
+            written = (path for path in files.folders if len(files.folders) > 1 and path.startswith(own))
+            recent = [path for path in written if int(path.removeprefix(own).split("-")[0]) > after]
+            pieces = Counter(files.folders[path] for path in recent)
+            merged = {path for path in recent if pieces[files.folders[path]] > 1}
+            if not merged:
                 continue
-            recent = [path for path in files.folders if int(path.rsplit("/", 1)[1].split("-")[0]) > after]
-            if len(recent) > 1:
-                self.tables[table] = TableFiles(files.schema, dict.fromkeys(sorted(files.folders.keys() - recent)))
-                self.append(table, self._scan(StructType.fromJson(files.schema), recent))
+            rows, partition = self._scan(StructType.fromJson(files.schema), sorted(merged)), None
+            if pieces[None] < 2:
+                rows, partition = rows.withColumn(_PARTITION, label_in_path), F.col(_PARTITION)
+            rows = tidy[table](rows) if tidy and table in tidy else rows
+            kept = {path: label for path, label in files.folders.items() if path not in merged}
+            added = self._write(table, rows if partition is None else gathered(rows, partition), partition)
+            self.tables[table] = TableFiles(files.schema, kept | added)
 
     def attach(self, table: str, path: str, schema: StructType) -> None:
         """Take files that already lie elsewhere as a table, without copying them."""
@@ -200,22 +217,28 @@ class Release:
         self.register()
 
     def register(self) -> None:
-        """Bring the catalog up to date. All old entries go first, so it never holds a mix of releases."""
+        """Bring the catalog up to date, switching the entries in place in the order in which the tables were made.
+
+        Two notes have a say. The table named as ``rekeyed`` doesn't fit the other tables of any earlier release, so
+        it is withdrawn until those are switched. ``shown`` gives tables an SQL condition for the rows to show.
+        """
         spark, root, file_format = self.warehouse.spark, self.warehouse.root.path, self.warehouse.file_format
         namespace, comment = self.warehouse.namespace(self.layer), f"{self.version} in {root}"
-        entries = {f"{namespace}.{table}": files for table, files in self.tables.items()}
-        if all(catalog.table_comment(spark, name) == comment for name in entries):
+        outdated = [table for table in self.tables if catalog.table_comment(spark, f"{namespace}.{table}") != comment]
+        if not outdated:
             return
         catalog.ensure_namespace(spark, namespace, f"{root}/{self.layer}")
-        for name in entries:
-            catalog.unregister_table(spark, name)
-        for name, files in entries.items():
-            if len(files.folders) == 1:
+        if self.notes.get("rekeyed") in outdated:
+            catalog.unregister_table(spark, f"{namespace}.{self.notes['rekeyed']}")
+        for table in outdated:
+            name, files, shown = f"{namespace}.{table}", self.tables[table], self.notes.get("shown", {}).get(table)
+            if list(files.folders.values()) == [None] and not shown and catalog.table_kind(spark, name) != "VIEW":
                 (folder,), schema = files.folders, StructType.fromJson(files.schema)
                 catalog.register_table(spark, name, folder, schema, file_format, comment)
             else:
                 choices = ",".join(folder.removeprefix(f"{root}/") for folder in files.folders)
-                catalog.register_view(spark, name, f"{root}/{{{choices}}}", file_format, comment)
+                pattern = f"{root}/{{{choices}}}" if len(files.folders) > 1 else next(iter(files.folders))
+                catalog.register_view(spark, name, pattern, file_format, comment, shown or "true")
 
     def _scan(self, schema: StructType, folders: list[str]) -> DataFrame:
         return self.warehouse.spark.read.load(folders, format=self.warehouse.file_format, schema=schema)
@@ -226,5 +249,4 @@ class Release:
             df.write.save(folder.path, self.warehouse.file_format)
             return {folder.path: None}
         df.withColumn(_PARTITION, partition).write.save(folder.path, self.warehouse.file_format, partitionBy=_PARTITION)
-        names = [name for name in folder.names() if name.startswith(_PARTITION)]
-        return {f"{folder.path}/{name}": int(name.split("=")[1]) for name in names}
+        return _partitions(folder)

@@ -8,7 +8,8 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from screenmart.execution import collect_summary, shared_folder
+from screenmart.execution import collect_summary, shared_folder, shuffle_width
+from screenmart.session import size_shuffles
 from screenmart.sources import catalog
 from screenmart.sources.warehouse import Warehouse
 
@@ -69,6 +70,57 @@ def test_compaction_keeps_rows_and_notes(spark, warehouse):
     assert ids(warehouse.sql("SELECT * FROM things", "layer")) == [0, 1, 1, 2, 2, 3]
 
 
+def test_compaction_merges_within_partitions_and_can_leave_rows_out(spark, warehouse):
+    release, tens = warehouse.open("layer.things"), F.floor(F.col("id") / 10)
+    for rows in (spark.range(-2, 2), spark.range(-1, 0), spark.range(10, 11)):
+        release.append("things", rows, tens)
+    before = set(release.tables["things"].folders)
+    release.compact(tidy={"things": lambda rows: rows.distinct()})
+    assert sorted(release.tables["things"].folders.values()) == [-1, 0, 1]
+    assert len(before & set(release.tables["things"].folders)) == 2
+    assert ids(release.read(partitions={-1})) == [-2, -1]
+
+
+def test_entries_switch_in_place_but_a_rekeyed_table_never_meets_another_release(spark, warehouse, monkeypatch):
+    def publish(rows):
+        release = warehouse.open("layer.pair")
+        release.replace("names", rows)
+        release.replace("uses", rows)
+        release.publish(rekeyed="uses")
+
+    def visible():
+        names = [f"{warehouse.prefix}layer.{table}" for table in ("names", "uses")]
+        return [ids(spark.table(name)) if spark.catalog.tableExists(name) else None for name in names]
+
+    def watched(step):
+        return lambda *arguments: (step(*arguments), states.append(visible()))
+
+    publish(spark.range(1))
+    states = [visible()]
+    for step in ("register_table", "unregister_table"):
+        monkeypatch.setattr(catalog, step, watched(getattr(catalog, step)))
+    publish(spark.range(1, 2))
+    assert all(names and uses in (None, names) for names, uses in states) and states[-1] == [[1], [1]]
+    assert catalog.table_comment(spark, f"{warehouse.prefix}layer.names").startswith("layer.pair@2")
+
+
+def test_a_managed_table_is_replaced_even_from_its_own_rows_and_survives_a_failed_write(spark, warehouse):
+    catalog.ensure_namespace(spark, warehouse.namespace("layer"))
+    spark.range(2).write.saveAsTable(name := f"{warehouse.prefix}layer.things")
+    with pytest.raises(Exception, match="power cut"):
+        catalog.write_managed_table(spark.table(name).selectExpr("int(raise_error('power cut')) AS id"), name)
+    replaced = catalog.write_managed_table(spark.table(name).selectExpr("string(sum(id)) AS total"), name, "orc")
+    assert (replaced.columns, replaced.collect()) == (["total"], [("1",)])
+    assert (catalog.table_kind(spark, name), catalog.table_format(spark, name)) == ("MANAGED", "orc")
+
+
+def test_shuffles_widen_with_the_input(spark):
+    session = spark.newSession()
+    for input_bytes, width in ((2**20, 8), (2**40, 2**16), (2**41, 2**16)):
+        size_shuffles(session, input_bytes)
+        assert shuffle_width(session) == width
+
+
 def test_sql_finds_tables_that_the_catalog_has_lost_and_restores_the_namespace(spark, warehouse):
     warehouse.write_table("layer.things", spark.range(2))
     catalog.unregister_table(spark, f"{warehouse.prefix}layer.things")
