@@ -9,7 +9,17 @@ import logging
 from pyspark.sql import DataFrame
 
 from screenmart.execution import map_concurrently
-from screenmart.operators.star import Star, StarSpec, build_dimension, build_fact, check_keys, flatten
+from screenmart.operators.star import (
+    Dimension,
+    Star,
+    StarSpec,
+    build_dimension,
+    build_fact,
+    check_keys,
+    flatten,
+    lookup_keys,
+    new_members,
+)
 from screenmart.plans.silver import SILVER
 from screenmart.screening import CLEAN_COLUMNS, LOAD, STAR
 from screenmart.sources.warehouse import Release, Warehouse
@@ -47,7 +57,7 @@ def publish_star(warehouse: Warehouse, rows: DataFrame, spec: StarSpec = STAR, n
     release = warehouse.open(name)
     _write_dimensions(release, rows, spec)
     release.replace(spec.fact, build_fact(rows, spec, read_dimensions(release, spec)))
-    release.publish()
+    release.publish(rekeyed=spec.fact)
     return read_star(release, spec)
 
 
@@ -67,7 +77,7 @@ def publish_fact(warehouse: Warehouse, reproducible: bool = False) -> int:
     gold.tables = dict(staged.tables)
     rows = silver.read().select(*KEY_ORDER)
     stored = gold.replace(STAR.fact, build_fact(rows, STAR, read_dimensions(gold), reproducible)).count()
-    gold.publish(built_from=[silver.version, staged.version])
+    gold.publish(built_from=[silver.version, staged.version], rekeyed=STAR.fact)
     log.info("gold.%s: %d rows", STAR.fact, stored)
     return stored
 
@@ -78,6 +88,23 @@ def build_gold(warehouse: Warehouse, reproducible: bool = False) -> int:
     return publish_fact(warehouse, reproducible)
 
 
+def extend_dimensions(release: Release, rows: DataFrame) -> DataFrame:
+    """Add to the dimensions what they lack of some clean rows, and return these as facts that name their load.
+
+    No stored key changes. The facts don't have their own key yet.
+    """
+
+    def extend(dimension: Dimension) -> None:
+        stored = release.read(dimension.name) if dimension.name in release.tables else None
+        added = new_members(rows, dimension, stored)
+        if stored is None or not added.isEmpty():
+            release.append(dimension.name, added)
+
+    map_concurrently(rows.sparkSession, extend, STAR.dimensions)
+    keyed = lookup_keys(rows, STAR.dimensions, read_dimensions(release))
+    return keyed.select(*[each.key for each in STAR.dimensions], *STAR.measures, *LOAD)
+
+
 def export_wide(warehouse: Warehouse, target: Warehouse | None = None) -> str:
     """Check the star's keys, and export it as one wide table in place of the last export.
 

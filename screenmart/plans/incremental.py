@@ -3,18 +3,20 @@
 Every run publishes once, at its end. One that stops leaves the tables as they were and can simply be repeated.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from screenmart.execution import collect_summary, pinned
-from screenmart.functions.dates import date_number, utc_month
+from screenmart.execution import pinned
 from screenmart.operators.history import latest, superseded
-from screenmart.operators.joins import keep_listed
+from screenmart.operators.joins import keep_listed, rows_with_keys
+from screenmart.operators.ordering import row_id
 from screenmart.operators.star import Dimension, new_members
-from screenmart.plans.silver import to_silver
-from screenmart.screening import LOAD
+from screenmart.plans.gold import GOLD, extend_dimensions
+from screenmart.plans.silver import SILVER, read_silver, to_silver
+from screenmart.screening import LOAD, STAR
+from screenmart.sources.partitions import gathered, id_range, ingestion_day, labels_in
 from screenmart.sources.warehouse import Release, Warehouse
 
 LATEST_FILES = "silver.screening_latest"
@@ -23,66 +25,100 @@ PROFILE_KEYS = "gold.profile_keys"
 
 PROFILE = Dimension("profile_keys", "profile_id", ("country", "ethnicity", "age", "gender", "respondent"))
 
-# Runs of 2^17 neighbouring ids share a partition, so rows of about the same age are rewritten together.
-_ID_RUN_BITS = 17
-_ID_PARTITIONS = 256
-# Timestamps have four-digit years.
-_MAX_MONTHS = 12 * 10_000
-
-
-def _labels(df: DataFrame, partition: Column, at_most: int) -> set[int]:
-    return {label for (label,) in collect_summary(df.select(partition).distinct(), at_most)}
-
-
-def _gathered(df: DataFrame, partition: Column) -> DataFrame:
-    """Bring each partition's rows together, to avoid a file per task and partition. A large one is split again."""
-    return df.withColumn("_label", partition).hint("rebalance", "_label").drop("_label")
-
 
 def upsert(release: Release, table: str, incoming: DataFrame, key: str, version: Sequence[str]) -> bool:
-    """Keep the highest version of each whole-number key, and say whether that changes the table.
+    """Keep the highest version of each serial id, and say whether that changes the table.
 
-    Only partitions that gain a version are rewritten, and their other rows are copied without a shuffle as long
-    as the changed keys fit in a broadcast.
+    Only the id ranges of the incoming rows are read, and only those that gain a version are rewritten.
     """
-    partition = F.pmod(F.shiftright(key, _ID_RUN_BITS), F.lit(_ID_PARTITIONS))
-    newest = latest(incoming, [key], version)
+    partition, newest = id_range(key), latest(incoming, [key], version)
     if table not in release.tables:
-        release.append(table, _gathered(newest, partition), partition)
+        release.append(table, gathered(newest, partition), partition)
         return True
 
     newest = pinned(newest)
-    stored_versions, new_versions = (rows.select(key, *version) for rows in (release.read(table), newest))
-    changed = pinned(superseded(stored_versions, new_versions, key, version).select(key))
-    touched = _labels(changed, partition, _ID_PARTITIONS)
+    stored_versions = release.read(table, labels_in(newest, partition)).select(key, *version)
+    changed = pinned(superseded(stored_versions, newest.select(key, *version), key, version).select(key))
+    touched = labels_in(changed, partition)
     if touched:
-        winners = _gathered(keep_listed(newest, changed), partition)
-        survivors = keep_listed(release.read(table, touched), changed, listed=False)
-        release.append(table, winners.unionByName(survivors), partition, replacing=touched)
+        survivors = rows_with_keys(release.read(table, touched), changed, key, listed=False)
+        rows = rows_with_keys(newest, changed, key).unionByName(survivors).select(newest.columns)
+        release.append(table, gathered(rows, partition), partition, replacing=touched)
     return bool(touched)
 
 
-def replace_files(warehouse: Warehouse, bronze: DataFrame) -> None:
-    """Merge whole loads into a Silver table that holds each file's latest delivery.
+def _swap_loads(release: Release, table: str, rows: DataFrame, outdated: DataFrame) -> DataFrame:
+    """Add rows and remove the outdated loads, rewriting only the days of those. Returns what was written."""
+    rewritten = labels_in(outdated, ingestion_day())
+    if rewritten:
+        rows = rows.unionByName(keep_listed(release.read(table, rewritten), outdated, listed=False))
+    return release.append(table, rows, ingestion_day(), replacing=rewritten)
 
-    Only deliveries newer than the stored ones are cleaned. The table is partitioned by month of ingestion, and
-    only the months that lose an outdated delivery are rewritten.
-    """
-    release = warehouse.open(LATEST_FILES)
-    arrived = bronze.groupBy("source_file").agg(F.max("ingested_at").alias("ingested_at"))
+
+def _take_newer_deliveries(release: Release, loads: DataFrame, clean: Callable[[DataFrame], DataFrame]) -> None:
+    arrived = loads.groupBy("source_file").agg(F.max("ingested_at").alias("ingested_at"))
     known = release.read_or_empty(DELIVERIES, arrived).withColumnRenamed("ingested_at", "stored_at")
     files = pinned(arrived.join(known, "source_file", "full"))
     newer = files.where("stored_at IS NULL OR ingested_at > stored_at")
     outdated = newer.where("stored_at IS NOT NULL").selectExpr("source_file", "stored_at AS ingested_at")
 
-    month = date_number(utc_month("ingested_at"))
-    rows = _gathered(to_silver(keep_listed(bronze, newer.select(*LOAD))), month)
-    rewritten = _labels(outdated, month, _MAX_MONTHS)
-    if rewritten:
-        rows = rows.unionByName(keep_listed(release.read(partitions=rewritten), outdated, listed=False))
-    release.append(release.group, rows, month, replacing=rewritten)
+    rows = gathered(clean(keep_listed(loads, newer.select(*LOAD))), ingestion_day())
+    _swap_loads(release, release.group, rows, outdated)
     release.replace(DELIVERIES, files.selectExpr("source_file", "greatest(ingested_at, stored_at) AS ingested_at"))
-    release.publish()
+
+
+def replace_files(warehouse: Warehouse, bronze: DataFrame) -> None:
+    """Merge whole loads into a Silver table that holds each file's latest delivery.
+
+    Only deliveries newer than the stored ones are cleaned, and only the days that lose an outdated delivery are
+    rewritten. After a full refresh, the table starts again from that refresh's clean rows.
+    """
+    release, refreshed = warehouse.open(LATEST_FILES), warehouse.open(SILVER)
+    if refreshed.tables and release.notes.get("began_with") != refreshed.version:
+        release.tables.clear()
+        _take_newer_deliveries(release, read_silver(warehouse), clean=lambda rows: rows)
+    _take_newer_deliveries(release, bronze, to_silver)
+    release.publish(began_with=refreshed.version)
+
+
+def current_screenings(warehouse: Warehouse) -> DataFrame:
+    """The stored clean rows, with the new and corrected files that have come since the last full refresh."""
+    updated = warehouse.open(LATEST_FILES)
+    is_current = updated.notes.get("began_with") == warehouse.open(SILVER).version
+    return updated.read() if is_current else read_silver(warehouse)
+
+
+def follow_files(warehouse: Warehouse) -> None:
+    """Bring the star up to the deliveries that ``replace_files`` has stored, however many runs it is behind.
+
+    Only the facts of new and replaced deliveries change. Dimensions only gain rows, and other facts keep their ids.
+    The fact of a full refresh doesn't name its files, so the first update after one writes it anew.
+    """
+    silver, gold = warehouse.open(LATEST_FILES), warehouse.open(GOLD)
+    if "stream" in gold.notes:
+        raise RuntimeError(f"{GOLD} is fed by a stream")
+    current = silver.read(DELIVERIES)
+    applied = gold.read_or_empty(DELIVERIES, current)
+    new, outdated = pinned(current.subtract(applied)), pinned(applied.subtract(current))
+    if DELIVERIES not in gold.tables:
+        gold.tables.pop(STAR.fact, None)
+    elif new.isEmpty() and outdated.isEmpty():
+        gold.register()
+        return
+
+    facts = extend_dimensions(gold, keep_listed(silver.read(partitions=labels_in(new, ingestion_day())), new))
+    highest = gold.notes.get("highest_id", 0)
+    numbered = row_id(gathered(facts, ingestion_day()), STAR.key, start=highest + 1)
+    written = _swap_loads(gold, STAR.fact, numbered, outdated)
+    gold.replace(DELIVERIES, current)
+    highest = max(highest, written.agg(F.max(STAR.key)).first()[0] or 0)
+    gold.publish(built_from=gold.notes.get("built_from"), highest_id=highest)
+
+
+def update_from_files(warehouse: Warehouse, bronze: DataFrame) -> None:
+    """Carry new and corrected files through Silver into the star. After a stop anywhere, run it again."""
+    replace_files(warehouse, bronze)
+    follow_files(warehouse)
 
 
 def extend_key_map(

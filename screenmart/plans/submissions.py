@@ -12,7 +12,7 @@ from screenmart.execution import pinned
 from screenmart.functions.dates import MICROS_PER_SECOND, instant, micros_between, utc_month
 from screenmart.operators.cleaning import drop_missing
 from screenmart.operators.history import changes, latest, validity_periods
-from screenmart.operators.joins import rows_with_keys
+from screenmart.operators.joins import keep_listed
 from screenmart.operators.outliers import approx_box_stats
 from screenmart.operators.sampling import stratified_sample
 from screenmart.plans.incremental import upsert
@@ -26,10 +26,12 @@ VERSION = ("revision", "message_id")
 CONTENT = ("person_id", "taken_at", *CLEAN_COLUMNS)
 CURRENT_COLUMNS = ("submission_id", "revision", *CONTENT, *CHECK_COLUMNS)
 
+_STANDING = "withdrawn IS NOT TRUE"
+
 
 def is_standing() -> Column:
     """Whether a message carries a form rather than taking one back. A null ``withdrawn`` takes nothing back."""
-    return F.expr("withdrawn IS NOT TRUE")
+    return F.expr(_STANDING)
 
 
 def current_submissions(messages: DataFrame) -> DataFrame:
@@ -42,12 +44,14 @@ def merge_messages(warehouse: Warehouse, messages: DataFrame) -> None:
     """Insert, update and delete stored submissions from some messages, which may come in any order or again.
 
     A withdrawal erases the form and leaves only its version behind, so that a late older message can't revive it.
+    The catalog shows the table without those remains.
     """
     form = F.when(is_standing(), F.struct(*CONTENT, *CHECK_COLUMNS)).alias("form")
     incoming = clean_forms(messages).select("submission_id", *VERSION, "withdrawn", form)
     release = warehouse.open(SUBMISSIONS)
     if upsert(release, release.group, incoming.select("*", "form.*").drop("form"), "submission_id", VERSION):
-        release.publish()
+        release.commit(shown={release.group: _STANDING})
+    release.register()
 
 
 def read_submissions(warehouse: Warehouse) -> DataFrame:
@@ -63,7 +67,7 @@ def snapshot_diff(messages: DataFrame, since: datetime) -> DataFrame:
     is_recent = F.col("received_at") >= instant(since)
     recent = messages.where(is_recent)
     touched = pinned(recent.select("submission_id").distinct())
-    earlier = rows_with_keys(messages.where(~is_recent), touched, "submission_id")
+    earlier = keep_listed(messages.where(~is_recent), touched)
     old, new = current_submissions(earlier), current_submissions(earlier.unionByName(recent))
     return changes(old, new, "submission_id", CONTENT).select(
         "submission_id",

@@ -4,11 +4,20 @@ import pytest
 from pyspark.sql import functions as F
 
 from screenmart.cli import main
-from screenmart.plans.incremental import LATEST_FILES, PROFILE_KEYS, extend_key_map, replace_files
+from screenmart.plans.gold import GOLD, read_star
+from screenmart.plans.incremental import (
+    LATEST_FILES,
+    PROFILE_KEYS,
+    extend_key_map,
+    follow_files,
+    replace_files,
+    update_from_files,
+)
 from screenmart.plans.silver import to_silver
 from screenmart.plans.spellings import standardize
 from screenmart.plans.submissions import SUBMISSIONS, merge_messages, read_submissions
 from screenmart.queries.definitions import sql_definition
+from screenmart.sources import catalog
 from screenmart.sources.inputs import read_input
 from screenmart.sources.warehouse import Release
 from tests.comparing import assert_matches_sql, bag
@@ -45,13 +54,35 @@ def test_a_newer_delivery_replaces_its_whole_file_and_an_older_one_nothing(spark
     first = loads(("a", 0, "20"), ("a", 0, "21"), ("b", 1, "20"), ("c", 40, "22"))
     correction = loads(("a", 70, "30"), ("a", 80, "31"), ("a", 80, "31"))
     replace_files(warehouse, first)
-    untouched = {folder for folder in folders(warehouse, LATEST_FILES) if folder.endswith("20250201")}
+    untouched = {folder for folder in folders(warehouse, LATEST_FILES) if folder.endswith(("20250102", "20250210"))}
     stopped(replace_files, warehouse, correction)
     assert stored() == [("a", 20), ("a", 21), ("b", 20), ("c", 22)]
     for run in (correction, correction.union(first)):
         replace_files(warehouse, run)
         assert stored() == [("a", 31), ("b", 20), ("c", 22)]
-    assert len(untouched & folders(warehouse, LATEST_FILES)) == 1
+    assert len(untouched & folders(warehouse, LATEST_FILES)) == 2
+
+
+def test_the_star_follows_corrected_files_through_stops_and_repeats(spark, warehouse, stopped):
+    def loads(*rows):
+        return frame(spark, "screening_raw", [screening(file, day, contry_of_res=place) for file, day, place in rows])
+
+    def facts():
+        fact, places = (spark.table(f"{warehouse.prefix}gold.{name}") for name in ("fact_screening", "dim_location"))
+        return sorted(fact.join(places, "location_id", "left").select("country", "screening_id").collect())
+
+    update_from_files(warehouse, loads(("a", 0, "M"), ("b", 0, "Z")))
+    before, correction = facts(), loads(("a", 3, "A"), ("a", 3, "B"))
+    replace_files(warehouse, correction)
+    stopped(follow_files, warehouse)
+    assert facts() == before
+    for _ in range(2):
+        update_from_files(warehouse, correction)
+    after = facts()
+    assert [row.country for row in after] == ["A", "B", "Z"] and after[-1] == before[-1]
+    assert len({row.screening_id for row in before + after}) == 4 and warehouse.open(GOLD).number == 2
+    places = read_star(warehouse.open(GOLD)).dimensions["dim_location"].drop("ethnicity")
+    assert dict(places.collect()) == {1: "M", 2: "Z", 3: "A", 4: "B"}
 
 
 def test_stored_keys_survive_stops_repeats_and_earlier_sorting_profiles(spark, warehouse, stopped):
@@ -86,6 +117,30 @@ def test_a_withdrawal_erases_the_form_and_rewrites_only_its_partition(spark, war
     rows = warehouse.read_table(SUBMISSIONS).select("submission_id", "person_id", "age")
     assert sorted(rows.collect()) == [(1, None, None), (2**20, 1, 30)]
     assert len(before & folders(warehouse, SUBMISSIONS)) == 1
+    assert before - folders(warehouse, SUBMISSIONS) < set(warehouse.stale_folders())
+    assert spark.table(warehouse.prefix + SUBMISSIONS).count() == read_submissions(warehouse).count() == 1
+
+
+def test_a_correction_rewrites_the_same_rows_however_far_the_ids_go(spark, warehouse):
+    merge_messages(warehouse, frame(spark, "submissions", [message(n, n * 2**25) for n in range(6)]))
+    before = folders(warehouse, SUBMISSIONS)
+    merge_messages(warehouse, frame(spark, "submissions", [message(9, 0, revision=2)]))
+    assert spark.read.parquet(*folders(warehouse, SUBMISSIONS) - before).count() == 1
+
+
+def test_a_stop_while_the_catalog_is_switched_loses_no_table(spark, warehouse, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
+
+    merge_messages(warehouse, frame(spark, "submissions", [message(1, 1)]))
+    more = frame(spark, "submissions", [message(2, 2**20)])
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(catalog, "register_view", stop)
+        merge_messages(warehouse, more)
+    assert spark.table(warehouse.prefix + SUBMISSIONS).count() == 1
+    monkeypatch.setattr(catalog, "unregister_table", stop)
+    merge_messages(warehouse, more)
+    assert spark.table(warehouse.prefix + SUBMISSIONS).count() == 2
 
 
 def test_standard_spellings_neither_lose_nor_multiply_rows(spark):
