@@ -2,7 +2,7 @@
 
 A copy or a correction may come at any time and none may be dropped, so no watermark could bound a state store.
 Streaming ``dropDuplicates`` would also send all copies of a message to one task. Instead, each monitor appends
-what it has counted to a narrow table, and looks up only the keys of the batch in it.
+what it has counted to a narrow table in ranges of ids, and reads only the ranges that a batch has ids in.
 """
 
 from collections.abc import Mapping, Sequence
@@ -20,6 +20,7 @@ from screenmart.operators.joins import rows_with_keys
 from screenmart.operators.rates import tally, with_rate
 from screenmart.plans.submissions import VERSION, is_standing
 from screenmart.screening import OUTCOME, clean_forms, with_age_band
+from screenmart.sources.partitions import gathered, id_range, labels_in
 from screenmart.sources.warehouse import Release, Warehouse
 from screenmart.streaming.sinks import start_merging
 
@@ -30,13 +31,22 @@ COUNTED_VERSIONS = "current_rates_versions"
 QUALITY_ALERTS = "live.quality_alerts"
 
 
+def _recall(release: Release, ledger: str, batch: DataFrame, key: str) -> DataFrame:
+    """The ledger's entries in the id ranges that a pinned batch touches."""
+    return release.read_or_empty(ledger, batch, labels_in(batch, id_range(key)))
+
+
+def _record(release: Release, ledger: str, entries: DataFrame, key: str) -> None:
+    release.append(ledger, gathered(entries, id_range(key)), id_range(key))
+
+
 def _first_deliveries(release: Release, batch: DataFrame) -> DataFrame:
     """The batch's messages that no earlier batch held, each once. They count as seen from now on."""
     ledger, fresh = f"{release.group}_seen", pinned(deduplicate(batch))
     if ledger in release.tables:
-        seen = rows_with_keys(release.read(ledger), fresh, "message_id")
+        seen = rows_with_keys(_recall(release, ledger, fresh, "message_id"), fresh, "message_id")
         fresh = pinned(fresh.join(seen, "message_id", "left_anti"))
-    release.append(ledger, fresh.select("message_id"))
+    _record(release, ledger, fresh.select("message_id"), "message_id")
     return fresh
 
 
@@ -77,17 +87,20 @@ def start_current_rates(warehouse: Warehouse, messages: DataFrame, every: str |
     """Keep the positive share by age band and gender, taking counts back on corrections and withdrawals."""
     groups = ["age_band", "gender"]
 
+    def newest(versions: DataFrame) -> DataFrame:
+        return latest(versions, ["submission_id"], VERSION)
+
     def merge(release: Release, batch: DataFrame) -> None:
-        incoming = pinned(latest(batch, ["submission_id"], VERSION))
-        counted = release.read_or_empty(COUNTED_VERSIONS, incoming)
+        incoming = pinned(newest(batch))
+        counted = _recall(release, COUNTED_VERSIONS, incoming, "submission_id")
         moves = pinned(superseded(counted, incoming, "submission_id", VERSION))
-        release.append(COUNTED_VERSIONS, moves.select("new.*"))
+        _record(release, COUNTED_VERSIONS, moves.select("new.*"), "submission_id")
         old, new = (tally(moves.select(side).where(is_standing()), groups, OUTCOME) for side in ("old.*", "new.*"))
         changes = new.unionByName(old.withColumns({name: -F.col(name) for name in ("total", "positives")}))
         release.replace(release.group, with_rate(_added_to_stored(release, changes, groups).where("total > 0")))
 
     versions = with_age_band(clean_forms(messages)).select("submission_id", *VERSION, "withdrawn", *groups, OUTCOME)
-    return start_merging(versions, warehouse, CURRENT_RATES, merge, every)
+    return start_merging(versions, warehouse, CURRENT_RATES, merge, every, tidy={COUNTED_VERSIONS: newest})
 
 
 def start_quality_alerts(

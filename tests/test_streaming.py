@@ -18,6 +18,7 @@ from screenmart.sources.warehouse import Release
 from screenmart.streaming import layers, monitors, sinks
 from tests.comparing import bag
 from tests.made_up import message, moment, screening, write_table
+from tests.measuring import rows_moved
 
 BEFORE_PUBLISHING, AFTER_PUBLISHING = "commit", "register"
 
@@ -69,6 +70,25 @@ def test_silver_drops_late_copies_only(warehouse, feed, monkeypatch, listed_file
     }
 
 
+@pytest.mark.parametrize("start", [layers.start_silver, layers.start_gold])
+def test_scattered_late_copies_shuffle_no_history_and_read_only_their_months(spark, feed, start):
+    history = [screening(day=n % 10 * 31, result=n) for n in range(10_000)]
+    feed(start, "screening_raw", history)
+    with rows_moved(spark) as moved:
+        feed(start, "screening_raw", [history[0], history[-1]])
+    assert moved["shuffled"] < 100 and 2_000 <= moved["read"] < 2_200
+
+
+@pytest.mark.parametrize(
+    "start", [monitors.start_daily_rates, monitors.start_current_rates, monitors.start_quality_alerts]
+)
+def test_an_old_copy_beside_a_new_message_reads_no_ledger_entries_between_them(spark, feed, start):
+    feed(start, "submissions", [message(key, key) for key in (0, *range(2**20, 2**20 + 5_000))])
+    with rows_moved(spark) as moved:
+        feed(start, "submissions", [message(0, 0), message(2**21, 2**21)])
+    assert moved["shuffled"] < 100 and 0 < moved["read"] < 100
+
+
 def test_a_stream_merges_its_recent_folders_as_it_goes(warehouse, feed, monkeypatch):
     monkeypatch.setattr(sinks, "COMPACTION_SPANS", (2, 6))
     folder_counts = []
