@@ -6,7 +6,7 @@ the stages that are up to date, and so goes on where it stopped.
 
 import logging
 from collections.abc import Callable, Collection
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame
 
@@ -38,12 +38,25 @@ def publish_reports(warehouse: Warehouse) -> None:
     release.publish(built_from=[bronze.version, silver.version, gold.version])
 
 
+def _run_time(warehouse: Warehouse, signature: str | None) -> datetime:
+    """The time of the run that loaded these very files, or with no files named the stored ones. Else the present."""
+    loaded = warehouse.open(BRONZE).notes.get("built_from")
+    if loaded and signature in (None, loaded[0]):
+        return datetime.fromisoformat(loaded[1])
+    return datetime.now(timezone.utc)
+
+
 def refresh(
-    warehouse: Warehouse, landing: str, at: datetime, stages: Collection[str] = STAGES, reproducible: bool = False
+    warehouse: Warehouse,
+    landing: str,
+    at: datetime | None = None,
+    stages: Collection[str] = STAGES,
+    reproducible: bool = False,
 ) -> list[str]:
     """Run the chosen stages in layer order, and return those that had work to do.
 
     A stage reads the stored layer before it, so any of them can run alone. If one fails, no later one runs.
+    Without ``at``, a refresh of unchanged files resumes the last one.
     """
     if unknown := set(stages) - set(STAGES):
         raise ValueError(f"Unknown stages {sorted(unknown)}; choose from {STAGES}")
@@ -64,7 +77,9 @@ def refresh(
     def versions(*names: str) -> list[str]:
         return [warehouse.open(name).version for name in names]
 
-    delivery = [folder_signature(warehouse.spark, landing), in_utc(at).isoformat()] if "bronze" in stages else []
+    signature = folder_signature(warehouse.spark, landing) if "bronze" in stages else None
+    at = at or _run_time(warehouse, signature)
+    delivery = [signature, in_utc(at).isoformat()]
     run("bronze", BRONZE, delivery, lambda: ingest_exports(warehouse, landing, at, built_from=delivery))
     run("silver", SILVER, versions(BRONZE), lambda: build_silver(warehouse, at))
     run("dimensions", STAGED_DIMENSIONS, versions(SILVER), lambda: stage_dimensions(warehouse))
