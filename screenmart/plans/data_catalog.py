@@ -7,7 +7,18 @@ from screenmart.execution import summary_table
 from screenmart.operators.joins import stack
 from screenmart.operators.profiling import table_profile
 from screenmart.operators.star import Star
-from screenmart.screening import ANSWERS, CLEAN_NAMES, ITEM_NUMBERS, OUTCOME, STAR
+from screenmart.screening import (
+    AGE_BANDS,
+    ANSWERS,
+    CLEAN_NAMES,
+    CLEANING,
+    DOMAINS,
+    ITEM_NUMBERS,
+    NO_AGE_BAND,
+    OUTCOME,
+    PLAUSIBLE_AGES,
+    STAR,
+)
 
 DESCRIPTIONS = {
     STAR.key: "Names the screening; valid within one build",
@@ -27,20 +38,29 @@ DESCRIPTIONS = {
     "age_desc": "Age group that the form is meant for",
 }
 RAW_SOURCES = {clean: raw for raw, clean in CLEAN_NAMES.items()} | {"age_band": "age"}
+DOCUMENTED_DOMAINS = {
+    **dict.fromkeys([STAR.key, *(each.key for each in STAR.dimensions)], "1 or more"),
+    **{name: ", ".join(map(str, values)) for name, values in DOMAINS.items()},
+    **{CLEAN_NAMES[name]: "true, false" for name in CLEANING.booleans},
+    "age": " to ".join(map(str, PLAUSIBLE_AGES)),
+    "age_band": ", ".join([*AGE_BANDS, NO_AGE_BAND]),
+    "ethnicity": "any text",
+    "country": "any text",
+}
 
 
 def data_catalog(star: Star) -> DataFrame:
-    """One row per column of the fact and the dimensions, with its type, meaning, raw source and profile."""
+    """One row per column of the fact and the dimensions, with its type, meaning, domain, raw source and profile."""
     tables = {star.spec.fact: star.fact, **star.dimensions}
     entries = [
-        (table, name, data_type, DESCRIPTIONS.get(name), RAW_SOURCES.get(name))
+        (table, name, data_type, DESCRIPTIONS.get(name), DOCUMENTED_DOMAINS.get(name), RAW_SOURCES.get(name))
         for table, df in tables.items()
         for name, data_type in df.dtypes
     ]
     documented = summary_table(
         star.fact.sparkSession,
         entries,
-        "table_name string, column_name string, data_type string, description string, raw_column string",
+        "table_name string, column_name string, data_type string, description string, domain string, raw_column string",
     )
     profiles = stack([table_profile(df, ()).withColumn("table_name", F.lit(table)) for table, df in tables.items()])
     return documented.join(profiles, ["table_name", "column_name"])

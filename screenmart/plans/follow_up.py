@@ -1,14 +1,18 @@
 """What happens after a screening: clinical assessments, and the people who still wait for one."""
 
 from collections.abc import Sequence
+from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from screenmart.execution import pinned
+from screenmart.functions.dates import MICROS_PER_DAY, instant, micros_between
 from screenmart.functions.text import as_boolean
 from screenmart.operators.cleaning import drop_missing
 from screenmart.operators.history import asof_join, latest
-from screenmart.operators.ordering import number_rows
+from screenmart.operators.joins import lookup
+from screenmart.operators.ordering import first_per_group, number_rows
 from screenmart.screening import OUTCOME
 
 SUBMISSION_ORDER = ("taken_at", "submission_id")
@@ -38,3 +42,30 @@ def referral_priority(current: DataFrame, assessments: DataFrame) -> DataFrame:
     )
     urgency = [F.expr("family_history IS NOT TRUE"), F.desc_nulls_last("age"), "taken_at", "person_id"]
     return number_rows(waiting, urgency, "position", by=["country"]).select(*waiting.columns, "position")
+
+
+def assessment_waits(current: DataFrame, assessments: DataFrame, cutoff: datetime) -> DataFrame:
+    """The Kaplan-Meier curves of the whole days from a first positive screening to an assessment, by family history.
+
+    People who haven't been assessed by the cut-off count as waiting at least until then. The curves are drawn from
+    one count per group and day, so their windows are bounded by the calendar.
+    """
+    end = instant(cutoff)
+    positive = drop_missing(current, ["person_id"]).where(F.col(OUTCOME) & (F.col("taken_at") < end))
+    firsts = first_per_group(positive, ["person_id"], SUBMISSION_ORDER)
+    starts = pinned(firsts.select("person_id", "taken_at", "family_history"))
+
+    visits = assessments.where(F.col("assessed_at") < end).select("person_id", "assessed_at")
+    after_start = lookup(visits, starts.drop("family_history"), ["person_id"]).where("assessed_at >= taken_at")
+    ends = after_start.groupBy("person_id").agg(F.min("assessed_at").alias("ended_at"))
+    waits = starts.join(ends, "person_id", "left")
+    length = F.call_function("div", micros_between("taken_at", F.coalesce("ended_at", end)), F.lit(MICROS_PER_DAY))
+    days = waits.groupBy("family_history", length.cast("int").alias("wait_days")).agg(
+        F.count("ended_at").alias("n_assessed"), F.count_if(F.isnull("ended_at")).alias("n_censored")
+    )
+
+    group = Window.partitionBy("family_history")
+    at_risk = F.sum(F.col("n_assessed") + F.col("n_censored")).over(group.orderBy(F.desc("wait_days")))
+    curves = days.select("family_history", "wait_days", at_risk.alias("at_risk"), "n_assessed", "n_censored")
+    still_waiting = F.product(1 - F.col("n_assessed") / F.col("at_risk")).over(group.orderBy("wait_days"))
+    return curves.withColumn("still_waiting", still_waiting)

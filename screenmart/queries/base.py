@@ -17,6 +17,8 @@ from screenmart.sources.warehouse import Warehouse
 BACKFILL_END = datetime(2025, 1, 1, tzinfo=timezone.utc)
 # By default, models learn from the rows before this time and are judged on the rest.
 TRAINING_END = datetime(2025, 7, 1, tzinfo=timezone.utc)
+# By default, waiting times are observed up to this time.
+OBSERVATION_END = datetime(2026, 1, 1, tzinfo=timezone.utc)
 
 
 def raw_screenings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,8 @@ from screenmart.operators.ordering import row_id
 from screenmart.operators.star import Dimension, build_dimension, key_faults
 from screenmart.plans.data_catalog import data_catalog
 from screenmart.plans.gold import GOLD, KEY_ORDER, WIDE_EXPORT, build_gold, export_wide, read_star
-from screenmart.plans.incremental import LATEST_FILES, PROFILE_KEYS, extend_key_map, replace_files
+from screenmart.plans.incremental import LATEST_FILES, PROFILE_KEYS, extend_key_map, replace_files, update_from_files
+from screenmart.plans.research import export_anonymous
 from screenmart.plans.silver import read_silver
 from screenmart.queries.base import (
     BACKFILL_END,
@@ -19,6 +20,7 @@ from screenmart.queries.base import (
     split_at,
 )
 from screenmart.screening import DEMOGRAPHICS, FAMILY_HEALTH, LOCATION, TEST_CONTEXT, clean_forms
+from screenmart.sources.inputs import read_input
 from screenmart.sources.warehouse import Warehouse
 
 
@@ -42,6 +44,14 @@ def gold_star_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_star(warehouse.open(GOLD)).fact
 
 
+def gold_replace_files(spark: SparkSession, data_dir: str, cutoff: datetime = BACKFILL_END) -> DataFrame:
+    """The fact of a star that has followed each file's latest delivery through a backfill and then an update."""
+    warehouse = Warehouse.scratch(spark)
+    for loads in split_at(raw_screenings(spark, data_dir), "ingested_at", cutoff):
+        update_from_files(warehouse, loads)
+    return read_star(warehouse.open(GOLD)).fact.drop("ingested_at")
+
+
 def _stored_dimension(spark: SparkSession, data_dir: str, dimension: Dimension) -> DataFrame:
     rows = build_dimension(clean_screenings(spark, data_dir), dimension)
     return Warehouse.scratch(spark).write_table(f"gold.{dimension.name}", rows)
@@ -96,3 +106,10 @@ def star_flat_export(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = gold_warehouse(spark, data_dir)
     export_wide(warehouse)
     return warehouse.read_table(WIDE_EXPORT)
+
+
+def k_anonymous_export(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The export for outside research, in which every demographic profile has at least ``k`` rows."""
+    warehouse = silver_warehouse(spark, data_dir)
+    export = export_anonymous(warehouse, read_silver(warehouse), read_input(spark, data_dir, "countries"), k)
+    return spark.read.parquet(export.folder)

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from screenmart.plans import follow_up, submissions, trends
-from screenmart.queries.base import BACKFILL_END, current_submissions, split_at
+from screenmart.queries.base import BACKFILL_END, OBSERVATION_END, current_submissions, split_at
 from screenmart.sources.inputs import read_input
 from screenmart.sources.warehouse import Warehouse
 
@@ -61,3 +61,9 @@ def assessment_links(spark: SparkSession, data_dir: str) -> DataFrame:
 def referral_priority(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each country's ranked list of the people who screened positive and await assessment."""
     return follow_up.referral_priority(current_submissions(spark, data_dir), read_input(spark, data_dir, "assessments"))
+
+
+def assessment_waits(spark: SparkSession, data_dir: str, cutoff: datetime = OBSERVATION_END) -> DataFrame:
+    """How long people wait from a first positive screening to an assessment, counting those who still wait."""
+    current, assessments = current_submissions(spark, data_dir), read_input(spark, data_dir, "assessments")
+    return follow_up.assessment_waits(current, assessments, cutoff)

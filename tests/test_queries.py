@@ -12,7 +12,7 @@ from pyspark.errors import PySparkException
 from screenmart import queries
 from screenmart.execution import map_concurrently
 from screenmart.queries.definitions import sql_definition
-from screenmart.queries.layers import gold_data_catalog, gold_star_build, silver_clean
+from screenmart.queries.layers import gold_data_catalog, gold_replace_files, gold_star_build, silver_clean
 from screenmart.queries.quality import quality_report
 from tests.comparing import assert_matches_sql, run_duckdb
 from tests.made_up import MALFORMED_AGES, screening, write_tables
@@ -50,10 +50,14 @@ def test_query_matches_its_sql(query, comparisons):
         comparison.result()
 
 
-def test_fact_has_the_right_keys_and_a_unique_id(spark, inputs):
+@pytest.mark.parametrize(
+    "query, definition",
+    [(gold_star_build, "fact_keys_and_measures"), (gold_replace_files, "facts_of_latest_deliveries")],
+)
+def test_fact_has_the_right_keys_and_a_unique_id(spark, inputs, query, definition):
     def check(session, folder):
-        fact = gold_star_build(session, folder)
-        assert_matches_sql(fact.drop("screening_id"), sql_definition("fact_keys_and_measures"), folder)
+        fact = query(session, folder)
+        assert_matches_sql(fact.drop("screening_id"), sql_definition(definition), folder)
         assert fact.select("screening_id").dropna().distinct().count() == fact.count()
 
     map_concurrently(spark, lambda each: check(*each), inputs)
@@ -69,7 +73,8 @@ def test_a_malformed_age_fails_only_the_silver_job(spark, tmp_path):
 def test_data_catalog_documents_and_profiles_every_column(spark, awkward_tables):
     entries = {(row.table_name, row.column_name): row for row in gold_data_catalog(spark, awkward_tables).collect()}
     assert len(entries) == 17 + 4 + 3 + 3 + 4
-    assert all(entry.description for entry in entries.values())
+    assert all(entry.description and entry.domain for entry in entries.values())
+    assert [entries["dim_demographics", name].domain for name in ("age", "gender")] == ["15 to 100", "m, f"]
     countries = run_duckdb(sql_definition("dim_location"), awkward_tables)["country"].to_pylist()
     entry = entries["dim_location", "country"]
     assert (entry.raw_column, entry.data_type) == ("contry_of_res", "string")
