@@ -8,18 +8,24 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
+from screenmart.plans.analyses import ANALYSES, Stored
+from screenmart.plans.audit import CHECKS, audit
+from screenmart.plans.bronze import read_exports
 from screenmart.plans.gold import export_wide
-from screenmart.plans.incremental import replace_files
+from screenmart.plans.incremental import current_screenings, update_from_files
+from screenmart.plans.managed import describe_managed, publish_managed
 from screenmart.plans.refresh import REPORTS, STAGES, refresh, table_counts
+from screenmart.plans.research import export_anonymous
 from screenmart.plans.submissions import merge_messages
 from screenmart.plans.uploads import ingest_uploads
-from screenmart.session import build_session
+from screenmart.session import build_session, size_shuffles
 from screenmart.sources.csv_files import read_lines
-from screenmart.sources.inputs import input_schema, stream_input
+from screenmart.sources.folders import Folder
+from screenmart.sources.inputs import input_schema, read_input, stream_input
 from screenmart.sources.warehouse import Warehouse
 from screenmart.streaming import layers, monitors
 
-UPDATES = {"files": (replace_files, "screening_raw"), "submissions": (merge_messages, "submissions")}
+UPDATES = {"files": (update_from_files, "screening_raw"), "submissions": (merge_messages, "submissions")}
 LAYER_STREAMS = {"silver": layers.start_silver, "gold": layers.start_gold}
 MONITOR_STREAMS = {
     "daily-rates": monitors.start_daily_rates,
@@ -30,7 +36,7 @@ _SHOWN_ROWS = 200
 
 
 def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
-    return Warehouse(spark, args.target, args.prefix)
+    return Warehouse(spark, args.target, args.prefix, args.format)
 
 
 def _deliver(result: DataFrame, output: str | None = None) -> None:
@@ -51,13 +57,39 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
             _deliver(report.orderBy(report.columns))
 
 
+def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store the three layers as tables that the catalog manages, from CSV exports or Bronze rows in Parquet."""
+    if args.parquet:
+        bronze = spark.read.schema(input_schema("screening_raw")).parquet(args.input)
+    else:
+        bronze = read_exports(spark, args.input, args.at)
+    publish_managed(bronze, args.target, args.prefix, args.format, args.at)
+    _deliver(describe_managed(spark, args.prefix))
+
+
+def _audit(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run the detailed quality checks on the stored Bronze and Silver tables, and keep their findings."""
+    _deliver(audit(_warehouse(spark, args), args.checks).orderBy("check_name", "layer", "item"), args.output)
+
+
+def _analyse(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a question, statistic or model on the stored layers."""
+    _deliver(ANALYSES[args.name](Stored(_warehouse(spark, args), args.cutoff, args.data)), args.output)
+
+
+def _anonymise(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Export the stored screenings so that no demographic profile is rare, and print the folder."""
+    warehouse, countries = _warehouse(spark, args), read_input(spark, args.data, "countries")
+    print(export_anonymous(warehouse, current_screenings(warehouse), countries, args.k).folder)
+
+
 def _uploads(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load clinic uploads with differing headers, and quarantine their bad lines."""
     ingest_uploads(_warehouse(spark, args), read_lines(spark, args.input), args.at)
 
 
 def _update(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Merge new Parquet rows into a stored table: whole loads of screenings, or messages from the app."""
+    """Merge new Parquet rows: whole loads of screenings into Silver and Gold, or messages from the app."""
     merge, table = UPDATES[args.job]
     merge(_warehouse(spark, args), spark.read.schema(input_schema(table)).parquet(args.input))
 
@@ -109,13 +141,13 @@ def _parser() -> argparse.ArgumentParser:
     stored = argparse.ArgumentParser(add_help=False)
     stored.add_argument("--target", required=True, help="the warehouse's root folder")
     stored.add_argument("--prefix", default="", help="goes before each layer's name in the catalog")
+    stored.add_argument("--format", default="parquet", help="the tables' storage format, such as orc")
     loading = argparse.ArgumentParser(add_help=False)
     loading.add_argument("--input", required=True, help="the folder of headed CSV files")
     loading.add_argument(
         "--at",
         type=datetime.fromisoformat,
-        default=datetime.now(timezone.utc),
-        help="the run's time, in UTC unless it has a zone; give the same one again to resume a run",
+        help="the run's time, in UTC unless it has a zone; by default the present, or that of the refresh to resume",
     )
     answering = argparse.ArgumentParser(add_help=False)
     answering.add_argument("--output", help="a new folder for the whole result; without it, the first rows are shown")
@@ -131,6 +163,22 @@ def _parser() -> argparse.ArgumentParser:
     refreshing = command("refresh", _refresh, loading, stored)
     refreshing.add_argument("--stages", nargs="+", choices=STAGES, default=STAGES, help="run only these")
     refreshing.add_argument("--reproducible", action="store_true", help="number the screenings the same every time")
+    publishing = command("publish", _publish, loading, stored)
+    publishing.add_argument("--parquet", action="store_true", help="the input is Bronze rows in Parquet")
+    auditing = command("audit", _audit, stored, answering)
+    auditing.add_argument("--checks", nargs="+", choices=CHECKS, default=list(CHECKS), help="run only these")
+    analysing = command("analyse", _analyse, stored, answering)
+    analysing.add_argument("name", choices=ANALYSES)
+    analysing.add_argument("--data", help="the folder with the countries, census margins and assessments")
+    analysing.add_argument(
+        "--cutoff",
+        type=datetime.fromisoformat,
+        default=datetime.now(timezone.utc),
+        help="models learn from the rows before this time and score the rest; waits are observed until then",
+    )
+    anonymising = command("anonymise", _anonymise, stored)
+    anonymising.add_argument("--data", required=True, help="the folder with the countries table")
+    anonymising.add_argument("-k", type=int, default=10, help="the fewest rows that a profile may have")
     command("uploads", _uploads, loading, stored)
     updating = command("update", _update, stored)
     updating.add_argument("job", choices=UPDATES)
@@ -157,4 +205,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("screenmart").setLevel(logging.INFO)
-    args.run(spark or build_session(), args)
+    if spark is None:
+        spark, options = build_session(), vars(args)
+        size_shuffles(spark, Folder(spark, options.get("input") or options.get("target") or args.data).size())
+    args.run(spark, args)

@@ -5,9 +5,13 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from screenmart.cli import main
+from screenmart.execution import map_concurrently
 from screenmart.plans import gold
+from screenmart.plans.analyses import ANALYSES
+from screenmart.plans.audit import CHECKS, FINDINGS
 from screenmart.plans.bronze import BRONZE, ingest_exports
 from screenmart.plans.gold import GOLD, read_star
+from screenmart.plans.managed import describe_managed
 from screenmart.plans.questions import outcome_tally
 from screenmart.plans.refresh import REPORTS, STAGES, refresh, table_counts
 from screenmart.plans.silver import SILVER
@@ -15,7 +19,7 @@ from screenmart.plans.uploads import ACCEPTED, QUARANTINE, UPLOADS
 from screenmart.screening import EXPORT_HEADER
 from screenmart.sources.csv_files import read_csv, read_lines
 from tests.comparing import bag
-from tests.made_up import moment
+from tests.made_up import moment, screening, write_table
 
 HEADER = ",".join(EXPORT_HEADER)
 LAYERS = STAGES[:-1]
@@ -110,6 +114,66 @@ def test_a_stopped_refresh_leaves_the_old_star_and_resumes(warehouse, landing, m
     assert dict(warehouse.sql(by_sql, "gold").collect()) == before | {"Albion": 1}
 
 
+def test_without_a_time_a_refresh_resumes_until_the_files_change(warehouse, landing):
+    run(warehouse, "refresh", "--input", landing, "--stages", "bronze")
+    assert refresh(warehouse, str(landing), stages=["bronze", "silver"]) == ["silver"]
+    (landing / "more.csv").write_text(one_form(40, "Albion"))
+    assert refresh(warehouse, str(landing), stages=["bronze"]) == ["bronze"]
+
+
+def test_files_that_come_after_a_refresh_reach_its_star(warehouse, landing, tmp_path):
+    (landing / "more.csv").write_text(one_form(40, "Albion"))
+    refresh(warehouse, str(landing), moment(0), LAYERS)
+    before = countries(warehouse)
+    write_table(tmp_path / "new.parquet", "screening_raw", [screening("more.csv", day=1, contry_of_res="Oz")])
+    run(warehouse, "update", "files", "--input", tmp_path / "new.parquet")
+    assert before.pop("Albion") == 1 and countries(warehouse) == before | {"Oz": 1}
+    assert refresh(warehouse, str(landing), moment(0), LAYERS) == []
+
+
+def test_the_audit_keeps_the_findings_worked_out_by_hand(spark, warehouse, landing, tmp_path):
+    refresh(warehouse, str(landing), moment(0), ["bronze", "silver"])
+    run(warehouse, "audit", "--output", tmp_path / "summary")
+    run(warehouse, "audit", "--checks", "score_mismatches")
+    lines = {row[:3]: row[3:] for row in spark.read.parquet(str(tmp_path / "summary")).collect()}
+    assert lines["raw_completeness", "bronze", "relation"] == (2, 12.5)
+    assert lines["age_profile", "bronze", "max_age"] == (15, 383)
+    assert lines["age_box_stats", "silver", "n_outliers"] == (10, 1)
+    assert lines["duplicate_groups", "bronze", "2"] == lines["ethnicity_values", "silver", None] == (1, None)
+    assert warehouse.sql("SELECT * FROM score_mismatches", "audit").collect() == [(5, 6)]
+    assert set(warehouse.open(FINDINGS).tables) == set(CHECKS) and warehouse.open(SILVER).number == 1
+
+
+def test_every_analysis_and_the_research_export_run_on_the_stored_layers(warehouse, landing, small_tables, tmp_path):
+    refresh(warehouse, str(landing), moment(0), LAYERS)
+    run(warehouse, "update", "submissions", "--input", f"{small_tables}/submissions.parquet")
+
+    def analyse(name):
+        run(warehouse, "analyse", name, "--data", small_tables, "--cutoff", "2025-07-01", "--output", tmp_path / name)
+
+    map_concurrently(warehouse.spark, analyse, ANALYSES)
+    assert min(warehouse.spark.read.parquet(str(tmp_path / "top_countries")).collect()) == (1, "India", 4, 0.0)
+    run(warehouse, "anonymise", "--data", small_tables, "-k", 2)
+    levels = warehouse.sql("SELECT n_hidden, country FROM screenings_anonymous", "export").collect()
+    assert sorted(row for row in levels if row.n_hidden < 2) == [(0, "United States")] * 2 + [(1, "India")] * 2
+    assert len(levels) == 10
+
+
+def test_exports_are_published_as_managed_tables_again_and_again(spark, warehouse, landing):
+    for file_format in ("parquet", "orc"):
+        run(warehouse, "publish", "--input", landing, "--format", file_format)
+    described = describe_managed(spark, warehouse.prefix).collect()
+    assert len(described) == 79 and {(row.storage_format, row.managed) for row in described} == {("orc", True)}
+    assert {row.n_rows for row in described} == {16, 14, 12, 5, 13, 8}
+
+
+def test_a_very_wide_line_loads_and_a_hidden_file_is_reported(warehouse, landing, caplog):
+    (landing / "wide.csv").write_text(one_form(40, "Albion").rstrip() + ",x" * 100_000)
+    (landing / "_north.csv").write_text(one_form(40, "Albion"))
+    assert ingest_exports(warehouse, str(landing)) == 17
+    assert "_north.csv" in caplog.text
+
+
 def test_a_malformed_age_stops_at_silver_and_leaves_it_as_it_was(warehouse, landing):
     for stage in ("bronze", "silver"):
         assert refresh(warehouse, str(landing), moment(0), [stage]) == [stage]
