@@ -5,10 +5,13 @@ again, so that a lost executor costs at most part of one stage. All stages but t
 given, extra ones included. A null text counts as empty, and no documents give no rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from screenmart.llm import exact_dedup, language, packing, queries, simhash
 from screenmart.llm.corpus import stored
+from screenmart.session import build_session
 from screenmart.sources.inputs import read_input
 
 
@@ -57,3 +60,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline on the cluster that Spark is configured for."""
+    parser = argparse.ArgumentParser(description="Filter, deduplicate, mix and pack a corpus.")
+    parser.add_argument("--data", required=True, help="the folder that holds documents.parquet")
+    parser.add_argument("--output", required=True, help="a new folder for the packed pieces")
+    args = parser.parse_args()
+    run(build_session(), args.data).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
