@@ -91,13 +91,13 @@ def _shared_segments(passages: DataFrame, window: int, gram: int, shard_bytes: i
     cuts = stored(map_chunks(passages, find, _CUTS, "bytes", _HASHING_BYTES), "cuts")
     uses = F.sum(1 + F.col("periodic").cast("int"))
     totals = cuts.groupBy("anchor").agg(uses.alias("uses"), F.sum("length").alias("size"))
-    # With this side stored, adaptive execution can split the join below where one anchor has many cuts.
     shared = stored(totals.where(F.col("uses") > 1).drop("uses"), "anchors")
     crowded = F.col("size") > shard_bytes
     size, n_crowded = shared.agg(F.zeroifnull(F.sum(F.when(~crowded, F.col("size")))), F.count_if(crowded)).first()
 
     cut = F.struct("start", "length", "anchor", crowded.alias("crowded"))
-    wanted = cuts.join(shared, "anchor").groupBy("key", "origin").agg(F.sort_array(F.collect_set(cut)).alias("cuts"))
+    candidates = salted_join(cuts, shared, "anchor", spread_by="key")
+    wanted = candidates.groupBy("key", "origin").agg(F.sort_array(F.collect_set(cut)).alias("cuts"))
     segments = map_chunks(passages.join(wanted, ["key", "origin"]), _cut_out, _SEGMENTS, "bytes")
     return stored(segments, "segments"), size, n_crowded
 
