@@ -1,6 +1,8 @@
 """Measuring the completeness, consistency, uniqueness and accuracy of any flat table."""
 
+import operator
 from collections.abc import Collection, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +10,7 @@ from pyspark.sql.types import DoubleType, FloatType, NumericType, StringType, St
 
 from screenmart.functions.names import column, columns
 from screenmart.functions.numbers import finite, percentage, row_hash, sum_or_zero
-from screenmart.functions.reshape import named_values
+from screenmart.functions.reshape import named_values, rows_of
 from screenmart.functions.text import SENTINELS, is_sentinel
 from screenmart.operators.cleaning import project, try_cast_columns
 from screenmart.operators.joins import stack
@@ -110,25 +112,30 @@ def raw_numeric_profile(df: DataFrame, col: str) -> DataFrame:
 def table_profile(df: DataFrame, sentinels: Sequence[str] = SENTINELS) -> DataFrame:
     """Per column: rows, missing values, exact distinct values, and the range and mean of finite numbers.
 
-    Each column is scanned on its own and reduced to its value counts, from which all figures follow.
+    One scan turns the cells into rows and counts each column's values, from which all figures follow. These rows have
+    a slot per data type, so that values are compared as they are and not as text.
     """
-
-    def profile(field: StructField) -> DataFrame:
-        present = F.when(~_is_missing(field, sentinels), column(field.name)).alias("value")
-        counts = df.groupBy(present).agg(F.count("*").alias("n"))
-        value, n = F.col("value"), F.col("n")
-        number = finite(value) if isinstance(field.dataType, NumericType) else F.lit(None).cast("double")
-        return counts.agg(
-            F.lit(field.name).alias("column_name"),
-            sum_or_zero(n).alias("n_rows"),
-            sum_or_zero(F.when(value.isNull(), n)).alias("n_missing"),
-            F.count(value).alias("n_distinct"),
-            F.min(number).alias("min_value"),
-            F.max(number).alias("max_value"),
-            (F.sum(number * n) / F.sum(F.when(number.isNotNull(), n))).alias("mean_value"),
-        )
-
-    return stack([profile(field) for field in df.schema])
+    slots = {kind: f"value_{index}" for index, kind in enumerate(dict.fromkeys(f.dataType for f in df.schema))}
+    empty = {slot: F.lit(None).cast(kind) for kind, slot in slots.items()}
+    cells = rows_of(
+        {"place": place, **empty, slots[field.dataType]: F.when(~_is_missing(field, sentinels), column(field.name))}
+        for place, field in enumerate(df.schema)
+    )
+    counts = df.select(cells).groupBy("place", *slots.values()).agg(F.count("*").alias("n"))
+    every_column = df.sparkSession.range(len(df.columns), numPartitions=1).selectExpr("int(id) AS place")
+
+    n, is_present = F.col("n"), reduce(operator.or_, map(F.isnotnull, slots.values()))
+    numbers = [finite(F.col(slot)) for kind, slot in slots.items() if isinstance(kind, NumericType)]
+    number = F.coalesce(*numbers, F.lit(None).cast("double"))
+    name = F.get(F.lit(df.columns), "place").alias("column_name")
+    return counts.unionByName(every_column, allowMissingColumns=True).groupBy(name).agg(
+        sum_or_zero(n).alias("n_rows"),
+        sum_or_zero(F.when(~is_present, n)).alias("n_missing"),
+        F.count_if(is_present).alias("n_distinct"),
+        F.min(number).alias("min_value"),
+        F.max(number).alias("max_value"),
+        (F.sum(number * n) / F.sum(F.when(number.isNotNull(), n))).alias("mean_value"),
+    )
 
 
 def approx_distinct_profile(df: DataFrame) -> DataFrame:
