@@ -5,7 +5,7 @@ A token folder holds two Parquet tables, so that Spark's writers and readers han
 - ``frequencies``: the entropy coder's table, counted over the whole corpus and shared by all blocks.
 - ``blocks``: runs of whole documents, each coded on its own. A block has its ``start`` in the corpus, its documents'
   ids and lengths, the coder's ``checkpoint`` and ``words``, and the CRC-32 of its ids. Any block decodes without the
-  others, so reading is as parallel as the scan.
+  others, so reading is as parallel as the scan. Taken in order of their paths, the files hold the corpus in order.
 """
 
 import zlib
@@ -76,7 +76,7 @@ def _slice_starts(plain: DataFrame) -> np.ndarray:
 def _encode_blocks(blocks: pa.RecordBatch, table: Broadcast, starts: Broadcast, id_type: np.dtype) -> Columns:
     ids = [np.frombuffer(block.as_buffer(), id_type) for block in blocks["ids"]]
     coded = [table.value.encode(block) for block in ids]
-    return {name: blocks[name] for name in ("n_tokens", "doc_ids", "lengths")} | {
+    return {name: blocks[name] for name in ("slice", "n_tokens", "doc_ids", "lengths")} | {
         "start": starts.value[blocks["slice"].to_numpy()] + blocks["offset"].to_numpy(),
         "checkpoint": [checkpoint.tobytes() for checkpoint, _ in coded],
         "words": [words.tobytes() for _, words in coded],
@@ -118,8 +118,9 @@ def write_token_files(docs: DataFrame, tokenizer: DocumentTokenizer, path: str,
     frequencies.coalesce(1).write.parquet(f"{path}/frequencies")
     starts = share(_slice_starts(plain))
     encode = partial(_encode_blocks, table=share(table), starts=starts, id_type=tokenizer.compact_type)
-    blocks = map_chunks(plain, encode, _BLOCK, "ids")
-    blocks.write.options(**BULKY_ROW_OPTIONS).parquet(f"{path}/blocks", compression="none")
+    blocks = map_chunks(plain, encode, f"slice int, {_BLOCK}", "ids")
+    named = blocks.withColumn("slice", F.format_string("%06d", "slice")).sortWithinPartitions("slice", "start")
+    named.write.options(**BULKY_ROW_OPTIONS).parquet(f"{path}/blocks", partitionBy="slice", compression="none")
     Folder(spark, path).create_text(_COMPLETE_MARK, "")
 
 

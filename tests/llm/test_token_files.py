@@ -78,7 +78,9 @@ def test_odd_rows_come_back_in_order_across_blocks_and_files(spark, folder, odd_
     assert found == Counter((doc.doc_id, *ids_of(doc.text)) for doc in odd_docs)
     assert [row.start for row in rows] == [0, *accumulate(row.n_tokens for row in rows[:-1])]
     assert [row.doc_id for row in rows] == [None] * 3 + sorted(doc.doc_id for doc in odd_docs if doc.doc_id)
-    assert pq.read_table(folder / "blocks").num_rows > 10
+    files = sorted(folder.glob("blocks/*/*.parquet"))
+    starts = [start for file in files for start in pq.read_table(file)["start"].to_pylist()]
+    assert len(starts) > 10 and starts == sorted(starts)
 
 
 def test_an_unfinished_folder_and_a_wrong_checksum_are_errors(spark, folder, tmp_path):
