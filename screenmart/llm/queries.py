@@ -43,7 +43,7 @@ def _held_out(folds: int, fold: int) -> Column:
 
 def training_tokenizer(spark: SparkSession) -> DocumentTokenizer:
     """The tokenizer that training sequences are made with."""
-    return load_tokenizer(spark, tokenizer_file("word_bpe_49k.json"), end_id=2, drops_white_space=True)
+    return load_tokenizer(spark, tokenizer_file("word_bpe_49k.json"), end_id=2, uncased_words=True)
 
 
 def training_mix(docs: DataFrame) -> mixing.Mix:

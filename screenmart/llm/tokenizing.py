@@ -1,6 +1,7 @@
 """Turning texts into token ids with a ready-made tokenizer."""
 
 import os
+import re
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import lru_cache
@@ -8,17 +9,22 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from screenmart.llm.arrays import as_binaries, bounds_of, flat_bytes, numbered, split_words
+from screenmart.llm.arrays import as_binaries, bounds_of, flat_bytes, leading_bytes, numbered, scrambled, split_words
 
 # How token ids are laid out in the binary columns that the operators return.
 ID_TYPE = np.dtype("<u4")
 
-_REMEMBERED_WORDS = 400_000
-_LONGEST_REMEMBERED_WORD = 32
+# A worker's memory of words takes about 100 MB. A word and its ids each have to fit in one cell.
+_MEMORY_SLOTS = 1 << 21
+_CELL_BYTES = 24
+# What fills up eight bytes after 0 to 8 bytes of a word. UTF-8 never has the byte 0xFF.
+_FILLING = np.array([(1 << 64) - (1 << 8 * length) for length in range(9)], np.uint64)
 _WORDS_PER_CALL = 256
+_PROBE = "Two  WORDS, it's\nthem... (12+3)"
 
 
 def tokenizer_file(name: str) -> str:
@@ -26,48 +32,93 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-class _Encoder:
-    """A loaded tokenizer with a bounded memory of the words it has encoded."""
+class _WordMemory:
+    """A direct-mapped cache from words to the bytes of their ids, which handles a whole array of words at once."""
 
-    def __init__(self, definition: str, id_type: np.dtype) -> None:
+    def __init__(self, n_slots: int) -> None:
+        self._words = np.zeros((n_slots, _CELL_BYTES // 8), np.uint64)
+        self._ids = np.zeros((n_slots, _CELL_BYTES), np.uint8)
+        self._sizes = np.zeros(n_slots, np.uint8)
+
+    def recall(self, words: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
+        """The ids of distinct words. Those that aren't remembered come from ``encode``, and take over their slots."""
+        data, bounds = flat_bytes(words)
+        places = np.minimum(bounds[:-1, None] + np.arange(0, _CELL_BYTES, 8), bounds[1:, None])
+        cells = leading_bytes(data)[places] | _FILLING[np.minimum(bounds[1:, None] - places, 8)]
+        slots = scrambled(scrambled(cells[:, 0]) + cells[:, 1:].sum(axis=1)).view(np.int64) % len(self._sizes)
+        is_short = np.diff(bounds) < _CELL_BYTES
+        is_known = is_short & (self._words.take(slots, axis=0) == cells).all(axis=1)
+        known, new = np.flatnonzero(is_known), np.flatnonzero(~is_known)
+
+        sizes = self._sizes[slots[known]]
+        recalled = self._ids.take(slots[known], axis=0)[np.arange(_CELL_BYTES) < sizes[:, None]]
+        encoded = encode(words.take(new))
+        fitting = np.flatnonzero(is_short[new] & (pc.binary_length(encoded).to_numpy() <= _CELL_BYTES))
+        fitting = fitting[np.unique(slots[new[fitting]], return_index=True)[1]]
+        self._store(slots[new[fitting]], cells[new[fitting]], encoded.take(fitting))
+
+        place = np.where(is_known, np.cumsum(is_known), len(known) + np.cumsum(~is_known)) - 1
+        return pa.concat_arrays([as_binaries(recalled, bounds_of(sizes)), encoded]).take(place)
+
+    def _store(self, slots: np.ndarray, cells: np.ndarray, encoded: pa.Array) -> None:
+        data, bounds = flat_bytes(encoded)
+        padded = np.zeros((len(slots), _CELL_BYTES), np.uint8)
+        padded[np.arange(_CELL_BYTES) < np.diff(bounds)[:, None]] = data
+        self._words[slots], self._ids[slots], self._sizes[slots] = cells, padded, np.diff(bounds)
+
+
+class Encoder:
+    """A loaded tokenizer. Both ways of encoding give the ids of a batch of texts, and each text's bounds."""
+
+    def __init__(self, definition: str, id_type: np.dtype, memory_slots: int = _MEMORY_SLOTS) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._id_type = id_type
-        self._remembered: dict[str, bytes] = {}
+        self._memory = _WordMemory(memory_slots)
+        # Case matters to special tokens, and to how combining accents are composed.
+        special = [re.escape(token.content) for token in self._tokenizer.get_added_tokens_decoder().values()]
+        self._case_sensitive = "|".join([r"[\x{300}-\x{36F}]", *special])
+
+    def highest_id(self) -> int:
+        """The highest id of the vocabulary, special tokens included."""
+        return max(self._tokenizer.get_vocab().values())
 
     def text_by_text(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """For any tokenizer."""
         encoded = (self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts.to_pylist())
         ids = [np.array(part, self._id_type) for part in encoded]
         return np.concatenate(ids), bounds_of(np.array([len(part) for part in ids]))
 
     def word_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        words, bounds = split_words(texts)
+        """For a tokenizer of uncased words. It only sees the words that aren't remembered."""
+        words, bounds = split_words(self._with_fewer_spellings(texts))
         numbers, distinct = numbered(words)
-        spelled = distinct.to_numpy(zero_copy_only=False)
-        encoded = list(map(self._remembered.get, spelled))
-        new = [number for number, ids in enumerate(encoded) if ids is None]
-        for first in range(0, len(new), _WORDS_PER_CALL):
-            some = new[first : first + _WORDS_PER_CALL]
-            for number, ids in zip(some, self._encode_new(spelled[some].tolist())):
-                encoded[number] = ids
-        data, places = flat_bytes(pa.array(encoded, pa.large_binary()).take(numbers))
+        data, places = flat_bytes(self._memory.recall(distinct, self._encode_words).take(numbers))
         return data.view(self._id_type), places[bounds] // self._id_type.itemsize
 
-    def _encode_new(self, words: list[str]) -> list[bytes]:
-        found = self._tokenizer.encode(" ".join(words), add_special_tokens=False)
-        word_starts = bounds_of(np.fromiter(map(len, words), np.int64) + 1)
-        bounds = np.searchsorted([start for start, _ in found.offsets], word_starts)
-        encoded = as_binaries(np.array(found.ids, self._id_type), bounds).to_numpy(zero_copy_only=False).tolist()
-        # Common words turn up early, so a full memory is simply left as it is.
-        if len(self._remembered) < _REMEMBERED_WORDS:
-            self._remembered.update(pair for pair in zip(words, encoded) if len(pair[0]) <= _LONGEST_REMEMBERED_WORD)
-        return encoded
+    def _with_fewer_spellings(self, texts: pa.Array) -> pa.Array:
+        """Lower-case A to Z and part them from the punctuation after them, as the tokenizer is going to anyway."""
+        data, bounds = flat_bytes(pc.ascii_lower(texts))
+        is_letter, is_mark = (data >= ord("a")) & (data <= ord("z")), (data >= ord("!")) & (data <= ord("/"))
+        cuts = np.flatnonzero(is_letter[:-1] & is_mark[1:]) + 1
+        parted = as_binaries(np.insert(data, cuts, ord(" ")), bounds + np.searchsorted(cuts, bounds)).view(pa.string())
+        return pc.if_else(pc.match_substring_regex(texts, self._case_sensitive, ignore_case=True), texts, parted)
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        spelled, word_starts = words.to_numpy(zero_copy_only=False), bounds_of(pc.utf8_length(words).to_numpy() + 1)
+        ids, token_starts = [], []
+        for first in range(0, len(words), _WORDS_PER_CALL):
+            run, run_start = " ".join(spelled[first : first + _WORDS_PER_CALL]), int(word_starts[first])
+            found = self._tokenizer.encode(run, add_special_tokens=False)
+            ids += found.ids
+            token_starts += [run_start + start for start, _ in found.offsets]
+        return as_binaries(np.array(ids, self._id_type), np.searchsorted(token_starts, word_starts))
 
 
 @lru_cache(maxsize=1)
-def _encoder(definition: str, id_type: np.dtype) -> _Encoder:
-    return _Encoder(definition, id_type)
+def _encoder(definition: str, id_type: np.dtype) -> Encoder:
+    return Encoder(definition, id_type)
 
 
 @dataclass(frozen=True)
@@ -84,19 +135,22 @@ class DocumentTokenizer:
     compact_type: np.dtype
 
 
-def load_tokenizer(spark: SparkSession, path: str, end_id: int, drops_white_space: bool = False) -> DocumentTokenizer:
+def load_tokenizer(spark: SparkSession, path: str, end_id: int, uncased_words: bool = False) -> DocumentTokenizer:
     """Read a JSON file of the ``tokenizers`` library, and send it to the executors.
 
-    Set ``drops_white_space`` for a tokenizer that splits at white space and discards it. A word's ids then don't
-    depend on its neighbours, so each distinct word is encoded once, which is several times as fast.
+    Set ``uncased_words`` for a tokenizer that lower-cases, splits letters from punctuation, and drops white space. A
+    word's ids then don't depend on its neighbours, so they can be remembered, which is many times as fast.
     """
     definition = spark.sparkContext.broadcast(Path(path).read_text(encoding="utf-8"))
-    highest_id = max(end_id, *Tokenizer.from_file(path).get_vocab().values())
-    compact_type = np.dtype("<u2") if highest_id < 1 << 16 else ID_TYPE
+    trial, probe = Encoder(definition.value, ID_TYPE, memory_slots=1), pa.array([_PROBE])
+    if uncased_words and not np.array_equal(trial.word_by_word(probe)[0], trial.text_by_text(probe)[0]):
+        raise ValueError(f"{path} is not a tokenizer of uncased words")
+    n_ids = max(end_id, trial.highest_id()) + 1
+    compact_type = np.dtype("<u2") if n_ids <= 1 << 16 else ID_TYPE
 
     def encode(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         encoder = _encoder(definition.value, compact_type)
-        ids, bounds = encoder.word_by_word(texts) if drops_white_space else encoder.text_by_text(texts)
+        ids, bounds = encoder.word_by_word(texts) if uncased_words else encoder.text_by_text(texts)
         return np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
 
-    return DocumentTokenizer(encode, end_id, highest_id + 1, compact_type)
+    return DocumentTokenizer(encode, end_id, n_ids, compact_type)

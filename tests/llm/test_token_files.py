@@ -3,6 +3,7 @@
 import zlib
 from collections import Counter
 from itertools import accumulate
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -16,9 +17,10 @@ from tokenizers import Tokenizer
 from screenmart.llm import queries
 from screenmart.llm.rans import FrequencyTable
 from screenmart.llm.token_files import read_token_files, write_token_files
-from screenmart.llm.tokenizing import load_tokenizer, tokenizer_file
+from screenmart.llm.tokenizing import ID_TYPE, Encoder, load_tokenizer, tokenizer_file
 
-FRAGMENTS = st.sampled_from([" ", "\n", "\x0b", "\x1c", " ", "́", "'s", "Σ", "İ", "<|endoftext|>", "12", "ab"])
+SPACES_AND_ACCENTS = [" ", "\n", "\x0b", "\x1c", "\xa0", "\u0301", "\u030c", "\x00" * 12]
+FRAGMENTS = st.sampled_from([*SPACES_AND_ACCENTS, *"'s 'LL Σ İ J ab . ,! 12 <|endoftext|> <|EndOfText|>".split()])
 
 
 @pytest.fixture(scope="module")
@@ -39,6 +41,16 @@ def test_a_tokenizer_that_keeps_white_space_and_needs_wide_ids(spark):
     path, text = tokenizer_file("byte_bpe_50k.json"), "two  spaces\n\n and lines "
     ids, _ = load_tokenizer(spark, path, end_id=70_000).encode(pa.array([text, ""]))
     assert ids.tolist() == [*Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids, 70_000, 70_000]
+    with pytest.raises(ValueError, match="not a tokenizer of uncased words"):
+        load_tokenizer(spark, path, end_id=0, uncased_words=True)
+
+
+@pytest.mark.parametrize("memory_slots", [7, 10_000])
+def test_words_that_share_a_slot_or_overflow_a_cell_are_recalled_exactly(ids_of, memory_slots):
+    encoder = Encoder(Path(tokenizer_file("word_bpe_49k.json")).read_text(encoding="utf-8"), ID_TYPE, memory_slots)
+    text = " ".join(letter * length for letter in "a7é" for length in range(1, 30))
+    for _ in range(2):
+        assert encoder.word_by_word(pa.array([text]))[0].tolist() == ids_of(text)[:-1]
 
 
 @pytest.mark.parametrize("count", [1, 511, 512, 513, 100_000])
