@@ -53,6 +53,15 @@ def salted_join(rows: DataFrame, table: DataFrame, on: str, spread_by: str, how:
     return salted.join(copies, [on, "_salt"], how).drop("_salt")
 
 
+def dealt_evenly(df: DataFrame, name: str, lot: Column, n_groups: int) -> DataFrame:
+    """Put the rows into numbered groups by a hash ``lot``, and give the groups to the tasks in turn.
+
+    Left to itself, a shuffle would hash several groups into one task and none into others.
+    """
+    grouped = df.withColumn(name, F.pmod(lot, F.lit(n_groups)).cast("int"))
+    return grouped.repartitionById(min(n_groups, shuffle_width(df.sparkSession)), F.col(name))
+
+
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Like ``pinned``, for bulky rows: they are kept in the shared folder as compressed Parquet."""
     folder = scratch_folder(df.sparkSession, purpose)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from screenmart.llm import arrays
 from screenmart.llm.anchors import cut_segments
-from screenmart.llm.corpus import document_key, document_text, salted_join, stored
+from screenmart.llm.corpus import dealt_evenly, document_key, document_text, salted_join, stored
 from screenmart.llm.suffix_array import starts_of_repeats
 from screenmart.llm.tasks import Columns, map_chunks, map_groups
 
@@ -80,8 +80,7 @@ def _search_shard(segments: pa.RecordBatch, window: int) -> Columns:
 
 
 def _search(segments: DataFrame, n_shards: int, window: int) -> DataFrame:
-    shard = F.pmod(F.xxhash64("anchor"), F.lit(max(n_shards, 1))).alias("shard")
-    sharded = segments.select(shard, "key", "origin", "bytes")
+    sharded = dealt_evenly(segments, "shard", F.xxhash64("anchor"), max(n_shards, 1)).drop("anchor", "crowded")
     return map_groups(sharded, "shard", partial(_search_shard, window=window), _SPANS)
 
 
