@@ -8,6 +8,7 @@ from screenmart.functions.names import columns
 
 # For rows of up to megabytes each. Parquet's defaults would have a task buffer hundreds of them.
 BULKY_ROW_OPTIONS = {"parquet.block.size": 8 << 20, "parquet.page.size.row.check.min": 1}
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def document_id() -> Column:
@@ -63,7 +64,16 @@ def dealt_evenly(df: DataFrame, name: str, lot: Column, n_groups: int) -> DataFr
 
 
 def stored(df: DataFrame, purpose: str) -> DataFrame:
-    """Like ``pinned``, for bulky rows: they are kept in the shared folder as compressed Parquet."""
-    folder = scratch_folder(df.sparkSession, purpose)
-    df.write.options(**BULKY_ROW_OPTIONS).parquet(folder, compression="zstd")
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
+    """Like ``pinned``, for bulky rows: they are kept in the shared folder as compressed Parquet.
+
+    The shuffles behind them may be as large as the corpus. Spark is asked to release those right away, and not
+    whenever their plan happens to be garbage-collected.
+    """
+    spark, folder = df.sparkSession, scratch_folder(df.sparkSession, purpose)
+    usual = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, True)
+    try:
+        df.write.options(**BULKY_ROW_OPTIONS).parquet(folder, compression="zstd")
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, usual)
+    return spark.read.schema(df.schema).parquet(folder)
