@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from screenmart.llm.arrays import as_binaries, bounds_of, flat_bytes, ranges, sums
-from screenmart.llm.corpus import document_id, document_text
+from screenmart.llm.corpus import dealt_evenly, document_id, document_text
 from screenmart.llm.tasks import Columns, map_chunks, map_groups
 from screenmart.llm.tokenizing import ID_TYPE, DocumentTokenizer
 
@@ -124,8 +124,8 @@ def pack_documents(
     # A row takes memory besides its text, so that even empty ones fill a group.
     total_bytes = texts.agg(F.sum(F.octet_length("text") + 64)).first()[0] or 1
     pieces = map_chunks(texts, _PieceCutter(tokenizer, sequence_length), _PIECES, "text", _ENCODE_BYTES)
-    dealt = pieces.withColumn("lot", F.xxhash64(F.lit(seed), "doc_id", "copy", "start", "ids")).drop("copy")
-    grouped = dealt.withColumn("group", F.pmod("lot", F.lit(math.ceil(total_bytes / group_bytes))))
+    drawn = pieces.withColumn("lot", F.xxhash64(F.lit(seed), "doc_id", "copy", "start", "ids")).drop("copy")
+    grouped = dealt_evenly(drawn, "group", F.col("lot"), math.ceil(total_bytes / group_bytes))
     pack = partial(_pack_group, capacity=sequence_length, pad_id=pad_id, id_type=tokenizer.compact_type)
     return map_groups(grouped, "group", pack, _SEQUENCES)
 
