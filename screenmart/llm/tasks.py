@@ -1,6 +1,7 @@
 """Running array code on the executors, a bounded chunk at a time."""
 
 import io
+import threading
 import zipfile
 from collections.abc import Callable, Iterator, Mapping
 from pathlib import Path
@@ -23,22 +24,27 @@ from screenmart.sources.folders import Folder
 Columns = Mapping[str, np.ndarray | pa.Array | list]
 
 _supplied: WeakSet[SparkContext] = WeakSet()
+_SUPPLY_LOCK = threading.Lock()
+
+
+def _zipped(package: Path) -> bytes:
+    archive = io.BytesIO()
+    with zipfile.ZipFile(archive, "w") as files:
+        for module in package.rglob("*.py"):
+            files.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+    return archive.getvalue()
 
 
 def _supply_library(spark: SparkSession) -> None:
     """Send this library to the executors, once, so that it need not be installed there."""
-    if spark.sparkContext in _supplied:
-        return
-    package, archive = Path(screenmart.__file__).parent, io.BytesIO()
-    # A library that was imported from an archive came through --py-files, and is there already.
-    if package.is_dir():
-        with zipfile.ZipFile(archive, "w") as files:
-            for module in package.rglob("*.py"):
-                files.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-        folder = Folder(spark, scratch_folder(spark, "library"))
-        folder.create_bytes("screenmart-tasks.zip", archive.getvalue())
-        spark.sparkContext.addPyFile(f"{folder.path}/screenmart-tasks.zip")
-    _supplied.add(spark.sparkContext)
+    package = Path(screenmart.__file__).parent
+    with _SUPPLY_LOCK:
+        # A library that was imported from an archive came through --py-files, and is there already.
+        if spark.sparkContext not in _supplied and package.is_dir():
+            folder = Folder(spark, scratch_folder(spark, "library"))
+            folder.create_bytes("screenmart-tasks.zip", _zipped(package))
+            spark.sparkContext.addPyFile(f"{folder.path}/screenmart-tasks.zip")
+            _supplied.add(spark.sparkContext)
 
 
 def _batch_maker(spark: SparkSession, schema: str) -> Callable[[Columns], pa.RecordBatch]:
