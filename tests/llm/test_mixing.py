@@ -8,7 +8,6 @@ import pytest
 from screenmart.execution import summary_table
 from screenmart.llm import queries
 from screenmart.llm.mixing import mix_sources
-from tests.comparing import bag
 from tests.llm.made_up import Doc, table, words_of
 
 
