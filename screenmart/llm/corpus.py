@@ -3,11 +3,15 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from screenmart.execution import scratch_folder, shuffle_width
+from screenmart.execution import pinned, scratch_folder, shuffle_width
 from screenmart.functions.names import columns
 
 # For rows of up to megabytes each. Parquet's defaults would have a task buffer hundreds of them.
 BULKY_ROW_OPTIONS = {"parquet.block.size": 8 << 20, "parquet.page.size.row.check.min": 1}
+# So many copies of one row may meet in a task. With more, operators spread them out, which costs extra work.
+COPIES_PER_TASK = 16
+# Salts are hashed to tasks, so it takes several per task for them to even out.
+_SALTS_PER_TASK = 8
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -26,30 +30,41 @@ def document_key(*also: str) -> Column:
     return F.struct(document_id(), F.xxhash64(document_text(), *columns(also)).alias("content")).alias("key")
 
 
-def pick_documents(docs: DataFrame, wanted: DataFrame, key: Column) -> DataFrame:
-    """Add to each row of ``wanted`` the document with its ``key``, as a struct ``document``.
+def pinned_rows(df: DataFrame) -> DataFrame:
+    """Pin the rows, each with a number ``row`` that tells even the copies of a repeated row apart."""
+    return pinned(df.withColumn("row", F.monotonically_increasing_id()))
+
+
+def has_frequent_key(rows: DataFrame) -> bool:
+    """Whether any ``key`` has more rows than should meet in one task."""
+    return not rows.groupBy("key").count().where(F.col("count") > COPIES_PER_TASK).isEmpty()
+
+
+def documents_by_key(docs: DataFrame, key: Column) -> DataFrame:
+    """Each ``key`` once, with its document as a struct ``document``.
 
     Of several documents with one key, the same one is taken in every run.
     """
     details = F.to_json(F.struct(*columns(name for name in docs.columns if name.lower() != "text")))
     keyed = docs.select(key, F.struct("*").alias("document"), F.xxhash64(details).alias("tie"))
     numbered = keyed.withColumn("copy", F.row_number().over(Window.partitionBy("key").orderBy("tie")))
-    return numbered.where(F.col("copy") == 1).select("key", "document").join(wanted, "key")
+    return numbered.where(F.col("copy") == 1).select("key", "document")
 
 
 def keep_documents(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The documents whose ``key`` has a verdict with ``kept`` true, each once."""
     wanted = verdicts.where("kept").select("key").distinct()
-    return pick_documents(docs, wanted, document_key()).select("document.*")
+    return documents_by_key(docs, document_key()).join(wanted, "key").select("document.*")
 
 
 def salted_join(rows: DataFrame, table: DataFrame, on: str, spread_by: str, how: str = "inner") -> DataFrame:
     """Join a table that has one row per value of ``on``, although one value may hold most of ``rows``.
 
-    The rows of a value are dealt over the tasks by ``spread_by``. The table's row is copied only to the tasks that
-    have use for it, so rare values cost nothing extra. ``rows`` is read twice.
+    The rows of a value are dealt over the tasks by ``spread_by``. The table's row is copied only for the salts that
+    its value has, so rare values cost nothing extra. ``rows`` is read twice.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(shuffle_width(rows.sparkSession))))
+    n_salts = _SALTS_PER_TASK * shuffle_width(rows.sparkSession)
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(n_salts)))
     copies = salted.select(on, "_salt").distinct().join(table, on)
     return salted.join(copies, [on, "_salt"], how).drop("_salt")
 

@@ -7,8 +7,8 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from screenmart.execution import pinned, scratch_folder
-from screenmart.llm.corpus import document_key, document_text, keep_documents, salted_join
+from screenmart.execution import scratch_folder
+from screenmart.llm.corpus import document_key, document_text, keep_documents, pinned_rows, salted_join
 from screenmart.sources.folders import Folder
 
 DIGESTS_PER_BUCKET = 2_000_000
@@ -65,12 +65,12 @@ class DigestIndex:
         with that text, repeated rows included, which all get the same verdict. Null and empty texts are equal.
         Adding a batch again, as after a stop, gives the same verdicts and appends only what is missing.
         """
-        rows = pinned(docs.select(document_key(), text_digest(document_text()).alias("digest")))
+        rows = pinned_rows(docs.select(document_key(), text_digest(document_text()).alias("digest")))
         groups = rows.groupBy("digest").agg(F.max("key.doc_id").alias("keep_id"), F.count("*").alias("group_size"))
-        self.unseen(groups).select("digest", "keep_id").write.insertInto(self.table)
+        self._append_unseen(groups)
 
         keepers = self._merge(groups.drop("keep_id"), "inner")
-        return salted_join(rows, keepers, "digest", spread_by="key").select(
+        return salted_join(rows, keepers, "digest", spread_by="row").select(
             "key.doc_id",
             "keep_id",
             "group_size",
@@ -79,6 +79,19 @@ class DigestIndex:
             "key",
         )
 
+    def compacted(self, path: str, buckets: int | None = None) -> "DigestIndex":
+        """A copy at ``path`` with one file per bucket, and with more ``buckets`` if the index has outgrown its own.
+
+        Every batch adds a file to each bucket, so an index in daily use needs this now and then. The old folder is
+        left as it is. Running it again, as after a stop, copies only what is missing.
+        """
+        copy = DigestIndex(self._spark, path, buckets or self.buckets)
+        copy._append_unseen(self.entries())
+        return copy
+
+    def _append_unseen(self, entries: DataFrame) -> None:
+        self.unseen(entries).select("digest", "keep_id").write.insertInto(self.table)
+
     def _merge(self, digests: DataFrame, how: str) -> DataFrame:
         return digests.repartition(self.buckets, "digest").join(self.entries().hint("merge"), "digest", how)
 

@@ -14,7 +14,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from screenmart.execution import pinned
-from screenmart.llm.corpus import document_key, document_text, pick_documents, salted_join
+from screenmart.llm.corpus import (
+    document_key,
+    document_text,
+    documents_by_key,
+    has_frequent_key,
+    pinned_rows,
+    salted_join,
+)
 from screenmart.operators.ordering import in_order, number_rows
 
 _WORD = r"[^\x20\x09-\x0D]+"
@@ -37,7 +44,12 @@ class Mix:
 
     def documents(self, ordered: bool = True) -> DataFrame:
         """The mixed documents, each as often as it is taken. Without ``ordered`` the last sort is saved."""
-        picked = pick_documents(self.docs, self.schedule.select("key", "position"), document_key("source"))
+        turns, by_key = self.schedule.select("key", "position"), documents_by_key(self.docs, document_key("source"))
+        # Salting shuffles the texts a second time, so it is kept for the corpora that need it.
+        if has_frequent_key(self.sizes):
+            picked = salted_join(turns, by_key, "key", spread_by="position")
+        else:
+            picked = by_key.join(turns, "key")
         return (picked.orderBy("position") if ordered else picked).select("document.*")
 
 
@@ -91,7 +103,7 @@ def mix_sources(docs: DataFrame, weights: DataFrame, budget_share: float, max_pa
     # Wrapped in a struct, a null source joins like any other.
     queue = F.struct(F.col("source").cast("string").alias("source")).alias("queue")
     size = F.regexp_count(document_text(), F.lit(_WORD)).cast("bigint").alias("size")
-    rows = pinned(docs.select(document_key("source"), queue, size)).withColumn("row", F.monotonically_increasing_id())
+    rows = pinned_rows(docs.select(document_key("source"), queue, size))
 
     queue_weights = weights.groupBy(queue).agg(F.sum("weight").cast("double").alias("weight"))
     sources = pinned(rows.groupBy("queue").agg(F.sum("size").alias("source_size")).join(queue_weights, "queue", "left"))

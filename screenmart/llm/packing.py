@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from screenmart.llm.arrays import as_binaries, bounds_of, flat_bytes, ranges, sums
-from screenmart.llm.corpus import dealt_evenly, document_id, document_text
+from screenmart.llm.corpus import COPIES_PER_TASK, dealt_evenly, document_id, document_key, document_text
 from screenmart.llm.tasks import Columns, map_chunks, map_groups
 from screenmart.llm.tokenizing import ID_TYPE, DocumentTokenizer
 
@@ -117,14 +117,19 @@ def pack_documents(
     power of two already. Their ids are unique, but not consecutive.
 
     Pieces are dealt at random into groups worth about ``group_bytes`` of text, which bounds a task's memory whatever
-    the sources and lengths are. That is the only shuffle. A null or empty text is the end id alone. Every copy of a
-    repeated row is packed. Pieces of equal length go in an order that the seed fixes.
+    the sources and lengths are. Ids are shuffled just that once, and texts never. A null or empty text is the end id
+    alone. Every copy of a repeated row is packed. Pieces of equal length go in an order that the seed fixes.
     """
     texts = docs.select(document_id(), document_text())
     # A row takes memory besides its text, so that even empty ones fill a group.
-    total_bytes = texts.agg(F.sum(F.octet_length("text") + 64)).first()[0] or 1
+    sizes = texts.select(document_key(), (F.octet_length("text") + 64).alias("size"))
+    per_key = sizes.groupBy("key").agg(F.sum("size").alias("size"), F.count("*").alias("copies"))
+    total_bytes, most_copies = (value or 1 for value in per_key.agg(F.sum("size"), F.max("copies")).first())
+
     pieces = map_chunks(texts, _PieceCutter(tokenizer, sequence_length), _PIECES, "text", _ENCODE_BYTES)
-    drawn = pieces.withColumn("lot", F.xxhash64(F.lit(seed), "doc_id", "copy", "start", "ids")).drop("copy")
+    # Every task numbers its copies from 1, so a row that most tasks have would still fill a group on its own.
+    task = [F.spark_partition_id()] if most_copies > COPIES_PER_TASK else []
+    drawn = pieces.withColumn("lot", F.xxhash64(F.lit(seed), "doc_id", "copy", "start", "ids", *task)).drop("copy")
     grouped = dealt_evenly(drawn, "group", F.col("lot"), math.ceil(total_bytes / group_bytes))
     pack = partial(_pack_group, capacity=sequence_length, pad_id=pad_id, id_type=tokenizer.compact_type)
     return map_groups(grouped, "group", pack, _SEQUENCES)

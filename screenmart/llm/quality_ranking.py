@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from screenmart.execution import pinned
 from screenmart.llm.arrays import flat_bytes, numbered, owners, split_words, sums
-from screenmart.llm.corpus import document_id
+from screenmart.llm.corpus import document_id, pinned_rows
 from screenmart.llm.repetition import repetition_measures
 from screenmart.llm.tasks import Columns, measure_text
 from screenmart.operators.ordering import number_rows
@@ -98,7 +98,8 @@ class Ranker:
 def _labelled_sample(features: DataFrame, labels: DataFrame, size: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
     """The features of at most ``size`` labelled documents, drawn by a hash of the id, and whether each is good."""
     votes = labels.where(F.col("quality").isin(0, 1)).groupBy(document_id()).agg(F.avg("quality").alias("vote"))
-    labelled = features.join(votes.where(F.col("vote") != 0.5), "doc_id")
+    one_per_id = features.groupBy("doc_id").agg(F.min("features").alias("features"))
+    labelled = one_per_id.join(votes.where(F.col("vote") != 0.5), "doc_id")
     lot = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(max(labelled.count(), 1)))
     drawn = labelled.where(lot < size).orderBy(lot, "doc_id", "features").limit(size).toArrow()
     values = pc.list_flatten(drawn["features"]).to_numpy().astype(np.float64)
@@ -112,6 +113,7 @@ def learn_ranker(
 
     ``labels`` has ``doc_id`` and ``quality``, 1 or 0. Other labels, nulls and unknown ids are ignored, and several
     labels of one document count by majority. Without both kinds there is no preference, and all merits are equal.
+    Rows that share an id are one example, that with the least features, so that they can't crowd out the others.
     """
     sample, is_good = _labelled_sample(features, labels, max_labelled, seed)
     if is_good.all() or not is_good.any():
@@ -127,7 +129,7 @@ def learn_ranker(
 
 def _quantile(merits: DataFrame, rank: int) -> float:
     """Halfway between the ``rank`` lowest merits and the rest, found exactly by a distributed sort."""
-    around = number_rows(merits, ["merit", "doc_id"], "rank").where(F.col("rank").between(rank, rank + 1))
+    around = number_rows(merits, ["merit", "row"], "rank").where(F.col("rank").between(rank, rank + 1))
     found = dict(around.select("rank", "merit").collect())
     below, above = found.get(rank), found.get(rank + 1)
     if below is None:
@@ -145,7 +147,7 @@ def score_quality(
     ``pass_score``. Rows tied at the threshold pass. Null and empty texts are scored like any other, and repeated
     rows each count.
     """
-    merits = pinned(features.select("doc_id", ranker.merit(F.col("features")).alias("merit")))
+    merits = pinned_rows(features.select("doc_id", ranker.merit(F.col("features")).alias("merit")))
     total, poor = merits.agg(F.count("*"), F.count_if(F.col("merit") < ranker.poor_below)).first()
     threshold = _quantile(merits, poor if reject_share is None else round(reject_share * total))
     score = pass_score / (pass_score + (1 - pass_score) * F.exp(threshold - F.col("merit")))

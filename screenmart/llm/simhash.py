@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from screenmart.execution import pinned
 from screenmart.llm.arrays import bounds_of, flat_bytes, owners, ranges, split_words
 from screenmart.llm.components import component_roots
-from screenmart.llm.corpus import document_key, keep_documents, salted_join
+from screenmart.llm.corpus import document_key, keep_documents, pinned_rows, salted_join
 from screenmart.llm.tasks import measure_text
 
 BITS = 64
@@ -124,14 +124,14 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 3, max_distance: int =
     """
     measure = partial(_fingerprints, shingle_words=shingle_words)
     fingerprint = measure_text(docs.sparkSession, measure, "fingerprint bigint")["fingerprint"]
-    rows = pinned(docs.select(document_key(), fingerprint.alias("fingerprint")))
+    rows = pinned_rows(docs.select(document_key(), fingerprint.alias("fingerprint")))
     distinct = pinned(rows.groupBy("fingerprint").agg(F.min("key.doc_id").alias("least_id")))
 
     roots = component_roots(fingerprint_links(distinct, max_distance)).withColumnRenamed("node", "fingerprint")
     rooted = pinned(distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint")))
     names = rooted.groupBy("root").agg(F.min("least_id").alias("component_id"))
     named = salted_join(rooted, names, "root", spread_by="fingerprint").select("fingerprint", "component_id")
-    return salted_join(rows, named, "fingerprint", spread_by="key").select(
+    return salted_join(rows, named, "fingerprint", spread_by="row").select(
         "key.doc_id",
         F.lower(F.lpad(F.hex("fingerprint"), BITS // 4, "0")).alias("fingerprint"),
         "component_id",

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from screenmart.llm import arrays
 from screenmart.llm.anchors import cut_segments
-from screenmart.llm.corpus import dealt_evenly, document_key, document_text, salted_join, stored
+from screenmart.llm.corpus import dealt_evenly, document_key, document_text, has_frequent_key, salted_join, stored
 from screenmart.llm.suffix_array import starts_of_repeats
 from screenmart.llm.tasks import Columns, map_chunks, map_groups
 
@@ -137,6 +137,17 @@ def _remove_spans(docs: pa.RecordBatch) -> Columns:
     }
 
 
+def _keyed_texts(docs: DataFrame) -> DataFrame:
+    """Each row's ``bytes``, under a ``key`` that few rows share, since the joins bring those together.
+
+    If a row is repeated often, all rows are told apart by a number. That only holds once they are stored with it.
+    """
+    texts = docs.select(document_key(), document_text().cast("binary").alias("bytes"))
+    if not has_frequent_key(texts):
+        return texts
+    return stored(texts.withColumn("key", F.col("key").withField("content", F.monotonically_increasing_id())), "texts")
+
+
 def remove_repeated_passages(docs: DataFrame, min_bytes: int = 400, shard_bytes: int = 1 << 19) -> DataFrame:
     """Remove every UTF-8 byte within a string of ``min_bytes`` that also starts elsewhere, in any document.
 
@@ -149,7 +160,7 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = 400, shard_bytes:
     """
     if min_bytes < 1:
         raise ValueError("A repeat must have at least one byte")
-    texts = docs.select(document_key(), document_text().cast("binary").alias("bytes"))
+    texts = _keyed_texts(docs)
     passages = texts.where(F.length("bytes") >= min_bytes).withColumn("origin", F.lit(0))
     spans = reduce(DataFrame.unionByName, _span_sources(passages, min_bytes, shard_bytes))
     per_document = spans.groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("spans"))

@@ -108,9 +108,11 @@ def write_token_files(docs: DataFrame, tokenizer: DocumentTokenizer, path: str,
     A null or empty text is the end id alone. Null ids come first, and rows that share an id are ordered by a hash of
     their text. Every copy of a repeated row is written. A document longer than a block makes its block longer.
     """
-    spark, order = docs.sparkSession, ["doc_id", F.xxhash64("text")]
-    in_slices = docs.select(document_id(), document_text()).repartitionByRange(*order).sortWithinPartitions(*order)
-    in_slices = in_slices.withColumn("slice", F.spark_partition_id())
+    # Sorting last by the task that read a row lets the copies of a repeated row fall into several slices.
+    spark, order = docs.sparkSession, ["doc_id", F.xxhash64("text"), "reader"]
+    texts = docs.select(document_id(), document_text(), F.spark_partition_id().alias("reader"))
+    ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order)
+    in_slices = ordered.select("doc_id", "text", F.spark_partition_id().alias("slice"))
     plain = stored(map_chunks(in_slices, _BlockCutter(tokenizer), _PLAIN_BLOCK, "text", block_bytes), "token-blocks")
 
     table, share = _shared_table(plain, tokenizer), spark.sparkContext.broadcast

@@ -4,6 +4,8 @@ import hashlib
 import re
 from collections import Counter
 
+import pytest
+
 from screenmart.llm import queries
 from screenmart.llm.exact_dedup import DigestIndex, drop_exact_copies
 from tests.comparing import assert_matches_sql, bag
@@ -48,5 +50,18 @@ def test_a_reopened_index_drops_what_earlier_batches_brought(spark, tmp_path):
     assert (index.buckets, text.count("Exchange")) == (3, 1)
 
 
+@pytest.mark.parametrize("buckets", [None, 5])
+def test_a_compacted_index_has_one_file_per_bucket_and_knows_the_same_texts(spark, tmp_path, buckets):
+    index = DigestIndex(spark, str(tmp_path / "daily"), buckets=2)
+    for day in range(2):
+        index.add(table(spark, [Doc(100 * day + n, f"text {day} {n}") for n in range(30)]))
+    for _ in range(2):
+        copy = index.compacted(str(tmp_path / "compact"), buckets)
+        assert (len(index.entries().inputFiles()), len(copy.entries().inputFiles())) == (4, buckets or 2)
+    assert sorted(copy.entries().collect()) == sorted(index.entries().collect())
+    kept = drop_exact_copies(table(spark, [Doc(900, "TEXT 0 3"), Doc(901, "new")]), copy)
+    assert [row.doc_id for row in kept.collect()] == [901]
+
+
 def test_no_documents(no_docs):
     assert drop_exact_copies(no_docs, DigestIndex.for_one_corpus(no_docs)).isEmpty()
