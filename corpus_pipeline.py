@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from screenmart.llm import exact_dedup, language, packing, queries, simhash
 from screenmart.llm.corpus import stored
-from screenmart.session import build_session
-from screenmart.sources.inputs import read_input
+from screenmart.session import build_session, size_shuffles
+from screenmart.sources.folders import Folder
+from screenmart.sources.inputs import input_path, read_input
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,12 +64,14 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def main() -> None:
-    """Run the pipeline on the cluster that Spark is configured for."""
+    """Run the pipeline on the cluster that Spark is configured for, with shuffles wide enough for the corpus."""
     parser = argparse.ArgumentParser(description="Filter, deduplicate, mix and pack a corpus.")
     parser.add_argument("--data", required=True, help="the folder that holds documents.parquet")
     parser.add_argument("--output", required=True, help="a new folder for the packed pieces")
     args = parser.parse_args()
-    run(build_session(), args.data).write.parquet(args.output)
+    spark = build_session()
+    size_shuffles(spark, Folder(spark, input_path(args.data, "documents")).size())
+    run(spark, args.data).write.parquet(args.output)
 
 
 if __name__ == "__main__":
