@@ -51,9 +51,13 @@ def documents_by_key(docs: DataFrame, key: Column) -> DataFrame:
     return numbered.where(F.col("copy") == 1).select("key", "document")
 
 
-def keep_documents(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The documents whose ``key`` has a verdict with ``kept`` true, each once."""
-    wanted = verdicts.where("kept").select("key").distinct()
+def keep_documents(docs: DataFrame, verdicts: DataFrame, group: str) -> DataFrame:
+    """For each value of ``group``, one of the documents whose ``key`` has a verdict with ``kept`` true.
+
+    Verdicts go by id, so different texts that share one, or have none, can tie. The least hash of the text wins.
+    """
+    winners = verdicts.where("kept").groupBy(group, "key.doc_id").agg(F.min("key.content").alias("content"))
+    wanted = winners.select(F.struct("doc_id", "content").alias("key"))
     return documents_by_key(docs, document_key()).join(wanted, "key").select("document.*")
 
 

@@ -97,5 +97,5 @@ class DigestIndex:
 
 
 def drop_exact_copies(docs: DataFrame, index: DigestIndex) -> DataFrame:
-    """Index the documents and return those that stay. A repeated row stays once."""
-    return keep_documents(docs, index.add(docs))
+    """Index the documents and return those that stay. Of copies that share the kept id, even a null one, one stays."""
+    return keep_documents(docs, index.add(docs), group="text_sha256")

@@ -69,7 +69,7 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def simhash_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint and group of near copies."""
-    return simhash.simhash_groups(_documents(spark, data_dir), SHINGLE_WORDS, MAX_BIT_DISTANCE).drop("key")
+    return simhash.simhash_groups(_documents(spark, data_dir), SHINGLE_WORDS, MAX_BIT_DISTANCE).drop("key", "root")
 
 
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:

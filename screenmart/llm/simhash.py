@@ -120,7 +120,7 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 3, max_distance: int =
     Shingles are runs of words, with A to Z lower-cased and single spaces between. A text with too few words is one
     shingle. One with none, null included, has the fingerprint zero and links like any other. A tied vote gives a zero
     bit. ``kept`` marks the document that names its group; a null id does so only if the group has no other. Repeated
-    rows get equal results.
+    rows get equal results. ``root`` is the group's least fingerprint, which tells groups apart even if ids don't.
     """
     measure = partial(_fingerprints, shingle_words=shingle_words)
     fingerprint = measure_text(docs.sparkSession, measure, "fingerprint bigint")["fingerprint"]
@@ -130,16 +130,17 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 3, max_distance: int =
     roots = component_roots(fingerprint_links(distinct, max_distance)).withColumnRenamed("node", "fingerprint")
     rooted = pinned(distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint")))
     names = rooted.groupBy("root").agg(F.min("least_id").alias("component_id"))
-    named = salted_join(rooted, names, "root", spread_by="fingerprint").select("fingerprint", "component_id")
+    named = salted_join(rooted, names, "root", spread_by="fingerprint").select("fingerprint", "component_id", "root")
     return salted_join(rows, named, "fingerprint", spread_by="row").select(
         "key.doc_id",
         F.lower(F.lpad(F.hex("fingerprint"), BITS // 4, "0")).alias("fingerprint"),
         "component_id",
         F.col("key.doc_id").eqNullSafe(F.col("component_id")).alias("kept"),
         "key",
+        "root",
     )
 
 
 def drop_near_copies(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
-    """Of each group of ``simhash_groups``, the document with the least id. A repeated row stays once."""
-    return keep_documents(docs, simhash_groups(docs, shingle_words, max_distance))
+    """Of each group of ``simhash_groups``, the document with the least id. If several have that id, one stays."""
+    return keep_documents(docs, simhash_groups(docs, shingle_words, max_distance), group="root")

@@ -2,6 +2,8 @@
 
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
 from screenmart.llm.corpus import stored
 from tests.llm.made_up import Doc, prose, table
@@ -26,6 +28,17 @@ def test_stage_by_stage_on_odd_rows(spark, odd_docs, ids_of):
     assert_packs(pack(spark, docs, "").collect(), docs.collect(), ids_of, 4096)
 
 
+@pytest.mark.parametrize("stage", [corpus_pipeline.drop_exact_copies, corpus_pipeline.drop_near_copies])
+def test_each_group_keeps_one_document_although_ids_are_shared_or_null(spark, stage):
+    groups = [Doc(doc_id, prose(n, 60).lower()) for n, doc_id in enumerate([7, 7, None, None])]
+    docs = [*groups, *(doc._replace(text=doc.text.title()) for doc in groups)]
+    kept, kept_in_reverse = (
+        stage(spark, table(spark, rows), "").select("doc_id", "text").collect() for rows in (docs, docs[::-1])
+    )
+    assert Counter((row.doc_id, row.text.lower()) for row in kept) == Counter(doc[:2] for doc in groups)
+    assert Counter(kept_in_reverse) == Counter(kept)
+
+
 def test_a_whole_run_keeps_most_documents_and_fills_its_sequences(spark, small_tables, sample_docs):
     pieces = corpus_pipeline.run(spark, small_tables).collect()
     assert len({piece.doc_id for piece in pieces}) > 0.8 * len(sample_docs)

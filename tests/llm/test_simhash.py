@@ -52,8 +52,8 @@ def test_the_query(spark, small_tables, sample_docs):
 
 def test_odd_rows_are_grouped_and_a_repeated_one_stays_once(odd_table, odd_docs):
     groups, expected = simhash_groups(odd_table), list(expected_groups(odd_docs))
-    assert bag(groups.drop("key")) == Counter(expected)
-    kept = keep_documents(odd_table, groups).select(*Doc._fields)
+    assert bag(groups.drop("key", "root")) == Counter(expected)
+    kept = keep_documents(odd_table, groups, "root").select(*Doc._fields)
     assert bag(kept) == {doc: 1 for doc, group in zip(odd_docs, expected) if group[3]}
 
 
