@@ -17,6 +17,8 @@ def spark(tmp_path_factory) -> SparkSession:
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages",
+        # Beyond this many stages Spark forgets skipped ones at once, and rows_moved looks up every stage of a job.
+        "spark.ui.retainedStages": "100000",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
     }
     session = build_session("local[*]", settings)

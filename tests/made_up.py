@@ -54,6 +54,16 @@ def screening(file: str = "a.csv", day: float = 0, **values: object) -> dict:
     return form(ingested_at=moment(day), source_file=file, **values)
 
 
+def varied_screenings(count: int, countries: int = 20) -> list[dict]:
+    """Sound Bronze rows that nearly all differ, in loads of 5,000."""
+    chance, rows = random.Random(0), []
+    for number in range(count):
+        answers = {name: chance.randrange(2) for name in RAW_ANSWERS}
+        profile = {"age": str(chance.randint(18, 70)), "contry_of_res": f"Land {chance.randrange(countries)}"}
+        rows.append(screening(f"{number // 5_000}.csv", result=sum(answers.values()), **answers, **profile))
+    return rows
+
+
 def message(message_id: int, submission_id: int, revision: int = 1, **values: object) -> dict:
     """A form as a message from the app."""
     envelope = {"message_id": message_id, "submission_id": submission_id, "revision": revision, "withdrawn": False}

@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 @contextmanager
 def rows_moved(spark: SparkSession) -> Iterator[Counter]:
-    """A counter that, once the block has ended, holds the rows ``read`` and ``shuffled`` within it."""
+    """A counter that, once the block has ended, holds the rows ``read`` and ``shuffled``, and the ``shuffled_bytes``."""
     context, moved = spark.sparkContext._jsc.sc(), Counter()
     first_job = context.dagScheduler().nextJobId()
     yield moved
@@ -19,3 +19,4 @@ def rows_moved(spark: SparkSession) -> Iterator[Counter]:
         stages.update(map(int, store.job(job).stageIds().mkString(" ").split()))
     for stage in map(store.lastStageAttempt, stages):
         moved.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords())
+        moved.update(shuffled_bytes=stage.shuffleWriteBytes())

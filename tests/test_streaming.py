@@ -11,13 +11,13 @@ from screenmart.cli import main
 from screenmart.operators.star import flatten
 from screenmart.plans.bronze import BRONZE
 from screenmart.plans.gold import GOLD, read_star
-from screenmart.plans.silver import SILVER, read_silver
-from screenmart.screening import EXPORT_HEADER
+from screenmart.plans.silver import SILVER, read_silver, to_silver
+from screenmart.screening import EXPORT_HEADER, LOAD
 from screenmart.sources.inputs import stream_input
 from screenmart.sources.warehouse import Release
 from screenmart.streaming import layers, monitors, sinks
 from tests.comparing import bag
-from tests.made_up import message, moment, screening, write_table
+from tests.made_up import frame, message, moment, screening, varied_screenings, write_table
 from tests.measuring import rows_moved
 
 BEFORE_PUBLISHING, AFTER_PUBLISHING = "commit", "register"
@@ -43,6 +43,20 @@ def feed(spark, warehouse, tmp_path, monkeypatch):
     return deliver
 
 
+@pytest.fixture
+def checkpointed(spark, monkeypatch):
+    """The columns of all tables that are checkpointed during the test."""
+    names, table_type = set(), type(spark.range(0))
+    checkpoint = table_type.checkpoint
+
+    def noting(df, *args, **kwargs):
+        names.update(df.columns)
+        return checkpoint(df, *args, **kwargs)
+
+    monkeypatch.setattr(table_type, "checkpoint", noting)
+    return names
+
+
 def test_bronze_takes_each_file_once_however_old_and_silver_follows_it(warehouse, tmp_path):
     (tmp_path / "in").mkdir()
     target = ["--target", warehouse.root.path, "--prefix", warehouse.prefix]
@@ -146,3 +160,13 @@ def test_a_stream_refuses_a_table_that_it_did_not_write(spark, warehouse, feed):
     warehouse.write_table(SILVER, spark.range(1))
     with pytest.raises(StreamingQueryException, match="written by another job"):
         feed(layers.start_silver, "screening_raw", [screening()])
+
+
+def test_silver_shuffles_narrow_rows_and_checkpoints_no_batch(spark, warehouse, feed, checkpointed):
+    rows = varied_screenings(30_000)
+    with rows_moved(spark) as moved:
+        feed(layers.start_silver, "screening_raw", rows[:20_000])
+        feed(layers.start_silver, "screening_raw", rows[10_000:])
+    assert moved["shuffled_bytes"] < 35 * moved["shuffled"]
+    assert checkpointed <= {*LOAD, "count"}
+    assert bag(read_silver(warehouse)) == bag(to_silver(frame(spark, "screening_raw", rows)))
