@@ -1,6 +1,6 @@
 """Monitoring of loads, to find the deliveries that bring the problems."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from screenmart.execution import pinned
@@ -10,6 +10,7 @@ from screenmart.operators.joins import with_summary
 from screenmart.operators.matching import repeated_groups
 from screenmart.operators.ordering import in_order
 from screenmart.operators.profiling import dedup_audit
+from screenmart.operators.row_packing import RowPacking
 from screenmart.screening import CLEAN_COLUMNS, LOAD, RAW_COLUMNS, SCORES, clean_forms
 
 
@@ -51,11 +52,11 @@ def load_overlap(silver: DataFrame) -> DataFrame:
 
     This finds files that were sent again in part or with corrections. Different people can give equal rows too,
     so it is a high ``main_rows`` that tells. A row is only set against its first load, so no loads are paired up.
-    ``silver`` is read twice, and should be stored or pinned.
+    The rows are shuffled once, packed. However common a form is, ``silver`` holds it at most once per load.
     """
     load = F.struct(*LOAD)
-    forms = silver.groupBy(*CLEAN_COLUMNS).agg(F.min(load).alias("origin"), F.count("*").alias("loads"))
-    traced = with_summary(silver, forms.where("loads > 1"), CLEAN_COLUMNS)
+    forms = RowPacking(silver.select(*CLEAN_COLUMNS, *LOAD).schema, keep=LOAD).pack(silver)
+    traced = forms.select(*LOAD, F.min(load).over(Window.partitionBy(forms.drop(*LOAD).columns)).alias("origin"))
     origins = traced.groupBy(*LOAD, F.when(F.col("origin") != load, F.col("origin")).alias("origin")).count()
     repeated = F.when(F.isnotnull("origin"), F.col("count"))
     main = F.min_by("origin", F.when(F.isnotnull("origin"), F.struct(-F.col("count"), "origin")))

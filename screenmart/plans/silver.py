@@ -23,20 +23,20 @@ class SilverCounts(NamedTuple):
     rows_after: int
 
 
-def to_silver(bronze: DataFrame, spec: CleaningSpec = CLEANING, strict: bool = False) -> DataFrame:
+def to_silver(bronze: DataFrame, spec: CleaningSpec = CLEANING, strict: bool = False, packed: bool = False) -> DataFrame:
     """Clean the values, then merge the rows that are now equal.
 
     The audit columns take part in the comparison, so copies in different loads stay. The score check follows
-    from the values, so it is added afterwards and isn't shuffled.
+    from the values, so it is added afterwards and isn't shuffled. ``packed`` is passed to ``deduplicate``.
     """
-    return check_sum(deduplicate(clean_values(bronze, spec, strict)), spec)
+    return check_sum(deduplicate(clean_values(bronze, spec, strict), packed), spec)
 
 
 def build_silver(warehouse: Warehouse, at: datetime | None = None, strict: bool = True) -> SilverCounts:
     """Replace the Silver table from Bronze. If ``strict``, a malformed age fails the job and changes nothing."""
     bronze = warehouse.open(BRONZE)
     raw = bronze.read()
-    clean = add_processed_at(to_silver(raw, strict=strict), at)
+    clean = add_processed_at(to_silver(raw, strict=strict, packed=True), at)
     stored = warehouse.write_table(SILVER, clean, built_from=[bronze.version])
     counts = SilverCounts(raw.count(), stored.count())
     log.info("%s: %d rows before and %d after removing duplicates", SILVER, *counts)

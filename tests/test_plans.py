@@ -17,6 +17,7 @@ from screenmart.queries.base import current_submissions, gold_warehouse
 from screenmart.queries.definitions import sql_definition
 from screenmart.sources.inputs import read_input
 from tests.comparing import assert_matches_sql
+from tests.made_up import varied_screenings, write_tables
 from tests.measuring import rows_moved
 
 
@@ -125,3 +126,13 @@ def test_generated_methods_are_small_enough_for_the_jvm_to_compile(spark, small_
     session.conf.set("spark.sql.adaptive.enabled", "false")
     sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan(query(session, small_tables), "codegen"))
     assert max(map(int, sizes)) < 8_000
+
+
+def test_load_overlap_shuffles_narrow_rows_once_to_clean_and_once_to_trace_them(strained, tmp_path):
+    rows = varied_screenings(20_000)
+    resent = [row | {"source_file": "resent.csv"} for row in rows[:5_000]]
+    folder = write_tables(tmp_path, {"screening_raw": rows + resent})
+    with rows_moved(strained) as moved:
+        assert_matches_sql(quality.load_overlap(strained, folder), sql_definition("load_overlap"), folder)
+    assert moved["shuffled"] < 2.1 * 25_000
+    assert moved["shuffled_bytes"] < 35 * moved["shuffled"]
