@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from screenmart.execution import map_concurrently
+from screenmart.execution import map_concurrently, pinned
 from screenmart.functions.names import column, columns
 from screenmart.functions.numbers import sum_or_zero
 from screenmart.operators.cleaning import project
@@ -57,6 +57,19 @@ def distinct_tuples(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return df.select(columns(cols)).distinct()
 
 
+def distinct_tuples_each(df: DataFrame, column_sets: Sequence[Sequence[str]]) -> list[DataFrame]:
+    """``distinct_tuples`` for several different sets of columns, in one pass over rows that are costly to make."""
+    names = list(dict.fromkeys(name for cols in column_sets for name in cols))
+    grouped = df.groupingSets([columns(cols) for cols in column_sets], *columns(names))
+    found = pinned(grouped.agg(F.grouping_id().alias("_left_out")))
+
+    def tuples_of(cols: Sequence[str]) -> DataFrame:
+        left_out = sum(1 << bit for bit, name in enumerate(reversed(names)) if name not in cols)
+        return found.where(F.col("_left_out") == left_out).select(columns(cols))
+
+    return [tuples_of(cols) for cols in column_sets]
+
+
 def _keyed(members: DataFrame, dimension: Dimension, start: int) -> DataFrame:
     order = list(dict.fromkeys([*dimension.order_by, *dimension.attributes]))
     keyed = number_rows(members, order, dimension.key, start=start, key_type=dimension.key_type)

@@ -16,6 +16,7 @@ from screenmart.operators.star import (
     build_dimension,
     build_fact,
     check_keys,
+    distinct_tuples_each,
     flatten,
     lookup_keys,
     new_members,
@@ -93,10 +94,11 @@ def extend_dimensions(release: Release, rows: DataFrame) -> DataFrame:
 
     No stored key changes. The facts don't have their own key yet.
     """
+    occurring = dict(zip(STAR.dimensions, distinct_tuples_each(rows, [each.attributes for each in STAR.dimensions])))
 
     def extend(dimension: Dimension) -> None:
         stored = release.read(dimension.name) if dimension.name in release.tables else None
-        added = new_members(rows, dimension, stored)
+        added = new_members(occurring[dimension], dimension, stored)
         if stored is None or not added.isEmpty():
             release.append(dimension.name, added)
 

@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 from screenmart.cli import main
 from screenmart.operators.star import flatten
 from screenmart.plans.bronze import BRONZE
-from screenmart.plans.gold import GOLD, read_star
+from screenmart.plans.gold import GOLD, KEY_ORDER, read_star
 from screenmart.plans.silver import SILVER, read_silver, to_silver
 from screenmart.screening import EXPORT_HEADER, LOAD
 from screenmart.sources.inputs import stream_input
@@ -170,3 +170,14 @@ def test_silver_shuffles_narrow_rows_and_checkpoints_no_batch(spark, warehouse,
     assert moved["shuffled_bytes"] < 35 * moved["shuffled"]
     assert checkpointed <= {*LOAD, "count"}
     assert bag(read_silver(warehouse)) == bag(to_silver(frame(spark, "screening_raw", rows)))
+
+
+def test_gold_shuffles_narrow_facts_with_high_keys_and_checkpoints_none(spark, warehouse, feed, checkpointed):
+    rows = varied_screenings(30_000, countries=600)
+    with rows_moved(spark) as moved:
+        feed(layers.start_gold, "screening_raw", rows[:20_000])
+        feed(layers.start_gold, "screening_raw", rows[10_000:])
+    assert moved["shuffled_bytes"] < 28 * moved["shuffled"]
+    assert "score" not in checkpointed
+    facts = flatten(read_star(warehouse.open(GOLD))).select(*KEY_ORDER)
+    assert bag(facts) == bag(to_silver(frame(spark, "screening_raw", rows)).select(*KEY_ORDER))
