@@ -15,6 +15,7 @@ from screenmart.functions.text import SENTINELS, is_sentinel
 from screenmart.operators.cleaning import project, try_cast_columns
 from screenmart.operators.joins import stack
 from screenmart.operators.ordering import sort_by
+from screenmart.operators.row_packing import RowPacking
 
 # HyperLogLog sketches of 2^14 registers: 8 KB each, with a standard error of 0.8%.
 SKETCH_BITS = 14
@@ -72,7 +73,9 @@ def domain_violations(df: DataFrame, domains: Mapping[str, Collection]) -> DataF
 
 
 def _copies(df: DataFrame) -> DataFrame:
-    return df.groupBy(columns(df.columns)).agg(F.count("*").alias("_copies"))
+    packing = RowPacking(df.schema)
+    packed = packing.pack(df)
+    return packing.unpack(packed.groupBy(columns(packed.columns)).agg(F.count("*").alias("_copies")), "_copies")
 
 
 def duplicate_groups(df: DataFrame, exclude: Sequence[str] = ()) -> DataFrame:

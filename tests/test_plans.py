@@ -136,3 +136,14 @@ def test_load_overlap_shuffles_narrow_rows_once_to_clean_and_once_to_trace_them(
         assert_matches_sql(quality.load_overlap(strained, folder), sql_definition("load_overlap"), folder)
     assert moved["shuffled"] < 2.1 * 25_000
     assert moved["shuffled_bytes"] < 35 * moved["shuffled"]
+
+
+@pytest.mark.parametrize(
+    "query", [quality.dedup_audit, quality.duplicate_groups, quality.load_scorecard], ids=lambda query: query.__name__
+)
+def test_copies_are_counted_on_narrow_rows(spark, tmp_path, query):
+    rows = varied_screenings(20_000)
+    folder = write_tables(tmp_path, {"screening_raw": rows + rows[:500]})
+    with rows_moved(spark) as moved:
+        assert_matches_sql(query(spark, folder), sql_definition(query.__name__), folder)
+    assert moved["shuffled_bytes"] < 35 * moved["shuffled"]
