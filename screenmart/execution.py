gold_replace_files: shuffle large updates once

Symptom: Carrying 30 MB of files (4.5 million rows) into the star wrote 782 MB of shuffle and read 784 MB.
Evidence: Every row moved three times: 306 MB to merge copies, 319 MB to gather Silver by day, and 141 MB to gather facts that had just been read from one-day files.
Fix: An update of over 250,000 rows is dealt out by day once, into tasks sized from its row counts, and keeps that layout through deduplication and the fact write. Busy days are split and much-repeated rows merged first. Smaller updates keep their plan and ids; larger ones get other screening_id values, still unique and stable.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1747 -> 1778 s, shuffle 7.94 -> 2.98 GB, spill 0.00 -> 0.00 GB, read 1.74 -> 1.69 GB, longest task 28 -> 15 s, peak JVM execution memory of a task 906 -> 290 MB; at 6 GB of input CPU 7858 -> 6563 s, shuffle 47.29 -> 17.85 GB, spill 6.48 -> 0.00 GB, read 10.07 -> 9.90 GB, longest task 61 -> 17 s, peak JVM execution memory of a task 1780 -> 438 MB; with hot keys, at 1 GB of input CPU 1781 -> 1990 s, shuffle 7.96 -> 2.99 GB, spill 0.00 -> 0.00 GB, read 1.74 -> 1.68 GB, longest task 28 -> 21 s, peak JVM execution memory of a task 873 -> 290 MB.

@@ -1,9 +1,12 @@
 """The few places where a job steps out of one lazy plan: checkpoints, small summaries and parallel writes."""
 
+import math
 import tempfile
+import threading
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 from typing import TypeVar
 
 import pyarrow as pa
@@ -15,7 +18,15 @@ from pyspark.sql.types import StructType
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+# The session setting for the rows that a task should hold, and its default. At about 300 bytes for a row of two dozen
+# columns, these take 75 MB in a hash table or a sort.
+TASK_ROWS_SETTING = "spark.screenmart.rowsPerTask"
+DEFAULT_TASK_ROWS = 250_000
+
 _MAX_PARALLEL_JOBS = 8
+_MIN_SPLITS = "spark.sql.files.minPartitionNum"
+# Settings belong to the whole session, so only one job may borrow them at a time.
+_SETTINGS_LOCK = threading.RLock()
 
 
 def has_context(spark: SparkSession) -> bool:
@@ -61,6 +72,42 @@ def partition_count(df: DataFrame) -> int:
     return df.rdd.getNumPartitions()
 
 
+def rows_per_task(spark: SparkSession) -> int:
+    """The number of whole rows that a task should hold in memory."""
+    return int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
+
+
+def _cores(spark: SparkSession) -> int:
+    return spark.sparkContext.defaultParallelism if has_context(spark) else shuffle_width(spark)
+
+
+@contextmanager
+def _with_settings(spark: SparkSession, settings: Mapping[str, int | bool]) -> Iterator[None]:
+    with _SETTINGS_LOCK:
+        previous = {name: spark.conf.get(name, None) for name in settings}
+        try:
+            for name, value in settings.items():
+                spark.conf.set(name, value)
+            yield
+        finally:
+            for name, value in previous.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)
+
+
+def small_splits(spark: SparkSession, n_rows: int) -> AbstractContextManager[None]:
+    """A block in which a scan of ``n_rows`` is split by ``rows_per_task``, as far as its files can be split.
+
+    Spark splits by compressed bytes, which say little about memory. No split gets larger than it would have been.
+    """
+    splits = math.ceil(n_rows / rows_per_task(spark))
+    if splits <= int(spark.conf.get(_MIN_SPLITS, None) or _cores(spark)):
+        return nullcontext()
+    return _with_settings(spark, {_MIN_SPLITS: splits})
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Deal the rows of a scan out to all cores if it is too small to occupy half of them. For costly row work."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

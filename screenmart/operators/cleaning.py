@@ -1,6 +1,6 @@
 """Row-by-row cleaning steps, and a declarative spec that runs them in the order in which they belong.
 
-Only ``deduplicate`` shuffles. All other steps are projections or filters and work on streams too.
+Only the merging of copies shuffles. All other steps are projections or filters and work on streams too.
 
 Spark fuses the steps into one generated method, and the JVM won't compile a method of over 8,000 bytes. The
 expressions are chosen to keep a form's whole cleaning well below that.
@@ -17,7 +17,7 @@ from pyspark.sql.types import IntegralType, StringType
 
 from screenmart.functions.dates import instant
 from screenmart.functions.names import column, columns, escaped, safe_name
-from screenmart.functions.numbers import banded
+from screenmart.functions.numbers import banded, row_hash
 from screenmart.functions.text import (
     FALSE_WORDS,
     SENTINELS,
@@ -29,6 +29,9 @@ from screenmart.functions.text import (
 )
 from screenmart.operators.row_packing import RowPacking
 
+# Frequent rows are found in a sample. That decides only where their copies are merged, never whether.
+_SAMPLED_SHARE = 0.01
+
 
 def _rewrite_text(df: DataFrame, cols: Collection[str], rule: Callable[[str], Column]) -> DataFrame:
     """Apply a rule for text. Inference makes a CSV column numeric or boolean if it happens to hold no dirt."""
@@ -167,6 +170,19 @@ def deduplicate(df: DataFrame, packed: bool = False) -> DataFrame:
     return packing.unpack(packing.pack(df).dropDuplicates())
 
 
+def merge_frequent_copies(df: DataFrame, more_than: int, by: Sequence[str]) -> DataFrame:
+    """Merge the copies of any row that has about that many or more, so that these can't crowd one task later.
+
+    The rows are picked by the columns ``by``, which should be cheap to compute. Others that agree in them go along.
+    """
+    group = row_hash(columns(by))
+    counts = df.sample(_SAMPLED_SHARE, seed=0).groupBy(group, row_hash(columns(df.columns))).count()
+    crowded = [key for key, _, _ in counts.where(F.col("count") > more_than * _SAMPLED_SHARE).collect()]
+    if not crowded:
+        return df
+    return df.where(~group.isin(crowded)).unionByName(deduplicate(df.where(group.isin(crowded))))
+
+
 @dataclass(frozen=True)
 class SumCheck:
     """Columns that should add up to a reported total, and where to put their sum and the verdict."""

@@ -3,20 +3,21 @@
 Every run publishes once, at its end. One that stops leaves the tables as they were and can simply be repeated.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from screenmart.execution import pinned
+from screenmart.execution import map_concurrently, pinned, rows_per_task, small_splits
+from screenmart.operators.cleaning import CleaningSpec, clean_values, merge_frequent_copies
 from screenmart.operators.history import latest, superseded
-from screenmart.operators.joins import keep_listed, rows_with_keys
+from screenmart.operators.joins import fits_broadcast, keep_listed, rows_with_keys
 from screenmart.operators.ordering import row_id
 from screenmart.operators.star import Dimension, new_members
-from screenmart.plans.gold import GOLD, extend_dimensions
+from screenmart.plans.gold import GOLD, extend_dimensions, read_dimensions
 from screenmart.plans.silver import SILVER, read_silver, to_silver
-from screenmart.screening import LOAD, STAR
-from screenmart.sources.partitions import gathered, id_range, ingestion_day, labels_in
+from screenmart.screening import ANSWERS, CLEANING, LOAD, STAR
+from screenmart.sources.partitions import TASK, gathered, id_range, ingestion_day, labels_in
 from screenmart.sources.warehouse import Release, Warehouse
 
 LATEST_FILES = "silver.screening_latest"
@@ -55,15 +56,33 @@ def _swap_loads(release: Release, table: str, rows: DataFrame, outdated: DataFra
     return release.append(table, rows, ingestion_day(), replacing=rewritten)
 
 
-def _take_newer_deliveries(release: Release, loads: DataFrame, clean: Callable[[DataFrame], DataFrame]) -> None:
-    arrived = loads.groupBy("source_file").agg(F.max("ingested_at").alias("ingested_at"))
-    known = release.read_or_empty(DELIVERIES, arrived).withColumnRenamed("ingested_at", "stored_at")
+def _clean_by_day(bronze: DataFrame, sizes: dict[int, int], largest_load: int) -> DataFrame:
+    """The clean rows, gathered by day. Copies share their day, so in a large update one shuffle serves for both."""
+    most = rows_per_task(bronze.sparkSession)
+    if sum(sizes.values()) <= most:
+        return gathered(to_silver(bronze), ingestion_day())
+    values = clean_values(bronze, CLEANING)
+    # No row has more copies than its load has rows.
+    if largest_load > most:
+        values = merge_frequent_copies(values, most, by=[*LOAD, *ANSWERS])
+    remaining_rules = CleaningSpec(sum_check=CLEANING.sum_check)
+    return to_silver(gathered(values, ingestion_day(), sizes), remaining_rules).drop(TASK)
+
+
+def _take_newer_deliveries(release: Release, loads: DataFrame, is_clean: bool = False) -> None:
+    newest = F.max("ingested_at").alias("ingested_at"), F.max_by("count", "ingested_at").alias("n_rows")
+    arrived = loads.groupBy(*LOAD).count().groupBy("source_file").agg(*newest)
+    known = release.read_or_empty(DELIVERIES, arrived.drop("n_rows")).withColumnRenamed("ingested_at", "stored_at")
     files = pinned(arrived.join(known, "source_file", "full"))
     newer = files.where("stored_at IS NULL OR ingested_at > stored_at")
     outdated = newer.where("stored_at IS NOT NULL").selectExpr("source_file", "stored_at AS ingested_at")
 
-    rows = gathered(clean(keep_listed(loads, newer.select(*LOAD))), ingestion_day())
-    _swap_loads(release, release.group, rows, outdated)
+    days = newer.groupBy(ingestion_day()).agg(F.sum("n_rows"), F.max("n_rows")).collect()
+    sizes, largest_load = {day: size for day, size, _ in days}, max((largest for _, _, largest in days), default=0)
+    with small_splits(loads.sparkSession, sum(sizes.values())):
+        rows = keep_listed(loads, newer.select(*LOAD))
+        rows = gathered(rows, ingestion_day()) if is_clean else _clean_by_day(rows, sizes, largest_load)
+        _swap_loads(release, release.group, rows, outdated)
     release.replace(DELIVERIES, files.selectExpr("source_file", "greatest(ingested_at, stored_at) AS ingested_at"))
 
 
@@ -76,8 +95,8 @@ def replace_files(warehouse: Warehouse, bronze: DataFrame) -> None:
     release, refreshed = warehouse.open(LATEST_FILES), warehouse.open(SILVER)
     if refreshed.tables and release.notes.get("began_with") != refreshed.version:
         release.tables.clear()
-        _take_newer_deliveries(release, read_silver(warehouse), clean=lambda rows: rows)
-    _take_newer_deliveries(release, bronze, to_silver)
+        _take_newer_deliveries(release, read_silver(warehouse), is_clean=True)
+    _take_newer_deliveries(release, bronze)
     release.publish(began_with=refreshed.version)
 
 
@@ -106,10 +125,16 @@ def follow_files(warehouse: Warehouse) -> None:
         gold.register()
         return
 
-    facts = extend_dimensions(gold, keep_listed(silver.read(partitions=labels_in(new, ingestion_day())), new))
+    spark, rows = warehouse.spark, silver.read(partitions=labels_in(new, ingestion_day()))
+    facts, n_rows = extend_dimensions(gold, keep_listed(rows, new)), rows.count()
+    # Silver's files hold one day each, and only a lookup that is too large for a broadcast mixes the days again.
+    # A small update is gathered all the same, which costs little and keeps its ids close together.
+    looked_up = [new, *read_dimensions(gold).values()]
+    if n_rows <= rows_per_task(spark) or not all(map_concurrently(spark, fits_broadcast, looked_up)):
+        facts = gathered(facts, ingestion_day())
     highest = gold.notes.get("highest_id", 0)
-    numbered = row_id(gathered(facts, ingestion_day()), STAR.key, start=highest + 1)
-    written = _swap_loads(gold, STAR.fact, numbered, outdated)
+    with small_splits(spark, n_rows):
+        written = _swap_loads(gold, STAR.fact, row_id(facts, STAR.key, start=highest + 1), outdated)
     gold.replace(DELIVERIES, current)
     highest = max(highest, written.agg(F.max(STAR.key)).first()[0] or 0)
     gold.publish(built_from=gold.notes.get("built_from"), highest_id=highest)

@@ -1,9 +1,16 @@
 """How tables that change bit by bit are partitioned, so that a change touches only a bounded part of them."""
 
+import math
+from collections.abc import Iterator, Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from screenmart.execution import rows_per_task, summary_table
 from screenmart.functions.dates import date_number, utc_date, utc_month
+from screenmart.functions.names import columns
+
+TASK = "_task"
 
 _ID_RANGE_BITS = 17
 
@@ -28,6 +35,30 @@ def labels_in(df: DataFrame, partition: Column) -> set[int]:
     return {label for (label,) in df.select(partition).distinct().collect()}
 
 
-def gathered(df: DataFrame, partition: Column) -> DataFrame:
-    """Bring each partition's rows together, to avoid a file per task and partition. A large one is split again."""
-    return df.withColumn("_label", partition).hint("rebalance", "_label").drop("_label")
+def _task_spans(sizes: Mapping[int, int], capacity: int) -> Iterator[tuple[int, int, int]]:
+    """Each partition's label, first task and number of tasks. Small partitions share a task, and aren't cut."""
+    task, filled = -1, capacity
+    for label, size in sizes.items():
+        if filled + size > capacity:
+            task, filled = task + 1, 0
+        n_tasks = math.ceil(size / capacity)
+        yield label, task, n_tasks
+        task, filled = task + n_tasks - 1, filled + size
+
+
+def gathered(df: DataFrame, partition: Column, sizes: Mapping[int, int] | None = None) -> DataFrame:
+    """Bring each partition's rows together, to avoid a file per task and partition. A large one is split again.
+
+    Given the partitions' ``sizes`` in rows, it is split so that equal rows stay together. The rows then gain the
+    column ``TASK``, and as long as they have it, Spark can deduplicate them without another shuffle.
+    """
+    labelled = df.withColumn("_label", partition)
+    if not sizes:
+        return labelled.hint("rebalance", "_label").drop("_label")
+    # A task holds its rows twice while they pass from one hash table or sort to the next.
+    spans = list(_task_spans(sizes, math.ceil(rows_per_task(df.sparkSession) / 2)))
+    # There is one span per folder, however many rows it holds.
+    listed = F.broadcast(summary_table(df.sparkSession, spans, "_label bigint, _first int, _tasks int"))
+    task = F.col("_first") + F.pmod(F.hash(*columns(df.columns)), "_tasks")
+    dealt = labelled.join(listed, "_label", "left").select(*columns(df.columns), task.alias(TASK))
+    return dealt.repartitionById(max(first + n_tasks for _, first, n_tasks in spans), F.col(TASK))

@@ -1,10 +1,16 @@
 """Incremental jobs give the same tables for any split, order or repetition of their runs."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
 from screenmart.cli import main
-from screenmart.plans.gold import GOLD, read_star
+from screenmart.execution import TASK_ROWS_SETTING
+from screenmart.operators.cleaning import merge_frequent_copies
+from screenmart.operators.joins import BROADCAST_SETTING
+from screenmart.operators.star import flatten
+from screenmart.plans.gold import GOLD, KEY_ORDER, read_star
 from screenmart.plans.incremental import (
     LATEST_FILES,
     PROFILE_KEYS,
@@ -17,11 +23,14 @@ from screenmart.plans.silver import to_silver
 from screenmart.plans.spellings import standardize
 from screenmart.plans.submissions import SUBMISSIONS, merge_messages, read_submissions
 from screenmart.queries.definitions import sql_definition
+from screenmart.screening import LOAD
 from screenmart.sources import catalog
 from screenmart.sources.inputs import read_input
-from screenmart.sources.warehouse import Release
+from screenmart.sources.partitions import gathered, ingestion_day
+from screenmart.sources.warehouse import Release, Warehouse
 from tests.comparing import assert_matches_sql, bag
-from tests.made_up import frame, message, screening
+from tests.made_up import frame, message, screening, varied_screenings
+from tests.measuring import rows_moved
 
 
 @pytest.fixture
@@ -85,6 +94,53 @@ def test_the_star_follows_corrected_files_through_stops_and_repeats(spark, wareh
     assert dict(places.collect()) == {1: "M", 2: "Z", 3: "A", 4: "B"}
 
 
+@pytest.fixture
+def cramped(spark, warehouse):
+    """A warehouse in whose session a few thousand rows are a large update."""
+    session = spark.newSession()
+    session.conf.set(TASK_ROWS_SETTING, "2000")
+    return Warehouse(session, warehouse.root.path, warehouse.prefix)
+
+
+def test_large_updates_shuffle_their_rows_once_on_the_way_to_the_star(cramped):
+    loads = frame(cramped.spark, "screening_raw", varied_screenings(20_000))
+    with rows_moved(cramped.spark) as moved:
+        update_from_files(cramped, loads)
+    assert moved["shuffled"] < 1.2 * 20_000
+    assert read_star(cramped.open(GOLD)).fact.count() == to_silver(loads).count()
+
+
+def test_odd_rows_survive_large_updates_and_empty_ones(cramped):
+    # Made-up forms: copies in two spellings, forms without any value, and a file without a name.
+    blank = dict.fromkeys(screening()) | {name: screening("blank.csv", 1)[name] for name in LOAD}
+    odd = [screening("odd.csv", gender=gender) for gender in ("f", "'F'")] * 3_000 + [blank, screening(None, 2)] * 2
+    first = varied_screenings(6_000) * 2 + odd
+    correction = [row | {"ingested_at": screening(day=3)["ingested_at"]} for row in first[:2_500]]
+    for rows in (first, correction, []):
+        update_from_files(cramped, frame(cramped.spark, "screening_raw", rows))
+
+    current = [row for row in first if row["source_file"] != "0.csv"] + correction
+    expected, star = to_silver(frame(cramped.spark, "screening_raw", current)), read_star(cramped.open(GOLD))
+    assert bag(cramped.read_table(LATEST_FILES)) == bag(expected)
+    assert bag(flatten(star).select(*KEY_ORDER)) == bag(expected.select(*KEY_ORDER))
+    assert star.fact.agg(F.count_distinct("screening_id")).first()[0] == expected.count()
+
+
+def test_facts_are_gathered_again_after_a_shuffled_lookup(cramped):
+    replace_files(cramped, frame(cramped.spark, "screening_raw", varied_screenings(3_000, countries=1_000)))
+    cramped.spark.conf.set(BROADCAST_SETTING, "10000")
+    cramped.spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    follow_files(cramped)
+    files = read_star(cramped.open(GOLD)).fact.inputFiles()
+    assert [Path(file).parent.name for file in files] == ["partition_label=20250101"]
+
+
+def test_neither_a_busy_day_nor_a_much_repeated_row_crowds_a_task(cramped):
+    rows = frame(cramped.spark, "screening_raw", varied_screenings(16_000) + [screening("0.csv")] * 4_000)
+    dealt = gathered(merge_frequent_copies(rows, 2_000, by=LOAD), ingestion_day(), {20250101: 20_000})
+    assert max(n for _, n in dealt.groupBy(F.spark_partition_id()).count().collect()) < 1_000
+
+
 def test_stored_keys_survive_stops_repeats_and_earlier_sorting_profiles(spark, warehouse, stopped):
     def people(*places):
         return to_silver(frame(spark, "screening_raw", [screening(contry_of_res=place) for place in places]))
