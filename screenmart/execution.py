managed_catalog_publish: size the cleaning tasks by rows

Symptom: The tasks that merge copies for Silver hold more as the input grows, until they spill.
Evidence: On 4.5 million rows their hash tables took 235 MB before the shuffle and 117 MB after it. Splits follow compressed bytes, Bronze's stripes had no row limit, and the shuffle's width ignores the row count.
Fix: Count Bronze and run that step in tasks of about 250,000 rows, with stripes and row groups small enough to split that way. The plan is unchanged, so each task still merges a repeated row before the shuffle.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1430 -> 1430 s, shuffle 3.14 -> 3.28 GB, spill 1.97 -> 0.00 GB, read 0.32 -> 0.38 GB, longest task 43 -> 29 s, peak JVM execution memory of a task 885 -> 138 MB; at 6 GB of input CPU 8262 -> 8242 s, shuffle 32.96 -> 34.62 GB, spill 11.96 -> 0.00 GB, read 1.88 -> 2.31 GB, longest task 189 -> 39 s, peak JVM execution memory of a task 1192 -> 671 MB; with hot keys, at 1 GB of input CPU 1528 -> 1543 s, shuffle 3.10 -> 3.26 GB, spill 1.97 -> 0.00 GB, read 0.31 -> 0.38 GB, longest task 45 -> 29 s, peak JVM execution memory of a task 885 -> 138 MB.

@@ -25,6 +25,7 @@ DEFAULT_TASK_ROWS = 250_000
 
 _MAX_PARALLEL_JOBS = 8
 _MIN_SPLITS = "spark.sql.files.minPartitionNum"
+_MIN_WIDTH = "spark.sql.adaptive.coalescePartitions.minPartitionNum"
 # Settings belong to the whole session, so only one job may borrow them at a time.
 _SETTINGS_LOCK = threading.RLock()
 
@@ -108,6 +109,26 @@ def small_splits(spark: SparkSession, n_rows: int) -> AbstractContextManager[Non
     return _with_settings(spark, {_MIN_SPLITS: splits})
 
 
+@contextmanager
+def small_tasks(spark: SparkSession, n_rows: int) -> Iterator[None]:
+    """``small_splits`` for the shuffles too. It acts on the jobs that run in the block, and leaves their plans alone.
+
+    A ``repartition`` would move a repeated row's copies into one task before any of them had been merged.
+    """
+    tasks, width = math.ceil(n_rows / rows_per_task(spark)), shuffle_width(spark)
+    narrowest = int(spark.conf.get(_MIN_WIDTH, None) or _cores(spark))
+    settings = {
+        # Spark makes no split smaller than this.
+        "spark.sql.files.openCostInBytes": 0,
+        "spark.sql.shuffle.partitions": max(tasks, width),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": max(tasks, width),
+        _MIN_WIDTH: max(tasks, narrowest),
+    }
+    widened = _with_settings(spark, settings) if tasks > min(width, narrowest) else nullcontext()
+    with small_splits(spark, n_rows), widened:
+        yield
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Deal the rows of a scan out to all cores if it is too small to occupy half of them. For costly row work."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

@@ -3,12 +3,13 @@
 Each table is replaced on its own. Use a ``Warehouse`` where readers must never see two builds at once.
 """
 
+import math
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from screenmart.execution import map_concurrently
+from screenmart.execution import map_concurrently, rows_per_task, small_tasks
 from screenmart.operators.cleaning import add_processed_at
 from screenmart.operators.joins import stack
 from screenmart.operators.star import to_star
@@ -21,6 +22,9 @@ from screenmart.sources.folders import Folder
 LAYERS = ("bronze", "silver", "gold")
 TABLES = (BRONZE, SILVER, *(f"gold.{each.name}" for each in STAR.dimensions), f"gold.{STAR.fact}")
 
+# The writer options that limit a stripe or row group, which is the least that a task can read of such a file.
+_BLOCK_ROWS = ("orc.stripe.row.count", "parquet.block.row.count.limit")
+
 
 def publish_managed(
     bronze: DataFrame,
@@ -37,10 +41,14 @@ def publish_managed(
     for layer in LAYERS:
         catalog.ensure_namespace(spark, prefix + layer, root and (Folder(spark, root) / layer).path)
 
-    def write(name: str, rows: DataFrame) -> DataFrame:
-        return catalog.write_managed_table(rows, prefix + name, file_format)
+    def write(name: str, rows: DataFrame, **options: object) -> DataFrame:
+        return catalog.write_managed_table(rows, prefix + name, file_format, **options)
 
-    star = to_star(write(SILVER, add_processed_at(to_silver(write(BRONZE, bronze)), at)), STAR)
+    raw = write(BRONZE, bronze, **dict.fromkeys(_BLOCK_ROWS, math.ceil(rows_per_task(spark) / 2)))
+    # Merging copies holds all of a task's distinct rows in memory, both before the shuffle and after it.
+    with small_tasks(spark, raw.count()):
+        silver = write(SILVER, add_processed_at(to_silver(raw), at))
+    star = to_star(silver, STAR)
     tables = {**star.dimensions, STAR.fact: star.fact}
     map_concurrently(spark, lambda name: write(f"gold.{name}", tables[name]), tables)
 

@@ -38,15 +38,16 @@ def table_format(spark: SparkSession, name: str) -> str:
     return {row.col_name: row.data_type for row in details}["Provider"].lower()
 
 
-def write_managed_table(df: DataFrame, name: str, file_format: str = "parquet") -> DataFrame:
+def write_managed_table(df: DataFrame, name: str, file_format: str = "parquet", **options: object) -> DataFrame:
     """Create or replace a table that the catalog owns, rows and schema, and return its stored rows.
 
     The rows are written under another name first, so a failed write leaves the old table alone, and ``df`` may read
     it. An old managed table is renamed to ``<name>_replaced_<token>``, since dropping it would delete its files.
+    ``options`` go to Spark's file writer.
     """
     spark, token = df.sparkSession, uuid.uuid4().hex[:12]
     rename = "ALTER TABLE IDENTIFIER(:old) RENAME TO IDENTIFIER(:new)"
-    df.write.saveAsTable(f"{name}_new_{token}", file_format)
+    df.write.saveAsTable(f"{name}_new_{token}", file_format, **options)
     if table_kind(spark, name) == "MANAGED":
         spark.sql(rename, {"old": name, "new": f"{name}_replaced_{token}"})
         log.info("The earlier %s is now %s_replaced_%s, and may be dropped", name, name, token)

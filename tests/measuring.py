@@ -9,7 +9,10 @@ from pyspark.sql import SparkSession
 
 @contextmanager
 def rows_moved(spark: SparkSession) -> Iterator[Counter]:
-    """A counter that, once the block has ended, holds the rows ``read`` and ``shuffled``, and the ``shuffled_bytes``."""
+    """A counter that, once the block has ended, holds the rows ``read`` and ``shuffled``, and the ``shuffled_bytes``.
+
+    ``most_sent`` and ``most_received`` are the most rows that any one task wrote to a shuffle or read from one.
+    """
     context, moved = spark.sparkContext._jsc.sc(), Counter()
     first_job = context.dagScheduler().nextJobId()
     yield moved
@@ -20,3 +23,9 @@ def rows_moved(spark: SparkSession) -> Iterator[Counter]:
     for stage in map(store.lastStageAttempt, stages):
         moved.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords())
         moved.update(shuffled_bytes=stage.shuffleWriteBytes())
+        if stage.shuffleWriteRecords() > moved["most_sent"] or stage.shuffleReadRecords() > moved["most_received"]:
+            tasks = store.taskList(stage.stageId(), stage.attemptId(), stage.numTasks())
+            for metrics in (tasks.apply(index).taskMetrics() for index in range(tasks.size())):
+                if metrics.isDefined():
+                    sent, received = metrics.get().shuffleWriteMetrics(), metrics.get().shuffleReadMetrics()
+                    moved |= Counter(most_sent=sent.recordsWritten(), most_received=received.recordsRead())
