fact_ordered_keys: size the merging and sorting tasks by rows

Symptom: The tasks that merge copies and sort the clean rows hold more as the input grows, until they spill.
Evidence: On 4.5 million rows the hash tables took 235 MB before the shuffle and 117 MB after it, and the sort 134 MB. Neither the splits nor the width of the two shuffles followed the row count.
Fix: Count the rows from the file footers, then merge and sort in tasks of about 250,000. A wider sort samples fewer rows per task for its bounds, which limits what it fetches. The plan and the keys are unchanged.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1870 -> 1346 s, shuffle 6.45 -> 6.63 GB, spill 1.97 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 72 -> 10 s, peak JVM execution memory of a task 885 -> 109 MB; at 6 GB of input CPU 10410 -> 6843 s, shuffle 38.72 -> 41.68 GB, spill 11.87 -> 0.00 GB, read 1.79 -> 1.80 GB, longest task 96 -> 10 s, peak JVM execution memory of a task 1192 -> 180 MB; with hot keys, at 1 GB of input CPU 2401 -> 1656 s, shuffle 6.43 -> 6.64 GB, spill 1.97 -> 0.00 GB, read 0.29 -> 0.30 GB, longest task 87 -> 11 s, peak JVM execution memory of a task 885 -> 109 MB.

@@ -26,6 +26,9 @@ DEFAULT_TASK_ROWS = 250_000
 _MAX_PARALLEL_JOBS = 8
 _MIN_SPLITS = "spark.sql.files.minPartitionNum"
 _MIN_WIDTH = "spark.sql.adaptive.coalescePartitions.minPartitionNum"
+_RANGE_SAMPLE = "spark.sql.execution.rangeExchange.sampleSizePerPartition"
+# What Spark samples per partition to sort an RDD.
+_MIN_RANGE_SAMPLE = 20
 # Settings belong to the whole session, so only one job may borrow them at a time.
 _SETTINGS_LOCK = threading.RLock()
 
@@ -117,12 +120,15 @@ def small_tasks(spark: SparkSession, n_rows: int) -> Iterator[None]:
     """
     tasks, width = math.ceil(n_rows / rows_per_task(spark)), shuffle_width(spark)
     narrowest = int(spark.conf.get(_MIN_WIDTH, None) or _cores(spark))
+    sample = int(spark.conf.get(_RANGE_SAMPLE))
     settings = {
         # Spark makes no split smaller than this.
         "spark.sql.files.openCostInBytes": 0,
         "spark.sql.shuffle.partitions": max(tasks, width),
         "spark.sql.adaptive.coalescePartitions.initialPartitionNum": max(tasks, width),
         _MIN_WIDTH: max(tasks, narrowest),
+        # A sort fetches sample rows for each partition to find its bounds, so a wider one takes fewer for each.
+        _RANGE_SAMPLE: max(sample * width // max(tasks, width), min(sample, _MIN_RANGE_SAMPLE)),
     }
     widened = _with_settings(spark, settings) if tasks > min(width, narrowest) else nullcontext()
     with small_splits(spark, n_rows), widened:

@@ -4,6 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from screenmart.execution import small_tasks
 from screenmart.operators.ordering import row_id
 from screenmart.operators.star import Dimension, build_dimension, key_faults
 from screenmart.plans.data_catalog import data_catalog
@@ -88,7 +89,9 @@ def dim_stable_keys(spark: SparkSession, data_dir: str, cutoff: datetime = BACKF
 
 def fact_ordered_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean rows with a consecutive ``screening_id`` that is the same in every rebuild."""
-    return row_id(clean_screenings(spark, data_dir), "screening_id", order_by=KEY_ORDER)
+    # Ordered keys are pinned at once, so the copies are merged and the rows sorted inside the block.
+    with small_tasks(spark, raw_screenings(spark, data_dir).count()):
+        return row_id(clean_screenings(spark, data_dir), "screening_id", order_by=KEY_ORDER)
 
 
 def star_key_faults(spark: SparkSession, data_dir: str) -> DataFrame:

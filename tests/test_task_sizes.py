@@ -1,5 +1,6 @@
 """Jobs that hold whole rows in memory give a task a bounded number of them, however few bytes their files take."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from screenmart.execution import TASK_ROWS_SETTING, shuffle_width, small_tasks
@@ -8,7 +9,9 @@ from screenmart.plans.managed import publish_managed
 from screenmart.plans.silver import SILVER
 from screenmart.queries.base import raw_screenings
 from screenmart.queries.definitions import sql_definition
+from screenmart.queries.layers import fact_ordered_keys
 from screenmart.screening import LOAD
+from screenmart.sources.inputs import input_path
 from tests.comparing import assert_matches_sql
 from tests.made_up import screening, varied_screenings, write_tables
 from tests.measuring import rows_moved
@@ -54,3 +57,12 @@ def test_managed_tables_are_cleaned_in_small_tasks(narrow, crowded_tables, tmp_p
     assert_matches_sql(narrow.table(prefix + BRONZE), "FROM screening_raw", crowded_tables)
     silver = narrow.table(prefix + SILVER).drop("processed_at")
     assert_matches_sql(silver, sql_definition("silver_clean"), crowded_tables)
+
+
+def test_ordered_keys_are_made_in_small_tasks(narrow, crowded_tables, tmp_path):
+    rows = pq.read_table(input_path(crowded_tables, "screening_raw"))
+    pq.write_table(rows, input_path(str(tmp_path), "screening_raw"), row_group_size=1_000)
+    with rows_moved(narrow) as moved:
+        keyed = fact_ordered_keys(narrow, str(tmp_path))
+    assert 0 < moved["most_sent"] < 2 * TASK_ROWS and 0 < moved["most_received"] < 2 * TASK_ROWS
+    assert_matches_sql(keyed, sql_definition("fact_ordered_keys"), str(tmp_path))
